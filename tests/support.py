@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -50,6 +51,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
+        elif s.dtype == object and s.map(lambda v: isinstance(v, dt.date)).any():
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif s.dtype == object and len(s) and isinstance(s.dropna().iloc[0] if s.notna().any()
                                                          else None, (list, np.ndarray)):
             out[c] = s.map(lambda v: None if v is None else tuple(_plain(x) for x in v))

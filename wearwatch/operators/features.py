@@ -55,11 +55,13 @@ def _readings_rows(readings: DataFrame) -> DataFrame:
 
     A reading without a device belongs to no series and gets no features.
     """
+    context = F.col("_context") if "_context" in readings.columns else F.lit(False)
     return (readings
             .where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
             .select("reading_id", "device_id", "timestamp",
                     nan_to_null(F.col("value").cast("double")).alias("value"),
-                    F.unix_micros(F.col("timestamp")).alias("_ts_us")))
+                    F.unix_micros(F.col("timestamp")).alias("_ts_us"),
+                    context.alias("_context")))
 
 
 def device_bucket_widths(rows: DataFrame, frame_us: int, rows_per_bucket: int) -> DataFrame:
@@ -106,8 +108,8 @@ def bucketize_with_halo(rows: DataFrame, widths: DataFrame, frame_us: int) -> Da
     return (joined
             .withColumn("_home", home)
             .withColumn("_bucket", F.explode(buckets))
-            .withColumn("_halo", F.col("_bucket") != F.col("_home"))
-            .drop("_home", "_width"))
+            .withColumn("_halo", (F.col("_bucket") != F.col("_home")) | F.col("_context"))
+            .drop("_home", "_width", "_context"))
 
 
 def _baseline_seeds(rows: DataFrame, widths: DataFrame, frame_us: int) -> DataFrame:
@@ -123,12 +125,21 @@ def _baseline_seeds(rows: DataFrame, widths: DataFrame, frame_us: int) -> DataFr
         F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_seed_cnt"))
 
 
-def _bucketed(readings: DataFrame, frame_us: int, rows_per_bucket: int) -> DataFrame:
+def _bucketed(readings: DataFrame, frame_us: int, rows_per_bucket: int,
+              prior: DataFrame | None = None) -> DataFrame:
     rows = _readings_rows(readings)
     widths = _with_small_side(device_bucket_widths(rows, frame_us, rows_per_bucket),
                               MAX_BROADCAST_DEVICES)
     parts = bucketize_with_halo(rows, widths, frame_us)
-    seeds = _with_small_side(_baseline_seeds(rows, widths, frame_us), MAX_BROADCAST_BUCKETS)
+    seeds = _baseline_seeds(rows, widths, frame_us)
+    if prior is not None:
+        seeds = (seeds.join(prior, "device_id", "left")
+                 .select("device_id", "_bucket",
+                         (F.col("_seed_sum") + F.coalesce(F.col("_prior_sum"), F.lit(0.0)))
+                         .alias("_seed_sum"),
+                         (F.col("_seed_cnt") + F.coalesce(F.col("_prior_cnt"), F.lit(0)))
+                         .alias("_seed_cnt")))
+    seeds = _with_small_side(seeds, MAX_BROADCAST_BUCKETS)
     return parts.join(seeds, ["device_id", "_bucket"], "left")
 
 
@@ -143,14 +154,21 @@ def _baseline_distance(running_sum: Column, running_cnt: Column) -> Column:
 
 
 def causal_features(readings: DataFrame, duration_s: int = ONE_HOUR_S,
-                    rows_per_bucket: int = 1_000_000) -> DataFrame:
+                    rows_per_bucket: int = 1_000_000, prior: DataFrame | None = None
+                    ) -> DataFrame:
     """The training and scoring feature set: one row per reading with a timestamp.
 
     Columns: reading_id, device_id, timestamp, rms_value, rolling_mean_1h, rolling_std_1h,
     deviation_from_baseline. See the module notes for the frame definition.
+
+    For incremental updates, ``readings`` may carry a boolean ``_context`` column: context
+    rows take part in the frames of later readings but get no output row and are left out
+    of the running baseline, whose earlier part is then supplied by ``prior`` (device_id,
+    _prior_sum, _prior_cnt: sum and count of the values before the recomputed range,
+    context rows included).
     """
     frame_us = duration_s * SECOND_US
-    data = _bucketed(readings, frame_us, rows_per_bucket)
+    data = _bucketed(readings, frame_us, rows_per_bucket, prior)
     part = ["device_id", "_bucket"]
     # Rank among readings of the same device and microsecond, in reading_id order; it makes
     # the sort key unique so that a range frame can stop at the current reading.

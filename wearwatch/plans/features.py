@@ -13,6 +13,8 @@ from wearwatch.operators import features as feat
 from wearwatch.operators import labels as lab
 from wearwatch.operators.metrics import life_stages
 from wearwatch.operators.ordering import exact_positions
+from wearwatch.session import scratch_path
+from wearwatch.sources import feature_store as fs
 from wearwatch.sources.tables import Tables
 
 
@@ -266,3 +268,17 @@ SELECT r.device_id, count(*) AS readings, min(r."timestamp") AS first_ts,
        coalesce((SELECT sum(label) FROM lab WHERE lab.device_id = r.device_id), 0) AS anomalies
 FROM readings r GROUP BY r.device_id
 """
+
+
+def materialize_closed_features(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                                days=None) -> DataFrame:
+    """Store the closed feature set partitioned by day and return the stored rows."""
+    path = output_path or scratch_path(spark, "closed-features")
+    fs.materialize_closed_features(Tables(spark, data_dir).readings(), path, days)
+    return fs.read_closed_store(spark, path)
+
+
+MATERIALIZE_CLOSED_FEATURES_SQL = (
+    "SELECT reading_id, device_id, \"timestamp\", CAST(\"timestamp\" AT TIME ZONE 'UTC' AS DATE) "
+    "AS day, rms_value, rolling_mean_1h, rolling_std_1h, deviation_from_baseline FROM ("
+    + CLOSED_FEATURES_SQL + ")")
