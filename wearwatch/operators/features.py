@@ -41,9 +41,6 @@ KEY_COLUMNS = ["reading_id", "device_id", "timestamp"]
 
 SECOND_US = 1_000_000
 ONE_HOUR_S = 3600
-# Readings of one device that share a microsecond are ordered by a tie rank below this
-# bound inside the causal sort key; the key is a decimal, so the bound costs nothing.
-TIE_SLOTS = 10 ** 9
 # Per-device bucket widths and per-bucket baseline seeds are broadcast only up to these
 # row counts; above them the plan falls back to shuffle joins.
 MAX_BROADCAST_DEVICES = 200_000
@@ -170,30 +167,56 @@ def causal_features(readings: DataFrame, duration_s: int = ONE_HOUR_S,
     frame_us = duration_s * SECOND_US
     data = _bucketed(readings, frame_us, rows_per_bucket, prior)
     part = ["device_id", "_bucket"]
-    # Rank among readings of the same device and microsecond, in reading_id order; it makes
-    # the sort key unique so that a range frame can stop at the current reading.
-    # Both windows share the (device_id, _bucket) partitioning, so no extra shuffle is added.
-    in_order = Window.partitionBy(*part).orderBy("_ts_us", "reading_id")
-    by_time = Window.partitionBy(*part).orderBy("_ts_us")
-    data = data.withColumn("_tie", F.row_number().over(in_order) - F.rank().over(by_time))
-    key = ((F.col("_ts_us") - F.col("_t0")).cast("decimal(38,0)") * F.lit(2 * TIE_SLOTS)
-           + F.col("_tie").cast("decimal(38,0)"))
-    data = data.withColumn("_key", key)
-    lookback = 2 * TIE_SLOTS * frame_us - TIE_SLOTS
-    frame = Window.partitionBy(*part).orderBy("_key").rangeBetween(-lookback, 0)
-    running = Window.partitionBy(*part).orderBy("_key") \
+    # The causal frame of a reading is split into two disjoint parts that share one sort:
+    # readings strictly earlier within the hour (a range frame on microseconds) and
+    # readings at the same microsecond up to this one in reading_id order (a running
+    # frame). Their counts, means and squared-deviation sums are merged exactly, so equal
+    # timestamps need no composite sort key and no bound on how many there are.
+    earlier = Window.partitionBy(*part).orderBy("_ts_us").rangeBetween(-(frame_us - 1), -1)
+    same_us = Window.partitionBy(*part, "_ts_us").orderBy("reading_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    std = F.stddev_samp("value").over(frame)
+    running = Window.partitionBy(*part).orderBy("_ts_us", "reading_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    data = data.select(
+        "reading_id", "device_id", "timestamp", "_halo", "value", "_seed_sum", "_seed_cnt",
+        F.count("value").over(earlier).alias("_na"), F.avg("value").over(earlier).alias("_ma"),
+        F.var_pop("value").over(earlier).alias("_va"),
+        F.count("value").over(same_us).alias("_nb"), F.avg("value").over(same_us).alias("_mb"),
+        F.var_pop("value").over(same_us).alias("_vb"),
+        F.sum(_home_value()).over(running).alias("_run_sum"),
+        F.count(_home_value()).over(running).alias("_run_cnt"))
+    mean, std = _merged_mean_and_std(F.col("_na"), F.col("_ma"), F.col("_va"),
+                                     F.col("_nb"), F.col("_mb"), F.col("_vb"))
     out = data.select(
         "reading_id", "device_id", "timestamp", "_halo",
         F.col("value").alias("rms_value"),
-        F.avg("value").over(frame).alias("rolling_mean_1h"),
+        mean.alias("rolling_mean_1h"),
         F.when(std.isNull() | F.isnan(std), F.lit(0.0)).otherwise(std).alias("rolling_std_1h"),
-        _baseline_distance(F.sum(_home_value()).over(running),
-                           F.count(_home_value()).over(running)).alias("deviation_from_baseline"))
+        _baseline_distance(F.col("_run_sum"), F.col("_run_cnt")).alias("deviation_from_baseline"))
     return out.where(~F.col("_halo")).drop("_halo")
 
 
+def _merged_mean_and_std(na: Column, ma: Column, va: Column, nb: Column, mb: Column,
+                         vb: Column) -> tuple[Column, Column]:
+    """Mean and sample standard deviation of the union of two disjoint value sets.
+
+    Each set is given by its count, mean and population variance (NULL when empty). The
+    squared-deviation sums combine as M2 = M2a + M2b + (ma - mb)^2 * na * nb / n. When the
+    union holds an infinite value the deviation is NaN, as a direct computation gives.
+    """
+    n = na + nb
+    a_sum = F.when(na > 0, ma * na).otherwise(F.lit(0.0))
+    b_sum = F.when(nb > 0, mb * nb).otherwise(F.lit(0.0))
+    mean = F.when(n > 0, (a_sum + b_sum) / n)
+    m2a = F.when(na > 0, va * na).otherwise(F.lit(0.0))
+    m2b = F.when(nb > 0, vb * nb).otherwise(F.lit(0.0))
+    cross = F.when((na > 0) & (nb > 0), F.pow(ma - mb, 2) * na * nb / n).otherwise(F.lit(0.0))
+    finite = mean.isNotNull() & (F.abs(mean) < F.lit(float("inf")))
+    std = F.when((n > 1) & finite, F.sqrt((m2a + m2b + cross) / (n - 1))) \
+        .when(n > 1, F.lit(float("nan")))
+    return mean, std
+
+
 def closed_features(readings: DataFrame, duration_s: int = ONE_HOUR_S,
                     rows_per_bucket: int = 1_000_000) -> DataFrame:
     """The declared feature set on closed whole-second frames; same columns as causal."""
