@@ -81,7 +81,7 @@ def test_scan_fails_on_a_missing_column(spark, scratch):
 
 
 def test_report_stops_at_first_breach(spark):
-    outcomes = c.evaluate_contracts(readings(spark, 100), labels_for(spark, 100, 1),
+    outcomes = c.evaluate_contracts(readings(spark, 100), labels_for(spark, 100, 0),
                                     row_band=(50, 200))
     report = c.contract_report(spark, outcomes).collect()
     assert [r.rule_no for r in report] == [1, 2, 3, 4, 5]

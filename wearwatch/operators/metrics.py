@@ -40,28 +40,108 @@ def safe_recall(caught: Column, total: Column) -> Column:
     return F.when(total > 0, caught.cast("double") / total.cast("double")).otherwise(F.lit(0.0))
 
 
+# Sketch accuracy for the candidate cut-off; its rank error is at most n / accuracy.
+CUTOFF_ACCURACY = 10_000
+# Below this many rows one exact sort of everything is cheaper than the cut-off passes.
+DIRECT_RANK_ROWS = 2_000_000
+MAX_BROADCAST_GROUPS = 500_000
+
+
+def _group_key(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]:
+    if groups:
+        return df, groups
+    return df.withColumn("_all", F.lit(0)), ["_all"]
+
+
+def _small(df: DataFrame) -> DataFrame:
+    df = df.persist()
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_GROUPS else df
+
+
+def _cutoffs(data: DataFrame, score_col: str, label_col: str | None, groups: list[str],
+             k_frac: float) -> DataFrame:
+    """Per group: n, k, anomalies and a score a little below the k-th highest (sketch)."""
+    p = max(0.0, 1.0 - k_frac - 5.0 / CUTOFF_ACCURACY)
+    label = F.col(label_col) if label_col else F.lit(0)
+    stats = data.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.coalesce(F.sum(label), F.lit(0)).cast("long").alias("_anomalies"),
+        F.percentile_approx(F.col(score_col), F.lit(p), CUTOFF_ACCURACY).alias("_lo"))
+    return _small(stats.withColumn("_k", k_for(F.col("_n"), k_frac)))
+
+
+def ranked_top_candidates(data: DataFrame, score_col: str, label_col: str | None,
+                          groups: list[str], k_frac: float, tie_cols=TIE_BREAK
+                          ) -> tuple[DataFrame, DataFrame]:
+    """Exact ranks of every row that can be among the top k of its group.
+
+    A percentile sketch gives, per group, a score a little below the k-th highest; only
+    rows at or above it are ranked (about ``k_frac`` of the data instead of all of it).
+    Every kept row precedes every dropped row in score order, so ranks among the kept rows
+    are ranks among all rows. A group whose cut-off proves too high (fewer than k rows
+    reach it) is ranked again in full, so the result is exact in every case. Returns the
+    ranked rows (with ``rank`` and ``_k``) and the per-group sizes.
+    """
+    stats = _cutoffs(data, score_col, label_col, groups, k_frac)
+    total = stats.agg(F.sum("_n").alias("t")).first().t or 0
+    if total <= DIRECT_RANK_ROWS:
+        ranked = rank_by_score(data, score_col, groups, tie_cols)
+        return ranked.drop("_n").join(stats.select(*groups, "_k"), groups), stats
+    kept = (data.join(stats.select(*groups, "_lo"), groups)
+            .where(F.col(score_col) >= F.col("_lo")).drop("_lo"))
+    ranked = rank_by_score(kept, score_col, groups, tie_cols)
+    short = (ranked.select(*groups, "_n").distinct()
+             .join(stats.select(*groups, "_k"), groups)
+             .where(F.col("_n") < F.col("_k")).select(*groups))
+    missing = stats.select(*groups).join(ranked.select(*groups).distinct(), groups, "left_anti")
+    redo_groups = short.unionByName(missing).persist()
+    if redo_groups.count():
+        redo = rank_by_score(data.join(F.broadcast(redo_groups), groups, "left_semi"),
+                             score_col, groups, tie_cols)
+        ranked = ranked.join(F.broadcast(redo_groups), groups, "left_anti").unionByName(redo)
+    ranked = ranked.drop("_n").join(stats.select(*groups, "_k"), groups)
+    return ranked, stats
+
+
 def recall_at_k(scored: DataFrame, score_col: str = "score", label_col: str = "label",
                 k_frac: float = 0.10, group_cols=None, tie_cols=TIE_BREAK,
                 recall_col: str = "recall") -> DataFrame:
     """rows, k, anomalies, caught and recall, per group (one row overall without groups)."""
-    groups = list(group_cols or [])
-    needed = list(dict.fromkeys(groups + [score_col, label_col] + list(tie_cols)))
-    ranked = rank_by_score(scored.select(*needed), score_col, groups, tie_cols)
-    k = k_for(F.col("_n"), k_frac)
-    aggs = [F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(label_col), F.lit(0)).cast("long").alias("anomalies"),
-            F.coalesce(F.sum(F.when(F.col("rank") <= k, F.col(label_col)).otherwise(0)),
-                       F.lit(0)).cast("long").alias("caught")]
-    out = ranked.groupBy(*groups).agg(*aggs) if groups else ranked.agg(*aggs)
-    return out.select(*groups, "rows", k_for(F.col("rows"), k_frac).alias("k"), "anomalies",
-                      "caught", safe_recall(F.col("caught"), F.col("anomalies")).alias(recall_col))
+    user_groups = list(group_cols or [])
+    needed = list(dict.fromkeys(user_groups + [score_col, label_col] + list(tie_cols)))
+    data, groups = _group_key(scored.select(*needed), user_groups)
+    # The narrow input is read by the sketch and the candidate passes; keep it for both.
+    data = data.persist()
+    ranked, stats = ranked_top_candidates(data, score_col, label_col, groups, k_frac, tie_cols)
+    caught = ranked.groupBy(*groups).agg(F.sum(F.when(F.col("rank") <= F.col("_k"),
+                                                      F.col(label_col)).otherwise(0))
+                                         .alias("_caught")).persist()
+    caught.count()
+    data.unpersist()
+    out = stats.join(caught, groups, "left").select(
+        *user_groups, F.col("_n").alias("rows"), F.col("_k").alias("k"),
+        F.col("_anomalies").alias("anomalies"),
+        F.coalesce(F.col("_caught"), F.lit(0)).cast("long").alias("caught"))
+    if not user_groups:
+        # At most one row; a global aggregate also gives the row of an empty input.
+        out = out.agg(F.coalesce(F.max("rows"), F.lit(0)).cast("long").alias("rows"),
+                      F.coalesce(F.max("k"), F.lit(1)).cast("long").alias("k"),
+                      F.coalesce(F.max("anomalies"), F.lit(0)).cast("long").alias("anomalies"),
+                      F.coalesce(F.max("caught"), F.lit(0)).cast("long").alias("caught"))
+    return out.select(*user_groups, "rows", "k", "anomalies", "caught",
+                      safe_recall(F.col("caught"), F.col("anomalies")).alias(recall_col))
 
 
 def top_fraction(scored: DataFrame, score_col: str = "score", k_frac: float = 0.10,
                  tie_cols=TIE_BREAK) -> DataFrame:
     """The k highest-scoring rows with their rank; exactly k rows."""
-    ranked = rank_by_score(scored, score_col, None, tie_cols)
-    return ranked.where(F.col("rank") <= k_for(F.col("_n"), k_frac)).drop("_n")
+    data, groups = _group_key(scored, [])
+    data = data.persist()
+    ranked, _ = ranked_top_candidates(data, score_col, None, groups, k_frac, tie_cols)
+    top = ranked.where(F.col("rank") <= F.col("_k")).drop("_k", *groups).persist()
+    top.count()
+    data.unpersist()
+    return top
 
 
 def stage_of(position: Column, n: Column) -> Column:
