@@ -110,7 +110,8 @@ def test_publish_writes_only_when_all_rules_pass(spark, scratch):
 
 @pytest.mark.parametrize("name", ["contract_row_count", "contract_values",
                                   "contract_anomaly_rate", "contract_orphan_labels",
-                                  "scan_readings", "scan_labels"])
+                                  "scan_readings", "scan_labels", "arrival_delay_profile",
+                                  "redelivery_audit"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_contracts_match_oracle(spark, request, name, which):
     data_dir = request.getfixturevalue(which)

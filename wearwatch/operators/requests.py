@@ -86,6 +86,25 @@ def append_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
     return hist.unionByName(reqs)
 
 
+class PreparedHistory:
+    """History readings cut into frame-length buckets, with per-bucket totals.
+
+    Built once per run and reused for every batch of requests: the rows are what each
+    request joins on (device_id, bucket), and the totals (one row per device and bucket)
+    feed the running baseline. ``persist`` keeps both for a long-running stream.
+    """
+
+    def __init__(self, history: DataFrame, duration_s: int = ONE_HOUR_S, persist: bool = False):
+        self.duration_s = duration_s
+        self.frame_us = duration_s * SECOND_US
+        rows = _history_rows(history, self.frame_us)
+        totals = rows.groupBy("device_id", F.col("_hb").alias("_b")).agg(
+            F.sum("_h_value").alias("_bs"), F.count("_h_value").alias("_bc"))
+        if persist:
+            rows, totals = rows.persist(), totals.persist()
+        self.rows, self.totals = rows, totals
+
+
 def _history_rows(history: DataFrame, frame_us: int) -> DataFrame:
     v = F.col("value").cast("double")
     return (history
@@ -95,15 +114,14 @@ def _history_rows(history: DataFrame, frame_us: int) -> DataFrame:
             .withColumn("_hb", F.floor(F.col("_h_us") / frame_us).cast("long")))
 
 
-def history_prefix(history_rows: DataFrame, request_keys: DataFrame) -> DataFrame:
+def history_prefix(totals: DataFrame, request_keys: DataFrame) -> DataFrame:
     """Sum and count of history in buckets strictly before each (device_id, _rb) key.
 
     Per-bucket totals (one row per device and bucket) and the request keys are ordered
     together, request keys before the history bucket they share, so a running sum gives
-    the total of all earlier buckets without a range join.
+    the total of all earlier buckets without a range join. The window holds one row per
+    device and bucket, not one per reading, so a busy device stays small here.
     """
-    totals = history_rows.groupBy("device_id", F.col("_hb").alias("_b")).agg(
-        F.sum("_h_value").alias("_bs"), F.count("_h_value").alias("_bc"))
     keys = request_keys.select("device_id", F.col("_rb").alias("_b"),
                                F.lit(0.0).alias("_bs"), F.lit(0).cast("long").alias("_bc"))
     both = (totals.withColumn("_kind", F.lit(1))
@@ -117,14 +135,16 @@ def history_prefix(history_rows: DataFrame, request_keys: DataFrame) -> DataFram
             .select("device_id", F.col("_b").alias("_rb"), "_prior_sum", "_prior_cnt"))
 
 
-def request_features(valid: DataFrame, history: DataFrame, duration_s: int = ONE_HOUR_S
-                     ) -> DataFrame:
+def request_features(valid: DataFrame, history, duration_s: int = ONE_HOUR_S) -> DataFrame:
     """request_id, device_id and the four features of each valid request.
 
-    ``valid`` has request_id, device_id, ts and value (see :func:`valid_requests`).
+    ``valid`` has request_id, device_id, ts and value (see :func:`valid_requests`);
+    ``history`` is a readings DataFrame or a :class:`PreparedHistory`.
     """
-    frame_us = duration_s * SECOND_US
-    hist = _history_rows(history, frame_us)
+    prepared = (history if isinstance(history, PreparedHistory)
+                else PreparedHistory(history, duration_s))
+    frame_us = prepared.frame_us
+    hist = prepared.rows
     req = valid.select(
         "request_id", "device_id", F.col("value").alias("_v"),
         F.unix_micros("ts").alias("_t_us")).withColumn(
@@ -140,7 +160,7 @@ def request_features(valid: DataFrame, history: DataFrame, duration_s: int = ONE
         F.var_pop(frame_value).alias("_vp"),
         F.sum(F.when(same_bucket, F.col("_h_value"))).alias("_bucket_sum"),
         F.count(F.when(same_bucket, F.col("_h_value"))).alias("_bucket_cnt"))
-    prefix = history_prefix(hist, req.select("device_id", "_rb").distinct())
+    prefix = history_prefix(prepared.totals, req.select("device_id", "_rb").distinct())
     full = (req.join(stats, "request_id", "left")
             .join(prefix, ["device_id", "_rb"], "left"))
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("double")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearwatch.operators import contracts as c
 from wearwatch.session import scratch_path
@@ -101,8 +102,60 @@ def publish_validated_dataset(spark: SparkSession, data_dir: str, target_root: s
         rows, "rule_no int, observed double, passed boolean, dataset_version int")
 
 
+def arrival_delay_profile(spark: SparkSession, data_dir: str, late_after_s: int = 3600
+                          ) -> DataFrame:
+    """Per device: how late readings arrive after their measurement time.
+
+    readings (with a timestamp), late_readings (arrived more than ``late_after_s`` seconds
+    after being taken), max_delay_s and mean_delay_s. Late arrivals decide how far back
+    an incremental feature refresh must reach.
+    """
+    r = Tables(spark, data_dir).readings(keep_ingested_at=True) \
+        .where(F.col("timestamp").isNotNull())
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    return r.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(delay > late_after_s, 1)).alias("late_readings"),
+        F.max(delay).alias("max_delay_s"), F.avg(delay).alias("mean_delay_s"))
+
+
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: readings, distinct readings and re-deliveries.
+
+    A re-delivery repeats the timestamp, channel and value of an earlier reading of the
+    same device under a new reading_id; each group of copies is counted once in
+    distinct_readings and the extra copies in redeliveries. Counted with one aggregate per
+    key, combined on the map side.
+    """
+    r = Tables(spark, data_dir).readings()
+    keys = r.groupBy("device_id", "timestamp", "sensor_type", "value") \
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    return keys.groupBy("device_id").agg(
+        F.sum("_copies").alias("readings"), F.count(F.lit(1)).alias("distinct_readings"),
+        F.sum(F.col("_copies") - 1).alias("redeliveries"))
+
+
 # DuckDB statements of the same results, over views named after the tables.
 
+ARRIVAL_DELAY_PROFILE_SQL = """
+WITH d AS (
+  SELECT device_id, (epoch_us(ingested_at) - epoch_us("timestamp")) / 1000000.0 AS delay
+  FROM readings WHERE "timestamp" IS NOT NULL)
+SELECT device_id, count(*) AS readings, count(*) FILTER (WHERE delay > 3600) AS late_readings,
+       max(delay) AS max_delay_s, avg(delay) AS mean_delay_s
+FROM d GROUP BY device_id
+"""
+
+REDELIVERY_AUDIT_SQL = """
+WITH k AS (
+  SELECT device_id, "timestamp", sensor_type,
+         CASE WHEN isnan(value) THEN NULL ELSE value END AS value, count(*) AS copies
+  FROM readings GROUP BY ALL)
+SELECT device_id, sum(copies) AS readings, count(*) AS distinct_readings,
+       sum(copies - 1) AS redeliveries
+FROM k GROUP BY device_id
+"""
+
 CONTRACT_ROW_COUNT_SQL = """
 SELECT count(*) AS rows, count(*) BETWEEN 8000 AND 9500 AS passed FROM readings
 """
