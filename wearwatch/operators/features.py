@@ -165,8 +165,11 @@ def causal_features(readings: DataFrame, duration_s: int = ONE_HOUR_S,
     context rows included).
     """
     frame_us = duration_s * SECOND_US
-    data = _bucketed(readings, frame_us, rows_per_bucket, prior)
     part = ["device_id", "_bucket"]
+    # One shuffle and one sort serve all windows below: sorting by (time, reading_id) also
+    # satisfies the windows that only order by time.
+    data = (_bucketed(readings, frame_us, rows_per_bucket, prior)
+            .repartition(*part).sortWithinPartitions(*part, "_ts_us", "reading_id"))
     # The causal frame of a reading is split into two disjoint parts that share one sort:
     # readings strictly earlier within the hour (a range frame on microseconds) and
     # readings at the same microsecond up to this one in reading_id order (a running

@@ -62,18 +62,25 @@ def holdout_set(readings: DataFrame, labels: DataFrame, devices: DataFrame,
                 rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Labelled causal features of the held-out bearings.
 
-    Features are computed over each device's whole history before the filter, so the
-    filter never changes them.
+    Every feature window is partitioned by device, so a device's features depend only on
+    its own readings. The readings are therefore restricted to held-out devices first and
+    each of them still contributes its whole history: the features equal those computed
+    over all readings, at a fraction of the work.
     """
-    return restrict_to_positions(labelled_features(readings, labels, rows_per_bucket),
-                                 devices, HOLDOUT_POSITIONS)
+    return devices_set(readings, labels, devices, HOLDOUT_POSITIONS, rows_per_bucket)
 
 
 def training_set(readings: DataFrame, labels: DataFrame, devices: DataFrame,
                  rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Labelled causal features of the training bearings."""
-    return restrict_to_positions(labelled_features(readings, labels, rows_per_bucket),
-                                 devices, TRAIN_POSITIONS)
+    """Labelled causal features of the training bearings (see :func:`holdout_set`)."""
+    return devices_set(readings, labels, devices, TRAIN_POSITIONS, rows_per_bucket)
+
+
+def devices_set(readings: DataFrame, labels: DataFrame, devices: DataFrame, positions,
+                rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Labelled causal features of the devices mounted at ``positions``."""
+    mine = restrict_to_positions(readings, devices, positions)
+    return labelled_features(mine, labels, rows_per_bucket)
 
 
 def anomaly_count(holdout: DataFrame) -> DataFrame:

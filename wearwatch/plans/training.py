@@ -39,8 +39,13 @@ class TrainingRun:
 
 
 def split_sets(readings: DataFrame, labels: DataFrame, devices: DataFrame):
-    """(labelled features kept for the run, training rows, holdout rows)."""
-    labelled = lab.labelled_features(readings, labels).persist()
+    """(labelled features kept for the run, training rows, holdout rows).
+
+    Features are computed once for the devices of both sets (each over its whole history)
+    and kept for the run, then split by device position.
+    """
+    positions = lab.TRAIN_POSITIONS + lab.HOLDOUT_POSITIONS
+    labelled = lab.devices_set(readings, labels, devices, positions).persist()
     train = lab.restrict_to_positions(labelled, devices, lab.TRAIN_POSITIONS)
     test = lab.restrict_to_positions(labelled, devices, lab.HOLDOUT_POSITIONS)
     return labelled, train, test
