@@ -97,3 +97,14 @@ def test_later_readings_never_change_earlier_causal_features(spark, small_dir):
     early = causal_features(readings.where(F.col("timestamp") <= cut)).toPandas()
     full = causal_features(readings).where(F.col("timestamp") <= cut).toPandas()
     assert compare_frames(full, early) == []
+
+
+def test_shuffle_joins_equal_broadcast_joins(spark, small_dir, monkeypatch):
+    import wearwatch.operators.features as feat
+    readings = Tables(spark, small_dir).readings()
+    want = causal_features(readings).toPandas()
+    want_c = closed_features(readings).toPandas()
+    monkeypatch.setattr(feat, "MAX_BROADCAST_DEVICES", 0)
+    monkeypatch.setattr(feat, "MAX_BROADCAST_BUCKETS", 0)
+    assert compare_frames(causal_features(readings).toPandas(), want) == []
+    assert compare_frames(closed_features(readings).toPandas(), want_c) == []

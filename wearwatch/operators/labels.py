@@ -93,34 +93,32 @@ def label_match_audit(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """How readings and labels match on exact (timestamp, device_id); one row.
 
     Each side is first reduced to one row per key with its multiplicity, so the join never
-    multiplies rows even when keys repeat on both sides.
+    multiplies rows even when keys repeat on both sides. Keys with a NULL part never match
+    (SQL equality) but still count towards the totals.
     """
-    r_keys = (readings.where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
-              .groupBy("timestamp", "device_id").agg(F.count(F.lit(1)).alias("r_n")))
-    l_keys = (labels.where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
-              .groupBy("timestamp", "device_id")
+    r_keys = readings.groupBy("timestamp", "device_id").agg(F.count(F.lit(1)).alias("r_n"))
+    l_keys = (labels.groupBy("timestamp", "device_id")
               .agg(F.count(F.lit(1)).alias("l_n"),
+                   F.count(F.when(F.col("is_anomaly").isNull(), 1)).alias("l_null"),
                    F.max(F.when(F.col("is_anomaly") == 0, 1).otherwise(0)).alias("has0"),
                    F.max(F.when(F.col("is_anomaly") == 1, 1).otherwise(0)).alias("has1")))
-    matched = r_keys.join(l_keys, ["timestamp", "device_id"], "full_outer")
-    per_key = matched.agg(
-        F.coalesce(F.sum(F.when(F.col("l_n") >= 2, F.col("r_n"))), F.lit(0)).alias("multi_labelled"),
-        F.coalesce(F.sum(F.when((F.col("has0") == 1) & (F.col("has1") == 1), F.col("r_n"))),
-                   F.lit(0)).alias("conflicting"),
-        F.coalesce(F.sum(F.when(F.col("l_n").isNotNull() & F.col("r_n").isNotNull(), F.col("r_n"))),
-                   F.lit(0)).alias("_r_matched"),
-        F.coalesce(F.sum(F.when(F.col("l_n").isNotNull() & F.col("r_n").isNotNull(), F.col("l_n"))),
-                   F.lit(0)).alias("_l_matched"))
-    r_tot = readings.agg(F.count(F.lit(1)).alias("readings_total"))
-    l_tot = labels.agg(F.count(F.lit(1)).alias("labels_total"),
-                       F.count(F.when(F.col("is_anomaly").isNull(), 1)).alias("null_labels"))
-    one = per_key.join(r_tot, how="inner", on=F.lit(True)).join(l_tot, how="inner", on=F.lit(True))
-    return one.select(
-        "readings_total",
-        (F.col("readings_total") - F.col("_r_matched")).alias("unlabelled"),
-        "multi_labelled", "conflicting", "labels_total",
-        (F.col("labels_total") - F.col("_l_matched")).alias("unmatched_labels"),
-        "null_labels")
+    on = ((r_keys["timestamp"] == l_keys["timestamp"])
+          & (r_keys["device_id"] == l_keys["device_id"]))
+    matched = r_keys.join(l_keys, on, "full_outer")
+    both = F.col("l_n").isNotNull() & F.col("r_n").isNotNull()
+
+    def total(col) -> F.Column:
+        return F.coalesce(F.sum(col), F.lit(0)).cast("long")
+
+    return matched.agg(
+        total(F.col("r_n")).alias("readings_total"),
+        total(F.when(~both, F.col("r_n"))).alias("unlabelled"),
+        total(F.when(both & (F.col("l_n") >= 2), F.col("r_n"))).alias("multi_labelled"),
+        total(F.when(both & (F.col("has0") == 1) & (F.col("has1") == 1), F.col("r_n")))
+        .alias("conflicting"),
+        total(F.col("l_n")).alias("labels_total"),
+        total(F.when(~both, F.col("l_n"))).alias("unmatched_labels"),
+        total(F.col("l_null")).alias("null_labels"))
 
 
 def dataset_profile(readings: DataFrame, labels: DataFrame) -> DataFrame:

@@ -253,22 +253,20 @@ def approx_cutoff(scored: DataFrame, score_col: str = "score", k_frac: float = 0
 def approx_recall_at_k(scored: DataFrame, score_col: str = "score", label_col: str = "label",
                        k_frac: float = 0.10, relative_error: float = 0.001) -> DataFrame:
     """rows, anomalies, cutoff, flagged, caught, recall using an approximate cut-off."""
-    # The cut-off is a single row, so broadcasting it is safe.
-    cut = approx_cutoff(scored, score_col, k_frac, relative_error).select("cutoff")
-    agg = scored.join(F.broadcast(cut), how="inner", on=F.lit(True)).agg(
+    cutoff = approx_cutoff(scored, score_col, k_frac, relative_error).first().cutoff
+    flagged = F.col(score_col) >= F.lit(cutoff)
+    agg = scored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(label_col), F.lit(0)).cast("long").alias("anomalies"),
-        F.first("cutoff").alias("cutoff"),
-        F.count(F.when(F.col(score_col) >= F.col("cutoff"), 1)).alias("flagged"),
-        F.coalesce(F.sum(F.when(F.col(score_col) >= F.col("cutoff"), F.col(label_col))),
-                   F.lit(0)).cast("long").alias("caught"))
-    return agg.select("rows", "anomalies", "cutoff", "flagged", "caught",
+        F.count(F.when(flagged, 1)).alias("flagged"),
+        F.coalesce(F.sum(F.when(flagged, F.col(label_col))), F.lit(0)).cast("long").alias("caught"))
+    return agg.select("rows", "anomalies", F.lit(cutoff).cast("double").alias("cutoff"),
+                      "flagged", "caught",
                       safe_recall(F.col("caught"), F.col("anomalies")).alias("recall"))
 
 
 def approx_top_fraction(scored: DataFrame, score_col: str = "score", k_frac: float = 0.10,
                         relative_error: float = 0.001) -> DataFrame:
     """Rows whose score reaches an approximate (1 - k_frac) quantile cut-off."""
-    cut = approx_cutoff(scored, score_col, k_frac, relative_error).select("cutoff")
-    return scored.join(F.broadcast(cut), F.col(score_col) >= F.col("cutoff"), "inner") \
-        .drop("cutoff")
+    cutoff = approx_cutoff(scored, score_col, k_frac, relative_error).first().cutoff
+    return scored.where(F.col(score_col) >= F.lit(cutoff))
