@@ -47,3 +47,25 @@ def test_refresh_equals_full_recomputation(spark, odd_dir, scratch, share):
     assert compare_frames(fs.read_causal_store(spark, store).toPandas(), want) == []
     fs.refresh_causal_store(spark, store, readings.where(F.col("ingested_at") > cut))
     assert compare_frames(fs.read_causal_store(spark, store).toPandas(), want) == []
+
+
+def test_feature_transformer_saves_and_loads(spark, small_dir, scratch):
+    from wearwatch.operators.transformer import VibrationFeatures
+    readings = Tables(spark, small_dir).readings()
+    t = VibrationFeatures(mode="closed", durationSeconds=1800)
+    t.write().save(f"{scratch}/t")
+    loaded = VibrationFeatures.load(f"{scratch}/t")
+    assert loaded.getOrDefault(loaded.durationSeconds) == 1800
+    a = t.transform(readings).toPandas()
+    b = loaded.transform(readings).toPandas()
+    assert compare_frames(b, a) == []
+    default = VibrationFeatures().transform(readings).toPandas()
+    assert compare_frames(default, causal_features(readings).toPandas()) == []
+
+
+def test_materialize_rejects_a_transformer_without_the_declared_columns(spark, small_dir, scratch):
+    from pyspark.ml.feature import SQLTransformer
+    readings = Tables(spark, small_dir).readings()
+    wrong = SQLTransformer(statement="SELECT reading_id, device_id, timestamp FROM __THIS__")
+    with pytest.raises(fs.SchemaMismatch):
+        fs.materialize_closed_features(readings, f"{scratch}/x", transformer=wrong)
