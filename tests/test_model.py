@@ -79,3 +79,21 @@ def test_gate_and_score_version(spark, small_dir, scratch, fitted):
     assert gate.status == ("pass" if gate.latest_recall >= 0.9 else "floor")
     version = training.score_version(spark, small_dir, scratch, 2).first()
     assert version.recall_at_10pct == gate.latest_recall
+
+
+def test_evaluation_report_writes_recall_and_histograms(spark, small_dir, scratch, fitted):
+    model, _, _ = fitted
+    registry = ModelRegistry(spark, f"{scratch}/reg")
+    registry.register(model, "a")
+    registry.register(model, "b")
+    registry.register(model, "b")
+    report = training.evaluation_report(spark, small_dir, f"{scratch}/reg", f"{scratch}/out")
+    rows = report.collect()
+    assert sorted((r.model_name, r.version) for r in rows if r.stage == "overall") == \
+        [("a", 1), ("b", 2)]
+    assert all(len([r for r in rows if r.model_name == m]) == 4 for m in ("a", "b"))
+    hist = spark.read.parquet(f"{scratch}/out/histogram")
+    holdout_rows = [r.rows for r in rows if r.stage == "overall"][0]
+    per_model = {r.model_name: r["sum(rows)"] for r in
+                 hist.groupBy("model_name").agg({"rows": "sum"}).collect()}
+    assert per_model == {"a": holdout_rows, "b": holdout_rows}

@@ -17,7 +17,7 @@ from wearwatch.operators import labels as lab
 from wearwatch.operators import metrics
 from wearwatch.operators import model as mdl
 from wearwatch.operators.features import causal_features
-from wearwatch.operators.versions import RECALL_FLOOR, gate_status, select_versions
+from wearwatch.operators.versions import RECALL_FLOOR, promotion_gate, select_versions
 from wearwatch.session import scratch_path
 from wearwatch.sources.registry import ModelRegistry, RunMetrics, new_run_id
 from wearwatch.sources.tables import Tables
@@ -174,6 +174,23 @@ def score_version(spark: SparkSession, data_dir: str, registry_root: str, versio
                       "recall_at_10pct")
 
 
+def _scored_versions(registry: ModelRegistry, holdout: DataFrame, wanted) -> DataFrame:
+    """Holdout rows scored by every (model_name, version) in ``wanted``, tagged with both.
+
+    Each model scores on its own, but the scored sets are combined so that ranking and
+    recall run once for all versions, grouped by model and version.
+    """
+    parts = []
+    for name, version in wanted:
+        model = registry.load(name, version)
+        parts.append(mdl.score(model, holdout, "score").select(
+            F.lit(name).alias("model_name"), F.lit(int(version)).alias("version"), "*"))
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return combined
+
+
 def gate_latest_model(spark: SparkSession, data_dir: str, registry_root: str,
                       floor: float = RECALL_FLOOR) -> DataFrame:
     """Re-score each registered model's latest and previous versions on the holdout.
@@ -182,23 +199,16 @@ def gate_latest_model(spark: SparkSession, data_dir: str, registry_root: str,
     'regression') and blessed (status = 'pass').
     """
     registry = ModelRegistry(spark, registry_root)
-    listing = select_versions(registry.listing()).collect()
+    listing = select_versions(registry.listing()).persist()
+    wanted = [(r.model_name, r.latest) for r in listing.collect()]
+    wanted += [(r.model_name, r.previous) for r in listing.collect() if r.previous is not None]
+    if not wanted:
+        raise ValueError("the registry holds no model versions")
     readings, labels, devices = _tables(spark, data_dir)
     holdout = lab.holdout_set(readings, labels, devices).persist()
-    rows = []
-    for entry in listing:
-        recalls = {}
-        for v in (entry.latest, entry.previous):
-            if v is not None:
-                model = registry.load(entry.model_name, v)
-                recalls[v] = holdout_recall(model, holdout).first()["recall_at_10pct"]
-        rows.append((entry.model_name, entry.latest, entry.previous, recalls[entry.latest],
-                     recalls.get(entry.previous)))
-    out = spark.createDataFrame(rows, "model_name string, latest_version int, "
-                                      "previous_version int, latest_recall double, "
-                                      "previous_recall double")
-    out = out.withColumn("status", gate_status(F.col("latest_recall"), F.col("previous_recall"),
-                                               floor))
+    recalls = metrics.recall_at_k(_scored_versions(registry, holdout, wanted), k_frac=K_FRAC,
+                                  group_cols=["model_name", "version"])
+    out = promotion_gate(listing, recalls.select("model_name", "version", "recall"), floor)
     return out.withColumn("blessed", F.col("status") == "pass")
 
 
@@ -211,37 +221,39 @@ def evaluation_report(spark: SparkSession, data_dir: str, registry_root: str,
     per class). Returns the recall table as stored.
     """
     registry = ModelRegistry(spark, registry_root)
-    listing = select_versions(registry.listing()).collect()
+    listing = select_versions(registry.listing()).persist()
+    wanted = [(r.model_name, r.latest) for r in listing.collect()]
+    if not wanted:
+        raise ValueError("the registry holds no model versions")
     readings, labels, devices = _tables(spark, data_dir)
     holdout = lab.holdout_set(readings, labels, devices)
     stage_order = ("timestamp", "device_id", "reading_id", "label")
     staged = metrics.life_stages(holdout, [F.col(c).asc_nulls_first() for c in stage_order])
-    staged = staged.persist()
+    scored = _scored_versions(registry, staged, wanted).persist()
+    both = scored.withColumn("stage", F.explode(F.array(F.lit("overall"), F.col("stage"))))
+    rec = metrics.recall_at_k(both, k_frac=K_FRAC, group_cols=["model_name", "version", "stage"],
+                              recall_col="recall_at_10pct")
+    frame = listing.select("model_name", F.col("latest").alias("version"), "versions",
+                           F.explode(F.array(*[F.lit(s) for s in ("overall",) + metrics.STAGES]))
+                           .alias("stage"))
+    order = (F.when(F.col("stage") == "overall", 0).when(F.col("stage") == "early", 1)
+             .when(F.col("stage") == "mid", 2).otherwise(3))
+    recall_table = (frame.join(rec, ["model_name", "version", "stage"], "left")
+                    .fillna({"rows": 0, "anomalies": 0, "recall_at_10pct": 0.0})
+                    .select("model_name", "version", "versions", "stage", "rows", "anomalies",
+                            "recall_at_10pct",
+                            F.when(F.col("stage") == "overall",
+                                   F.col("recall_at_10pct") >= F.lit(RECALL_FLOOR))
+                            .alias("floor_passed"))
+                    .orderBy("model_name", order))
+    hist_parts = [metrics.score_histogram(
+        scored.where((F.col("model_name") == name) & (F.col("version") == version))).select(
+        F.lit(name).alias("model_name"), F.lit(int(version)).alias("version"), "*")
+        for name, version in wanted]
+    hist_table = hist_parts[0]
+    for part in hist_parts[1:]:
+        hist_table = hist_table.unionByName(part)
     path = output_path or scratch_path(spark, "evaluation-report")
-    recall_parts, hist_parts = [], []
-    for entry in listing:
-        model = registry.load(entry.model_name, entry.latest)
-        scored = mdl.score(model, staged, "score")
-        both = scored.withColumn("stage", F.explode(F.array(F.lit("overall"), F.col("stage"))))
-        rec = metrics.recall_at_k(both, k_frac=K_FRAC, group_cols=["stage"],
-                                  recall_col="recall_at_10pct")
-        names = spark.createDataFrame([(s,) for s in ("overall",) + metrics.STAGES], "stage string")
-        rec = names.join(rec, "stage", "left").fillna(
-            {"rows": 0, "anomalies": 0, "recall_at_10pct": 0.0})
-        recall_parts.append(rec.select(
-            F.lit(entry.model_name).alias("model_name"), F.lit(entry.latest).alias("version"),
-            F.array(*[F.lit(v) for v in entry.versions]).alias("versions"), "stage", "rows",
-            "anomalies", "recall_at_10pct",
-            F.when(F.col("stage") == "overall", F.col("recall_at_10pct") >= F.lit(RECALL_FLOOR))
-            .alias("floor_passed")))
-        hist_parts.append(metrics.score_histogram(scored).select(
-            F.lit(entry.model_name).alias("model_name"), F.lit(entry.latest).alias("version"),
-            "*"))
-    if not recall_parts:
-        raise ValueError("the registry holds no model versions")
-    recall_table, hist_table = recall_parts[0], hist_parts[0]
-    for r, h in zip(recall_parts[1:], hist_parts[1:]):
-        recall_table, hist_table = recall_table.unionByName(r), hist_table.unionByName(h)
     recall_table.write.mode("errorifexists").parquet(f"{path}/recall")
     hist_table.write.mode("errorifexists").parquet(f"{path}/histogram")
     return spark.read.parquet(f"{path}/recall")
