@@ -51,6 +51,7 @@ def test_anomaly_rate_without_labels_fails(spark):
 
 
 def test_poisoned_labels_fail_the_rate_rule(spark):
+    # Deliberately poisoned labels, made up for the test: 12% marked anomalous.
     poisoned = labels_for(spark, 1000, 120)
     with pytest.raises(c.ContractViolation, match="anomaly rate"):
         c.enforce_contracts(readings(spark, 8000), poisoned, rate_band=c.RATE_BAND)

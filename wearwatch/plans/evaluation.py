@@ -291,11 +291,11 @@ agg AS (
            coalesce(sum(label) FILTER (WHERE rk <= greatest(1, floor(sn * 0.10))), 0) / sum(label)
          ELSE 0.0 END AS recall_at_10pct
   FROM ranked GROUP BY device_id, stage),
-keys AS (SELECT DISTINCT device_id FROM scored),
-names AS (SELECT * FROM (VALUES ('early', 0), ('mid', 1), ('late', 2)) t(stage, o))
-SELECT keys.device_id, names.stage, coalesce(rows, 0) AS rows,
+grid AS (SELECT device_id, unnest(['early', 'mid', 'late']) AS stage
+         FROM (SELECT DISTINCT device_id FROM scored))
+SELECT grid.device_id, grid.stage, coalesce(rows, 0) AS rows,
        coalesce(anomalies, 0) AS anomalies, coalesce(recall_at_10pct, 0.0) AS recall_at_10pct
-FROM keys CROSS JOIN names LEFT JOIN agg USING (device_id, stage)
+FROM grid LEFT JOIN agg USING (device_id, stage)
 """
 
 LIFE_STAGE_SIZES_SQL = "WITH " + HOLDOUT_CTE + f""",
@@ -307,10 +307,11 @@ pos AS (
 staged AS (SELECT *, {_STAGE_CASE} AS stage FROM pos),
 agg AS (SELECT device_id, stage, count(*) AS rows, sum(label)::BIGINT AS anomalies
         FROM staged GROUP BY ALL),
-keys AS (SELECT DISTINCT device_id FROM holdout),
-names AS (SELECT * FROM (VALUES ('early'), ('mid'), ('late')) t(stage))
-SELECT keys.device_id, names.stage, coalesce(rows, 0) AS rows, coalesce(anomalies, 0) AS anomalies
-FROM keys CROSS JOIN names LEFT JOIN agg USING (device_id, stage)
+grid AS (SELECT device_id, unnest(['early', 'mid', 'late']) AS stage
+         FROM (SELECT DISTINCT device_id FROM holdout))
+SELECT grid.device_id, grid.stage, coalesce(rows, 0) AS rows,
+       coalesce(anomalies, 0) AS anomalies
+FROM grid LEFT JOIN agg USING (device_id, stage)
 """
 
 ANOMALY_COUNT_SQL = "WITH " + HOLDOUT_CTE + """
@@ -322,9 +323,10 @@ rng AS (
   SELECT label, CASE WHEN min(score) = max(score) THEN min(score) - 0.5 ELSE min(score) END AS lo,
          CASE WHEN min(score) = max(score) THEN max(score) + 0.5 ELSE max(score) END AS hi
   FROM scored GROUP BY label),
+numbered AS (SELECT label, lo, hi, unnest(range(1, 41)) AS b FROM rng),
 bins AS (
   SELECT label, b, lo + (b - 1) * ((hi - lo) / 40.0) AS lower, lo + b * ((hi - lo) / 40.0) AS upper
-  FROM rng, range(1, 41) t(b))
+  FROM numbered)
 SELECT bins.label, bins.b AS bin, lower, upper,
        (SELECT count(*) FROM scored s WHERE s.label = bins.label AND s.score >= bins.lower
           AND (s.score < bins.upper OR bins.b = 40)) AS rows
@@ -339,13 +341,13 @@ FROM v GROUP BY model_name
 """
 
 _RECALL_BY_MOD_CTE = HOLDOUT_CTE + """,
-fam AS (SELECT * FROM (VALUES (0), (1), (2)) t(m)),
+fam AS (SELECT *, unnest([0, 1, 2]) AS m FROM holdout),
 scored AS (
   SELECT *, x / (x + 0.15) AS score FROM (
     SELECT *, coalesce(greatest(0.0, round(f + 1e-9, 6)), 0.0) AS x FROM (
-      SELECT h.*, fam.m, CASE fam.m WHEN 1 THEN rolling_mean_1h WHEN 2 THEN rolling_std_1h
-                         ELSE deviation_from_baseline END AS f
-      FROM holdout h CROSS JOIN fam))),
+      SELECT *, CASE m WHEN 1 THEN rolling_mean_1h WHEN 2 THEN rolling_std_1h
+                ELSE deviation_from_baseline END AS f
+      FROM fam))),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY m
                                ORDER BY score DESC, device_id, "timestamp", reading_id, label)
