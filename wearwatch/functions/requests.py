@@ -56,11 +56,18 @@ def parsed_value(raw: Column) -> Column:
     return F.when(ok & ~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
-def parsed_timestamp(raw: Column) -> Column:
-    """The timestamp text as a timestamp in the session time zone (UTC), else NULL."""
+def parsed_timestamp(raw: Column, session_time_zone: str = "UTC") -> Column:
+    """The timestamp text read as UTC wall-clock time, else NULL.
+
+    Spark parses zone-less text in the session time zone; the result is shifted so that
+    the text always means UTC, whatever ``session_time_zone`` is.
+    """
     ok = raw.rlike(TIMESTAMP_PATTERN)
     text = F.regexp_replace(raw, "T", " ")
-    return F.when(ok, F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)))
+    local = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
+    if session_time_zone not in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
+        local = F.from_utc_timestamp(local, session_time_zone)
+    return F.when(ok, local)
 
 
 def request_error(m: Column, value: Column, ts: Column, device_raw: Column) -> Column:

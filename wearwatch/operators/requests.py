@@ -52,7 +52,9 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     checked = decoded.select(
         "request_id", "_m", "_device", "_ts_text",
         rq.parsed_value(F.col("_value_text")).alias("_value"),
-        rq.parsed_timestamp(F.col("_ts_text")).alias("_ts"))
+        rq.parsed_timestamp(F.col("_ts_text"),
+                            requests.sparkSession.conf.get("spark.sql.session.timeZone", "UTC"))
+        .alias("_ts"))
     err = rq.request_error(F.col("_m"), F.col("_value"), F.col("_ts"), F.col("_device"))
     checked = checked.withColumn("error", err)
     ok = F.col("error").isNull()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,9 +47,15 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder or fail with a clear message.
 
     Jobs that cut lineage or write scratch tables need a folder every executor can
-    reach; a machine-local temporary folder would break on a cluster.
+    reach; a machine-local temporary folder would break on a cluster, so there the folder
+    must be configured. With a local master all executors share one machine, and an unset
+    folder defaults to a fresh temporary one.
     """
     found = current_checkpoint_dir(spark)
+    if not found and spark.sparkContext.master.startswith("local"):
+        found = tempfile.mkdtemp(prefix="wearwatch-checkpoints-")
+        spark.sparkContext.setCheckpointDir(found)
+        return found
     if not found:
         raise RuntimeError(
             "no checkpoint directory is set: configure spark.checkpoint.dir or call "
