@@ -159,6 +159,73 @@ def life_stages(df: DataFrame, order: list[Column], group_cols=None,
     return pos.withColumn("stage", stage_of(F.col(position_col), F.col("_n"))).drop("_n")
 
 
+def stages_only(df: DataFrame, order_cols, group_cols=None) -> DataFrame:
+    """Add the life stage of every row, without computing every row's position.
+
+    A row is early when its 0-based position i in ascending ``order_cols`` order is at most
+    e = floor((n-1)/3), mid when at most m = floor(2(n-1)/3), else late. Only rows near
+    those two positions need exact ranks: a sketch of the first order column gives a thin
+    band around each, counts verify that position e (and m) falls inside its band, and
+    only band rows are ranked. Rows before a band are decided by the band's start, rows
+    after it by its end. Groups whose bands do not verify are ranked in full; small inputs
+    are ranked directly.
+    """
+    user_groups = list(group_cols or [])
+    data, groups = _group_key(df, user_groups)
+    data = data.persist()
+    lead = F.col(order_cols[0])
+    d = 5.0 / CUTOFF_ACCURACY
+    qs = [max(0.0, 1 / 3 - d), min(1.0, 1 / 3 + d), max(0.0, 2 / 3 - d), min(1.0, 2 / 3 + d)]
+    stats = data.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(lead, F.array(*[F.lit(q) for q in qs]), CUTOFF_ACCURACY).alias("_q"))
+    stats = _small(stats.select(
+        *groups, "_n", F.floor((F.col("_n") - 1) / 3).alias("_e"),
+        F.floor((F.col("_n") - 1) * 2 / 3).alias("_m"),
+        F.col("_q")[0].alias("_lo1"), F.col("_q")[1].alias("_hi1"),
+        F.col("_q")[2].alias("_lo2"), F.col("_q")[3].alias("_hi2")))
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    total = stats.agg(F.sum("_n").alias("t")).first().t or 0
+    if total <= DIRECT_RANK_ROWS:
+        out = life_stages(data, order, groups).drop("position")
+        data.unpersist()
+        return out.drop("_all") if not user_groups else out
+
+    before1 = lead.isNull() | (lead < F.col("_lo1"))
+    in1 = lead.between(F.col("_lo1"), F.col("_hi1"))
+    before2 = lead.isNull() | (lead < F.col("_lo2"))
+    in2 = lead.between(F.col("_lo2"), F.col("_hi2"))
+    joined = data.join(stats, groups)
+    checks = joined.groupBy(*groups).agg(
+        F.count(F.when(before1, 1)).alias("_c1"), F.count(F.when(in1, 1)).alias("_b1"),
+        F.count(F.when(before2, 1)).alias("_c2"), F.count(F.when(in2, 1)).alias("_b2"))
+    verified = stats.join(checks, groups).where(
+        (F.col("_hi1") < F.col("_lo2")) & (F.col("_c1") <= F.col("_e"))
+        & (F.col("_e") < F.col("_c1") + F.col("_b1")) & (F.col("_c2") <= F.col("_m"))
+        & (F.col("_m") < F.col("_c2") + F.col("_b2")))
+    verified = _small(verified.select(*groups, "_c1", "_c2"))
+    ok = joined.join(verified, groups)
+    band = F.when(in1, F.lit(1)).when(in2, F.lit(2))
+    banded = ok.withColumn("_band", band)
+    ranked = exact_positions(banded.where(F.col("_band").isNotNull()), order,
+                             groups + ["_band"], "_pos")
+    band_stage = (F.when(F.col("_band") == 1,
+                         F.when(F.col("_c1") + F.col("_pos") <= F.col("_e") + 1, F.lit("early"))
+                         .otherwise(F.lit("mid")))
+                  .otherwise(F.when(F.col("_c2") + F.col("_pos") <= F.col("_m") + 1, F.lit("mid"))
+                             .otherwise(F.lit("late"))))
+    outside_stage = (F.when(before1, F.lit("early")).when(before2, F.lit("mid"))
+                     .otherwise(F.lit("late")))
+    helper = ["_n", "_e", "_m", "_lo1", "_hi1", "_lo2", "_hi2", "_c1", "_c2"]
+    staged = (banded.where(F.col("_band").isNull()).withColumn("stage", outside_stage)
+              .drop("_band", *helper)
+              .unionByName(ranked.withColumn("stage", band_stage).drop("_band", "_pos", *helper)))
+    rest = data.join(verified.select(*groups), groups, "left_anti")
+    redo = life_stages(rest, order, groups).drop("position")
+    out = staged.unionByName(redo)
+    return out.drop("_all") if not user_groups else out
+
+
 def complete_stages(report: DataFrame, keys: DataFrame, fill: dict) -> DataFrame:
     """One row for each key and each of the three stages; missing stages get ``fill``.
 
@@ -180,7 +247,7 @@ def recall_by_life_stage(scored: DataFrame, score_col: str = "score", label_col:
     third is then ranked by score on its own, with its own n and k.
     """
     groups = list(group_cols or [])
-    staged = life_stages(scored, [F.col(c).asc_nulls_first() for c in stage_order], groups)
+    staged = stages_only(scored, list(stage_order), groups)
     per_stage = recall_at_k(staged, score_col, label_col, k_frac, groups + ["stage"], tie_cols,
                             recall_col="recall_at_10pct")
     per_stage = per_stage.select(*groups, "stage", "rows", "anomalies", "recall_at_10pct")

@@ -76,9 +76,7 @@ def recall_by_life_stage_per_device(spark: SparkSession, data_dir: str,
 def life_stage_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and anomalies per life-stage third of every held-out bearing."""
     h = holdout(spark, data_dir)
-    staged = metrics.life_stages(
-        h, [F.col(c).asc_nulls_first() for c in ("timestamp", "reading_id", "label")],
-        ["device_id"])
+    staged = metrics.stages_only(h, ["timestamp", "reading_id", "label"], ["device_id"])
     sizes = staged.groupBy("device_id", "stage").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("label").cast("long").alias("anomalies"))
     keys = h.select("device_id").distinct()
@@ -162,8 +160,7 @@ def evaluation_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = versions(spark, data_dir).persist()
     mods = _needed_mods(listing, ["latest"])
     h = holdout(spark, data_dir)
-    staged = metrics.life_stages(
-        h, [F.col(c).asc_nulls_first() for c in ("timestamp", "device_id", "reading_id", "label")])
+    staged = metrics.stages_only(h, ["timestamp", "device_id", "reading_id", "label"])
     scored = _scored_by_mod(staged, mods)
     both = scored.withColumn("stage", F.explode(F.array(F.lit("overall"), F.col("stage"))))
     rec = metrics.recall_at_k(both, k_frac=K_FRAC, group_cols=["_mod", "stage"],

@@ -227,8 +227,7 @@ def evaluation_report(spark: SparkSession, data_dir: str, registry_root: str,
         raise ValueError("the registry holds no model versions")
     readings, labels, devices = _tables(spark, data_dir)
     holdout = lab.holdout_set(readings, labels, devices)
-    stage_order = ("timestamp", "device_id", "reading_id", "label")
-    staged = metrics.life_stages(holdout, [F.col(c).asc_nulls_first() for c in stage_order])
+    staged = metrics.stages_only(holdout, ["timestamp", "device_id", "reading_id", "label"])
     scored = _scored_versions(registry, staged, wanted).persist()
     both = scored.withColumn("stage", F.explode(F.array(F.lit("overall"), F.col("stage"))))
     rec = metrics.recall_at_k(both, k_frac=K_FRAC, group_cols=["model_name", "version", "stage"],
