@@ -8,7 +8,8 @@ from wearwatch.session import build_session, current_checkpoint_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app_name="wearwatch-tests", shuffle_partitions=8)
+    session = build_session(master="local[*]", app_name="wearwatch-tests", shuffle_partitions=8,
+                            driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     if not current_checkpoint_dir(session):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wearwatch-test-ckpt-"))

@@ -6,10 +6,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import compare_with_sql
+from tests.support import compare_frames, compare_with_sql
 from wearwatch.functions.scores import risk_score, verdict
 from wearwatch.operators import requests as rq
 from wearwatch.plans import scoring
+from wearwatch.sources.tables import Tables
 
 REQ_SCHEMA = "request_id long, received_at timestamp, payload string"
 R_SCHEMA = "reading_id long, timestamp timestamp, device_id string, sensor_type string, value double"
@@ -102,3 +103,15 @@ def test_one_reply_per_request(spark, small_dir):
     assert replies.count() == n == replies.select("request_id").distinct().count()
     bad = replies.where(F.col("error").isNotNull() & F.col("risk_score").isNotNull()).count()
     assert bad == 0
+
+
+def test_stored_history_gives_the_same_features(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    prepared = rq.PreparedHistory(t.readings())
+    prepared.write(f"{scratch}/history")
+    stored = rq.PreparedHistory.read(spark, f"{scratch}/history")
+    assert stored.by_day
+    valid = rq.valid_requests(t.requests())
+    a = rq.request_features(valid, stored).toPandas()
+    b = rq.request_features(valid, t.readings()).toPandas()
+    assert compare_frames(a, b) == []

@@ -88,24 +88,49 @@ def append_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
     return hist.unionByName(reqs)
 
 
+DAY_US = 86_400 * SECOND_US
+
+
 class PreparedHistory:
     """History readings cut into frame-length buckets, with per-bucket totals.
 
     Built once per run and reused for every batch of requests: the rows are what each
     request joins on (device_id, bucket), and the totals (one row per device and bucket)
-    feed the running baseline. ``persist`` keeps both for a long-running stream.
+    feed the running baseline. ``persist`` keeps both for a long-running stream; for a
+    history too large to keep, :meth:`write` stores it partitioned by UTC day and
+    :meth:`read` opens it so that each batch reads only the days it needs.
     """
 
-    def __init__(self, history: DataFrame, duration_s: int = ONE_HOUR_S, persist: bool = False):
+    def __init__(self, history: DataFrame | None = None, duration_s: int = ONE_HOUR_S,
+                 persist: bool = False, rows: DataFrame | None = None,
+                 totals: DataFrame | None = None):
         self.duration_s = duration_s
         self.frame_us = duration_s * SECOND_US
-        rows = _history_rows(history, self.frame_us)
-        totals = rows.groupBy("device_id", F.col("_hb").alias("_b")).agg(
-            F.sum("_h_value").alias("_bs"), F.count("_h_value").alias("_bc"))
-        if persist:
-            rows, totals = rows.persist(), totals.persist()
+        if rows is None:
+            rows = _history_rows(history, self.frame_us)
+            totals = rows.groupBy("device_id", F.col("_hb").alias("_b")).agg(
+                F.sum("_h_value").alias("_bs"), F.count("_h_value").alias("_bc"))
+            if persist:
+                rows, totals = rows.persist(), totals.persist()
         self.rows, self.totals = rows, totals
 
+    @property
+    def by_day(self) -> bool:
+        """Whether rows carry a ``_day`` partition column usable as a join key."""
+        return "_day" in self.rows.columns and DAY_US % self.frame_us == 0
+
+    def write(self, path: str) -> None:
+        """Store the rows partitioned by UTC day, and the per-bucket totals."""
+        rows = self.rows.withColumn("_day", F.floor(F.col("_h_us") / DAY_US).cast("long"))
+        rows.write.mode("errorifexists").partitionBy("_day").parquet(f"{path}/rows")
+        self.totals.write.mode("errorifexists").parquet(f"{path}/totals")
+
+    @classmethod
+    def read(cls, spark, path: str, duration_s: int = ONE_HOUR_S) -> "PreparedHistory":
+        """Open a stored history; joins on its day partitions prune what is read."""
+        return cls(duration_s=duration_s, rows=spark.read.parquet(f"{path}/rows"),
+                   totals=spark.read.parquet(f"{path}/totals"))
+
 
 def _history_rows(history: DataFrame, frame_us: int) -> DataFrame:
     v = F.col("value").cast("double")
@@ -152,7 +177,14 @@ def request_features(valid: DataFrame, history, duration_s: int = ONE_HOUR_S) ->
         F.unix_micros("ts").alias("_t_us")).withColumn(
         "_rb", F.floor(F.col("_t_us") / frame_us).cast("long"))
     candidates = req.withColumn("_hb", F.explode(F.array(F.col("_rb"), F.col("_rb") - 1)))
-    matched = candidates.join(hist, ["device_id", "_hb"], "inner") \
+    keys = ["device_id", "_hb"]
+    if prepared.by_day:
+        # A bucket lies within one UTC day, so the day is a further join key; on a stored
+        # history it is the partition column, and the join reads only the requested days.
+        candidates = candidates.withColumn(
+            "_day", F.floor(F.col("_hb") * F.lit(frame_us) / F.lit(DAY_US)).cast("long"))
+        keys.append("_day")
+    matched = candidates.join(hist, keys, "inner") \
         .where(F.col("_h_us") <= F.col("_t_us"))
     in_frame = F.col("_h_us") > F.col("_t_us") - F.lit(frame_us)
     same_bucket = F.col("_hb") == F.col("_rb")

@@ -61,9 +61,10 @@ def train_run(readings: DataFrame, labels: DataFrame, devices: DataFrame,
               params: mdl.BoostParams = mdl.BoostParams(),
               model: PipelineModel | None = None) -> TrainingRun:
     """Fit on the training bearings (unless ``model`` is given) and measure holdout recall."""
-    _, train, test = split_sets(readings, labels, devices)
+    labelled, train, test = split_sets(readings, labels, devices)
     model = model or mdl.fit_classifier(train, params)
     rec = holdout_recall(model, test).first()
+    labelled.unpersist()
     return TrainingRun(model, new_run_id(), test, int(rec["rows"]), int(rec["anomalies"]),
                        float(rec["recall_at_10pct"]))
 
@@ -98,8 +99,11 @@ def fitted_model(spark: SparkSession, data_dir: str, params: mdl.BoostParams,
     key = (spark.sparkContext.applicationId, data_dir, params)
     if key not in _FITTED:
         if train is None:
-            _, train, _ = split_sets(*_tables(spark, data_dir))
-        _FITTED[key] = mdl.fit_classifier(train, params)
+            labelled, train, _ = split_sets(*_tables(spark, data_dir))
+            _FITTED[key] = mdl.fit_classifier(train, params)
+            labelled.unpersist()
+        else:
+            _FITTED[key] = mdl.fit_classifier(train, params)
     return _FITTED[key]
 
 
@@ -208,6 +212,7 @@ def gate_latest_model(spark: SparkSession, data_dir: str, registry_root: str,
     holdout = lab.holdout_set(readings, labels, devices).persist()
     recalls = metrics.recall_at_k(_scored_versions(registry, holdout, wanted), k_frac=K_FRAC,
                                   group_cols=["model_name", "version"])
+    holdout.unpersist()
     out = promotion_gate(listing, recalls.select("model_name", "version", "recall"), floor)
     return out.withColumn("blessed", F.col("status") == "pass")
 
@@ -255,4 +260,5 @@ def evaluation_report(spark: SparkSession, data_dir: str, registry_root: str,
     path = output_path or scratch_path(spark, "evaluation-report")
     recall_table.write.mode("errorifexists").parquet(f"{path}/recall")
     hist_table.write.mode("errorifexists").parquet(f"{path}/histogram")
+    scored.unpersist()
     return spark.read.parquet(f"{path}/recall")

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "wearwatch",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session configured the way the jobs expect.
 
     The session time zone is UTC because request timestamps are zone-less text and the
@@ -27,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "wearwatch",
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if checkpoint_dir and not current_checkpoint_dir(spark):
