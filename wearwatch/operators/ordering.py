@@ -8,8 +8,9 @@ answer at scale. The approach here:
 1. Sort by (group, order keys). Spark range-partitions the sort on sampled boundaries of
    the whole key, so a hot group or a tied score spreads over many partitions as long as
    the tie-break columns vary.
-2. Tag every row with its partition and its offset inside the partition, then checkpoint
-   so that these tags are fixed even if a task is retried elsewhere.
+2. Tag every row with its partition and its offset inside the partition, and write the
+   tagged rows once as a table in the shared checkpoint folder, so that the tags are fixed
+   even if a task is retried elsewhere and the sort is not computed twice.
 3. Count rows per partition (a table with one row per partition, so it is small by
    construction and safe to broadcast) and turn the counts into running offsets.
 4. Global position = partition offset + offset inside the partition + 1. A group's first
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearwatch.session import require_checkpoint_dir
+from wearwatch.session import scratch_path
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row offset in its low 33 bits
 MAX_BROADCAST_GROUPS = 500_000
@@ -40,9 +41,9 @@ def exact_positions(df: DataFrame, order: list[Column], group_cols: list[str] |
     ``order`` must make the order total for rows that differ (include tie-break columns);
     rows equal on every order key and group column get consecutive positions in an
     arbitrary order, which only matters if they differ elsewhere. When ``group_size_col``
-    is given the group's row count is added as well. Requires a checkpoint directory.
+    is given the group's row count is added as well. Writes under the checkpoint folder.
     """
-    require_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
     groups = list(group_cols or [])
     whole = not groups
     if whole:
@@ -53,7 +54,9 @@ def exact_positions(df: DataFrame, order: list[Column], group_cols: list[str] |
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)))
-    tagged = tagged.checkpoint(eager=True)
+    path = scratch_path(spark, "positions")
+    tagged.write.parquet(path)
+    tagged = spark.read.parquet(path)
 
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition: a window without partitioning is fine on a table this small.
