@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tests.support import compare_with_sql
+from tests.support import compare_frames, compare_with_sql
 from wearwatch.operators import contracts as c
 from wearwatch.plans import validation
 from wearwatch.sources import datasets
@@ -125,3 +125,16 @@ def test_report_on_the_tables(spark, small_dir):
     assert report[0].rule == "contract_reading_columns" and report[0].passed
     assert report[-1].passed is False
     assert report[1].observed == spark.read.parquet(f"{small_dir}/readings.parquet").count()
+
+
+def test_csv_scan_binds_by_name(spark, small_dir, scratch):
+    parquet = scan_readings(spark, f"{small_dir}/readings.parquet").toPandas()
+    shuffled = parquet[["value", "device_id", "timestamp", "sensor_type", "reading_id"]].copy()
+    shuffled["extra"] = "ignored"
+    shuffled["timestamp"] = shuffled["timestamp"].map(
+        lambda t: None if t is None or t != t else t.strftime("%Y-%m-%d %H:%M:%S.%f"))
+    shuffled.to_csv(f"{scratch}/readings.csv", index=False)
+    from_csv = scan_readings(spark, f"{scratch}/readings.csv", fmt="csv").toPandas()
+    assert list(from_csv.columns) == ["reading_id", "timestamp", "device_id", "sensor_type",
+                                      "value"]
+    assert compare_frames(from_csv, parquet) == []
