@@ -371,3 +371,41 @@ SELECT vers.model_name, latest AS latest_version, previous AS previous_version,
             ELSE 'pass' END AS status
 FROM vers JOIN rec rl ON rl.m = latest % 3 LEFT JOIN rec rp ON rp.m = previous % 3
 """
+
+EVALUATION_REPORT_STANDIN_SQL = "WITH " + HOLDOUT_CTE + f""",
+pos AS (
+  SELECT *, row_number() OVER (ORDER BY "timestamp", device_id, reading_id, label) - 1 AS i,
+         count(*) OVER () AS n
+  FROM holdout),
+staged AS (SELECT *, {_STAGE_CASE} AS stage FROM pos),
+both_stages AS (SELECT *, 'overall' AS st FROM staged UNION ALL SELECT *, stage AS st FROM staged),
+fam AS (SELECT *, unnest([0, 1, 2]) AS m FROM both_stages),
+scored AS (
+  SELECT *, x / (x + 0.15) AS score FROM (
+    SELECT *, coalesce(greatest(0.0, round(f + 1e-9, 6)), 0.0) AS x FROM (
+      SELECT *, CASE m WHEN 1 THEN rolling_mean_1h WHEN 2 THEN rolling_std_1h
+                ELSE deviation_from_baseline END AS f
+      FROM fam))),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY m, st
+                               ORDER BY score DESC, device_id, "timestamp", reading_id, label)
+            AS rk,
+         count(*) OVER (PARTITION BY m, st) AS sn
+  FROM scored),
+rec AS (
+  SELECT m, st, count(*) AS rows, sum(label)::BIGINT AS anomalies,
+         CASE WHEN sum(label) > 0 THEN
+           coalesce(sum(label) FILTER (WHERE rk <= greatest(1, floor(sn * 0.10))), 0) / sum(label)
+         ELSE 0.0 END AS r
+  FROM ranked GROUP BY m, st),
+vv AS (SELECT DISTINCT model_name, version::INTEGER AS v FROM model_versions),
+vers AS (SELECT model_name, list(v ORDER BY v) AS versions, max(v) AS latest
+         FROM vv GROUP BY model_name),
+grid AS (SELECT model_name, versions, latest, unnest(['overall', 'early', 'mid', 'late']) AS st
+         FROM vers)
+SELECT grid.model_name, latest AS version, versions, grid.st AS stage,
+       coalesce(rec.rows, 0) AS rows, coalesce(rec.anomalies, 0) AS anomalies,
+       coalesce(rec.r, 0.0) AS recall_at_10pct,
+       CASE WHEN grid.st = 'overall' THEN coalesce(rec.r, 0.0) >= 0.90 END AS floor_passed
+FROM grid LEFT JOIN rec ON rec.m = grid.latest % 3 AND rec.st = grid.st
+"""
