@@ -78,7 +78,7 @@ def place_on_ring(rows: DataFrame, key: Column, order: Column, shards: int) -> D
     plan = spark.createDataFrame(
         settle([found.get(a, 0) for a in range(len(points))], [s for _, s in points], shards),
         "arc int, first long, past long, shard int, start long")
-    return (ranked(on_ring)
+    return (ranked(on_ring, found)
             .join(F.broadcast(plan), (F.col("key") == F.col("arc"))
                   & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("past")))
             .select("row.*", "shard", (F.col("start") + F.col("rank") - F.col("first")).alias("slot")))

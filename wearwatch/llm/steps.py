@@ -44,17 +44,25 @@ def connected(edges: DataFrame) -> DataFrame:
         edges = saved(small.toDF("a", "b").distinct())
 
 
-def ranked(rows: DataFrame, spread: int = 64) -> DataFrame:
+#: Lots that rows are counted in when ranked, and rows in a lot at most.
+LOTS, LOT_ROWS = 1024, 500_000
+
+
+def ranked(rows: DataFrame, counts: dict) -> DataFrame:
     """Add `rank`, counting the rows of each `key` from 0 without gaps, ordered by `order`.
 
-    `order` is a 64-bit hash; rows that share it must be alike. A key may hold a large share
-    of all rows: they are counted in `spread` separate lots, dealt by `order`, and each lot
-    starts where the one before it ends. There must be few keys, as the sizes of all lots are
-    broadcast.
+    `order` is a 64-bit hash; rows that share it must be alike. `counts` holds the rows of
+    each key. A key may hold a large share of all rows: they are dealt into lots of about
+    equal size, which are counted apart, and each lot starts where the one before it ends.
+    What is broadcast has a row for each lot.
     """
-    lots = rows.withColumn("lot", F.pmod(F.shiftright("order", 7), F.lit(spread)).cast("int"))
-    starts = (lots.groupBy(F.col("key").alias("of"), F.col("lot").alias("nth")).agg(F.count("*").alias("size"))
+    size = max(1, min(sum(counts.values()) // LOTS, LOT_ROWS))
+    of, order = rows.schema["key"].dataType.simpleString(), F.col("order")
+    lots = rows.sparkSession.createDataFrame([(k, n // size + 1) for k, n in counts.items()], f"of {of}, lots long")
+    dealt = (rows.join(F.broadcast(lots), F.col("key").eqNullSafe(F.col("of")))
+             .withColumn("lot", F.pmod(F.shiftright(order, 7), "lots")).drop("of", "lots"))
+    starts = (dealt.groupBy(F.col("key").alias("of"), F.col("lot").alias("nth")).agg(F.count("*").alias("size"))
               .withColumn("start", F.expr("sum(size) over (partition by of order by nth) - size")).drop("size"))
-    return (lots.withColumn("rank", F.expr("row_number() over (partition by key, lot order by order)"))
+    return (dealt.withColumn("rank", F.expr("row_number() over (partition by key, lot order by order)"))
             .join(F.broadcast(starts), F.col("key").eqNullSafe(F.col("of")) & (F.col("lot") == F.col("nth")))
             .withColumn("rank", F.col("rank") + F.col("start") - 1).drop("lot", "of", "nth", "start"))
