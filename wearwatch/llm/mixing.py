@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.llm.steps import ranked
@@ -63,11 +63,12 @@ def phases(blocks: dict, weights: dict[object, int]) -> list[tuple]:
     return out
 
 
-def mix(docs: DataFrame, weights: dict | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def mix(docs: DataFrame, order: Column, weights: dict | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All rows and columns of `docs` with their block, its slot, and the place in mixed order.
 
     Args:
-        docs: rows with doc_id, text and source. Rows without source form a source of their own.
+        docs: rows with source, among any columns. Rows without source form a source of their own.
+        order: 64-bit hash by which a source's rows are taken; rows that share it must be alike.
         weights: target weight by source, any positive scale. By default a source's weight is
             the square root of its rows, which lifts small sources.
         block_rows: rows in a block; a source's last block may hold fewer.
@@ -75,7 +76,7 @@ def mix(docs: DataFrame, weights: dict | None = None, block_rows: int = BLOCK_RO
     Returns:
         The columns of `docs`, with mix_block (within the source), mix_slot and mix_place, all
         bigint from 0; existing columns of those names are replaced. Order by mix_place to read the mixture; it skips numbers only after
-        a source's last block. Rows of a source are taken in hash order.
+        a source's last block.
     """
     counts = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}
     if counts:
@@ -89,7 +90,7 @@ def mix(docs: DataFrame, weights: dict | None = None, block_rows: int = BLOCK_RO
     slot = (F.col("start") + F.floor(nth / F.size("slots")) * F.col("period")
             + F.get("slots", (nth % F.size("slots")).cast("int")))
     return (ranked(docs.select(F.struct("*").alias("row"), F.col("source").alias("key"),
-                               F.xxhash64("doc_id", "text").alias("order")))
+                               order.alias("order")), counts)
             .withColumn("block", block)
             .join(F.broadcast(plan), F.col("key").eqNullSafe(F.col("source"))
                   & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("past")))
@@ -100,4 +101,5 @@ def mix(docs: DataFrame, weights: dict | None = None, block_rows: int = BLOCK_RO
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document in a mixture of all sources."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return mix(docs.select("doc_id", "source", "text")).drop("text")
+    rows = docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("order"))
+    return mix(rows, F.col("order")).drop("order")
