@@ -50,7 +50,8 @@ def judge(pages: DataFrame, rules: list[Rule], default: str = "allow") -> DataFr
 
     The longest rule that fits decides; where none does, rule is null and the verdict is
     `default`. A null or malformed URL has no host, so no rule fits it. Existing columns of
-    those names are replaced. Every rule needs a host.
+    those names are replaced. Every rule needs a host. The rules, a list in memory, are sent to
+    all tasks.
     """
     pages = pages.drop("host", "path", "rule", "verdict")
     spark, (host, path) = pages.sparkSession, url_parts(F.col("url"))
@@ -59,11 +60,11 @@ def judge(pages: DataFrame, rules: list[Rule], default: str = "allow") -> DataFr
         F.regexp_extract_all("_address", F.lit(f"({_TOKEN})"), F.lit(1)))).alias("_token"))
 
     literals = spark.createDataFrame([(t,) for t in sorted({t for r in rules for t in r.tokens})], "_token string")
-    held = {r["_token"]: r["count"] for r in tokens.join(literals, "_token").groupBy("_token").count().collect()}
+    held = {r["_token"]: r["count"] for r in tokens.join(F.broadcast(literals), "_token").groupBy("_token").count().collect()}
     filed = spark.createDataFrame(
         [(min(r.tokens, key=lambda t: (held.get(t, 0), t)), r.pattern, r.host + r.path, r.verdict) for r in rules],
         "_token string, _pattern string, rule string, verdict string")
-    found = (tokens.join(filed, "_token").where(F.rlike("_address", F.col("_pattern")))
+    found = (tokens.join(F.broadcast(filed), "_token").where(F.rlike("_address", F.col("_pattern")))
              .groupBy("url").agg(F.max(F.struct(F.length("rule"), "rule", "verdict")).alias("_found")))
     return (pages.join(found, "url", "left")
             .select(*pages.columns, host.alias("host"), path.alias("path"), F.col("_found.rule").alias("rule"),
