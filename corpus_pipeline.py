@@ -40,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put documents in an order in which every stretch holds the sources in their target weights."""
-    return (mixing.mix(docs).repartitionByRange("mix_place").sortWithinPartitions("mix_place")
+    return (mixing.mix(docs, F.xxhash64("doc_id", "text")).repartitionByRange("mix_place").sortWithinPartitions("mix_place")
             .select(*docs.columns))
 
 
