@@ -10,7 +10,7 @@ FEATURE_JOBS = ["rolling_mean_causal", "rolling_std_causal", "baseline_deviation
                 "rolling_mean_closed", "rolling_std_closed", "baseline_deviation_closed",
                 "order_readings", "life_stage", "entity_split", "attach_labels", "holdout_set",
                 "label_match_audit", "dataset_profile", "model_inputs", "feature_drift"]
-EVALUATION_JOBS = ["holdout_recall_standin", "recall_at_k", "recall_per_device",
+EVALUATION_JOBS = ["holdout_recall_standin", "recall_at_k", "recall_per_device", "recall_by_sensor_channel",
                    "recall_by_life_stage", "recall_by_life_stage_per_device", "life_stage_sizes",
                    "top_fraction", "score_histogram", "anomaly_count", "promotion_gate_standin",
                    "evaluation_report_standin"]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,12 +100,14 @@ def test_later_readings_never_change_earlier_causal_features(spark, small_dir):
     assert compare_frames(full, early) == []
 
 
-def test_shuffle_joins_equal_broadcast_joins(spark, small_dir, monkeypatch):
-    import wearwatch.operators.features as feat
+def test_files_added_from_outside_the_session_are_seen(spark, small_dir, scratch):
+    path = f"{scratch}/readings.parquet"
     readings = Tables(spark, small_dir).readings()
-    want = causal_features(readings).toPandas()
-    want_c = closed_features(readings).toPandas()
-    monkeypatch.setattr(feat, "MAX_BROADCAST_DEVICES", 0)
-    monkeypatch.setattr(feat, "MAX_BROADCAST_BUCKETS", 0)
-    assert compare_frames(causal_features(readings).toPandas(), want) == []
-    assert compare_frames(closed_features(readings).toPandas(), want_c) == []
+    early, late = (readings.where(F.col("reading_id") % 3 == 0), readings.where(F.col("reading_id") % 3 > 0))
+    early.write.parquet(path)
+    first = causal_features(spark.read.parquet(path))
+    assert first.count() == early.where("timestamp is not null and device_id is not null").count()
+    pq.write_table(late.toArrow(), f"{path}/added.parquet")
+    got = causal_features(spark.read.parquet(path)).toPandas()
+    assert compare_frames(got, causal_features(readings).toPandas()) == []
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import compare_frames, compare_with_sql
-from wearwatch.functions.scores import risk_score, verdict
+from wearwatch.functions.scores import risk_score, verdict, standin_score
 from wearwatch.operators import requests as rq
 from wearwatch.plans import scoring
 from wearwatch.sources.tables import Tables
@@ -115,3 +115,24 @@ def test_stored_history_gives_the_same_features(spark, small_dir, scratch):
     a = rq.request_features(valid, stored).toPandas()
     b = rq.request_features(valid, t.readings()).toPandas()
     assert compare_frames(a, b) == []
+
+
+@pytest.mark.parametrize("payload", [
+    '{"device_id": "D", "timestamp": "2031-01-20 08:00:00", "value": 1} tail',
+    '{"device_id": "D"} {"device_id": "E"}',
+    '{"device_id": "D"}, {"device_id": "E"}',
+    "{'device_id': 'D', 'timestamp': '2031-01-20 08:00:00', 'value': 1}",
+])
+def test_text_that_is_not_one_json_object_is_malformed(spark, payload):
+    # The payloads are made up for this test.
+    df = spark.createDataFrame([(1, payload)], "request_id long, payload string")
+    assert rq.validate_requests(df).first().error == "malformed request"
+
+
+def test_standin_score_of_missing_infinite_and_nearly_tied_features(spark):
+    rows = [(1, None), (2, float("nan")), (3, float("inf")), (4, 0.1500005 - 5e-10), (5, 0.1500005)]
+    df = spark.createDataFrame(rows, "i int, x double").select("i", standin_score(F.col("x")).alias("s"))
+    got = {r.i: r.s for r in df.collect()}
+    assert got[1] == got[2] == 0.0 and got[3] == 1.0
+    assert got[4] == pytest.approx(0.5, abs=1e-12)
+    assert got[5] == pytest.approx(0.150001 / 0.300001, abs=1e-12)

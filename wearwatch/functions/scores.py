@@ -16,7 +16,9 @@ STANDIN_FEATURE_BY_MOD = {1: "rolling_mean_1h", 2: "rolling_std_1h", 0: "deviati
 STANDIN_SCALE = 0.15
 # Added before half-up rounding so that values sitting on a rounding tie, which different
 # summation orders leave a few ulps to either side, round the same way every time.
-ROUNDING_GUARD = 1e-9
+ROUNDING_GUARD = 1e-11
+# Stands for infinity in a score, whose limit it reaches.
+LARGEST = 1e300
 RISK_THRESHOLD = 0.50
 
 
@@ -31,8 +33,13 @@ def standin_feature(version: int) -> str:
 
 
 def standin_score(feature: Column) -> Column:
-    """x / (x + 0.15) with x = max(0, feature rounded half-up to 6 places); NULL gives 0."""
-    x = F.coalesce(F.greatest(F.lit(0.0), round_half_up(feature, 6)), F.lit(0.0))
+    """x / (x + 0.15) with x = max(0, feature rounded half-up to 6 places).
+
+    A missing feature, NULL or NaN, gives 0; an infinite one gives the limit, 1.
+    """
+    x = F.when(F.isnan(feature), F.lit(0.0)).otherwise(
+        F.least(F.lit(LARGEST), F.greatest(F.lit(0.0), round_half_up(feature, 6))))
+    x = F.coalesce(x, F.lit(0.0))
     return x / (x + F.lit(STANDIN_SCALE))
 
 

@@ -41,10 +41,6 @@ KEY_COLUMNS = ["reading_id", "device_id", "timestamp"]
 
 SECOND_US = 1_000_000
 ONE_HOUR_S = 3600
-# Per-device bucket widths and per-bucket baseline seeds are broadcast only up to these
-# row counts; above them the plan falls back to shuffle joins.
-MAX_BROADCAST_DEVICES = 200_000
-MAX_BROADCAST_BUCKETS = 500_000
 
 
 def _readings_rows(readings: DataFrame) -> DataFrame:
@@ -82,14 +78,6 @@ def device_bucket_widths(rows: DataFrame, frame_us: int, rows_per_bucket: int) -
         (width_s * SECOND_US).alias("_width"))
 
 
-def _with_small_side(stats: DataFrame, limit: int) -> DataFrame:
-    """Broadcast ``stats`` only after checking that its row count is within ``limit``."""
-    stats = stats.persist()
-    if stats.count() <= limit:
-        return F.broadcast(stats)
-    return stats
-
-
 def bucketize_with_halo(rows: DataFrame, widths: DataFrame, frame_us: int) -> DataFrame:
     """Assign each reading to its time bucket and copy the last frame of a bucket forward.
 
@@ -125,8 +113,7 @@ def _baseline_seeds(rows: DataFrame, widths: DataFrame, frame_us: int) -> DataFr
 def _bucketed(readings: DataFrame, frame_us: int, rows_per_bucket: int,
               prior: DataFrame | None = None) -> DataFrame:
     rows = _readings_rows(readings)
-    widths = _with_small_side(device_bucket_widths(rows, frame_us, rows_per_bucket),
-                              MAX_BROADCAST_DEVICES)
+    widths = device_bucket_widths(rows, frame_us, rows_per_bucket)
     parts = bucketize_with_halo(rows, widths, frame_us)
     seeds = _baseline_seeds(rows, widths, frame_us)
     if prior is not None:
@@ -136,7 +123,6 @@ def _bucketed(readings: DataFrame, frame_us: int, rows_per_bucket: int,
                          .alias("_seed_sum"),
                          (F.col("_seed_cnt") + F.coalesce(F.col("_prior_cnt"), F.lit(0)))
                          .alias("_seed_cnt")))
-    seeds = _with_small_side(seeds, MAX_BROADCAST_BUCKETS)
     return parts.join(seeds, ["device_id", "_bucket"], "left")
 
 

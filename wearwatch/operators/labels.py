@@ -15,14 +15,11 @@ from wearwatch.operators.features import FEATURE_COLUMNS, causal_features
 
 HOLDOUT_POSITIONS = (4,)
 TRAIN_POSITIONS = (1, 2, 3)
-# The device catalog is broadcast to the readings only up to this many devices.
-MAX_BROADCAST_DEVICES = 200_000
 
 
 def _catalog(devices: DataFrame) -> DataFrame:
-    """Device catalog keyed by device_id, broadcast after a size check."""
-    cat = devices.select("device_id", "position").where(F.col("device_id").isNotNull()).persist()
-    return F.broadcast(cat) if cat.count() <= MAX_BROADCAST_DEVICES else cat
+    """Device catalog keyed by device_id."""
+    return devices.select("device_id", "position").where(F.col("device_id").isNotNull())
 
 
 def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:

@@ -40,108 +40,51 @@ def safe_recall(caught: Column, total: Column) -> Column:
     return F.when(total > 0, caught.cast("double") / total.cast("double")).otherwise(F.lit(0.0))
 
 
-# Sketch accuracy for the candidate cut-off; its rank error is at most n / accuracy.
-CUTOFF_ACCURACY = 10_000
-# Below this many rows one exact sort of everything is cheaper than the cut-off passes.
-DIRECT_RANK_ROWS = 2_000_000
-MAX_BROADCAST_GROUPS = 500_000
-
-
-def _group_key(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]:
-    if groups:
-        return df, groups
-    return df.withColumn("_all", F.lit(0)), ["_all"]
-
-
-def _small(df: DataFrame) -> DataFrame:
-    df = df.persist()
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_GROUPS else df
-
-
-def _cutoffs(data: DataFrame, score_col: str, label_col: str | None, groups: list[str],
-             k_frac: float) -> DataFrame:
-    """Per group: n, k, anomalies and a score a little below the k-th highest (sketch)."""
-    p = max(0.0, 1.0 - k_frac - 5.0 / CUTOFF_ACCURACY)
-    label = F.col(label_col) if label_col else F.lit(0)
-    stats = data.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.coalesce(F.sum(label), F.lit(0)).cast("long").alias("_anomalies"),
-        F.percentile_approx(F.col(score_col), F.lit(p), CUTOFF_ACCURACY).alias("_lo"))
-    return _small(stats.withColumn("_k", k_for(F.col("_n"), k_frac)))
-
-
-def ranked_top_candidates(data: DataFrame, score_col: str, label_col: str | None,
-                          groups: list[str], k_frac: float, tie_cols=TIE_BREAK
-                          ) -> tuple[DataFrame, DataFrame]:
-    """Exact ranks of every row that can be among the top k of its group.
-
-    A percentile sketch gives, per group, a score a little below the k-th highest; only
-    rows at or above it are ranked (about ``k_frac`` of the data instead of all of it).
-    Every kept row precedes every dropped row in score order, so ranks among the kept rows
-    are ranks among all rows. A group whose cut-off proves too high (fewer than k rows
-    reach it) is ranked again in full, so the result is exact in every case. Returns the
-    ranked rows (with ``rank`` and ``_k``) and the per-group sizes.
-    """
-    stats = _cutoffs(data, score_col, label_col, groups, k_frac)
-    total = stats.agg(F.sum("_n").alias("t")).first().t or 0
-    if total <= DIRECT_RANK_ROWS:
-        ranked = rank_by_score(data, score_col, groups, tie_cols)
-        return ranked.drop("_n").join(stats.select(*groups, "_k"), groups), stats
-    kept = (data.join(stats.select(*groups, "_lo"), groups)
-            .where(F.col(score_col) >= F.col("_lo")).drop("_lo"))
-    ranked = rank_by_score(kept, score_col, groups, tie_cols)
-    short = (ranked.select(*groups, "_n").distinct()
-             .join(stats.select(*groups, "_k"), groups)
-             .where(F.col("_n") < F.col("_k")).select(*groups))
-    missing = stats.select(*groups).join(ranked.select(*groups).distinct(), groups, "left_anti")
-    redo_groups = short.unionByName(missing).persist()
-    if redo_groups.count():
-        redo = rank_by_score(data.join(F.broadcast(redo_groups), groups, "left_semi"),
-                             score_col, groups, tie_cols)
-        ranked = ranked.join(F.broadcast(redo_groups), groups, "left_anti").unionByName(redo)
-    ranked = ranked.drop("_n").join(stats.select(*groups, "_k"), groups)
-    return ranked, stats
-
-
 def recall_at_k(scored: DataFrame, score_col: str = "score", label_col: str = "label",
                 k_frac: float = 0.10, group_cols=None, tie_cols=TIE_BREAK,
                 recall_col: str = "recall") -> DataFrame:
     """rows, k, anomalies, caught and recall, per group (one row overall without groups)."""
-    user_groups = list(group_cols or [])
-    needed = list(dict.fromkeys(user_groups + [score_col, label_col] + list(tie_cols)))
-    data, groups = _group_key(scored.select(*needed), user_groups)
-    # The narrow input is read by the sketch and the candidate passes; keep it for both.
-    data = data.persist()
-    ranked, stats = ranked_top_candidates(data, score_col, label_col, groups, k_frac, tie_cols)
-    caught = ranked.groupBy(*groups).agg(F.sum(F.when(F.col("rank") <= F.col("_k"),
-                                                      F.col(label_col)).otherwise(0))
-                                         .alias("_caught")).persist()
-    caught.count()
-    data.unpersist()
-    out = stats.join(caught, groups, "left").select(
-        *user_groups, F.col("_n").alias("rows"), F.col("_k").alias("k"),
-        F.col("_anomalies").alias("anomalies"),
-        F.coalesce(F.col("_caught"), F.lit(0)).cast("long").alias("caught"))
-    if not user_groups:
-        # At most one row; a global aggregate also gives the row of an empty input.
-        out = out.agg(F.coalesce(F.max("rows"), F.lit(0)).cast("long").alias("rows"),
-                      F.coalesce(F.max("k"), F.lit(1)).cast("long").alias("k"),
-                      F.coalesce(F.max("anomalies"), F.lit(0)).cast("long").alias("anomalies"),
-                      F.coalesce(F.max("caught"), F.lit(0)).cast("long").alias("caught"))
-    return out.select(*user_groups, "rows", "k", "anomalies", "caught",
+    groups = list(group_cols or [])
+    needed = list(dict.fromkeys(groups + [score_col, label_col] + list(tie_cols)))
+    ranked = rank_by_score(scored.select(*needed), score_col, groups, tie_cols)
+    flagged = F.col("rank") <= k_for(F.col("_n"), k_frac)
+    out = ranked.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.max(k_for(F.col("_n"), k_frac)), F.lit(1)).cast("long").alias("k"),
+        F.coalesce(F.sum(label_col), F.lit(0)).cast("long").alias("anomalies"),
+        F.coalesce(F.sum(F.when(flagged, F.col(label_col))), F.lit(0)).cast("long").alias("caught"))
+    return out.select(*groups, "rows", "k", "anomalies", "caught",
                       safe_recall(F.col("caught"), F.col("anomalies")).alias(recall_col))
 
 
+def recall_by_channel(scored: DataFrame, channel_col: str = "channel", score_col: str = "score",
+                      label_col: str = "label", k_frac: float = 0.10, tie_cols=TIE_BREAK
+                      ) -> DataFrame:
+    """What each sensor channel adds to the riskiest rows, ranked together and alone.
+
+    Per channel: rows, anomalies, flagged and caught among the top k of all channels ranked
+    together, recall_at_10pct = caught / anomalies, and recall_alone, the recall when only
+    the channel's own rows are ranked.
+    """
+    ranked = rank_by_score(scored, score_col, None, tie_cols)
+    flagged = F.col("rank") <= k_for(F.col("_n"), k_frac)
+    together = ranked.groupBy(channel_col).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(label_col).cast("long").alias("anomalies"),
+        F.count_if(flagged).alias("flagged"),
+        F.coalesce(F.sum(F.when(flagged, F.col(label_col))), F.lit(0)).cast("long").alias("caught"))
+    alone = recall_at_k(scored, score_col, label_col, k_frac, [channel_col], tie_cols,
+                        recall_col="recall_alone").select(
+        F.col(channel_col).alias("_channel"), "recall_alone")
+    return together.join(alone, F.col(channel_col).eqNullSafe(F.col("_channel"))).select(
+        channel_col, "rows", "anomalies", "flagged", "caught",
+        safe_recall(F.col("caught"), F.col("anomalies")).alias("recall_at_10pct"), "recall_alone")
+
+
 def top_fraction(scored: DataFrame, score_col: str = "score", k_frac: float = 0.10,
                  tie_cols=TIE_BREAK) -> DataFrame:
     """The k highest-scoring rows with their rank; exactly k rows."""
-    data, groups = _group_key(scored, [])
-    data = data.persist()
-    ranked, _ = ranked_top_candidates(data, score_col, None, groups, k_frac, tie_cols)
-    top = ranked.where(F.col("rank") <= F.col("_k")).drop("_k", *groups).persist()
-    top.count()
-    data.unpersist()
-    return top
+    ranked = rank_by_score(scored, score_col, None, tie_cols)
+    return ranked.where(F.col("rank") <= k_for(F.col("_n"), k_frac)).drop("_n")
 
 
 def stage_of(position: Column, n: Column) -> Column:
@@ -160,70 +103,9 @@ def life_stages(df: DataFrame, order: list[Column], group_cols=None,
 
 
 def stages_only(df: DataFrame, order_cols, group_cols=None) -> DataFrame:
-    """Add the life stage of every row, without computing every row's position.
-
-    A row is early when its 0-based position i in ascending ``order_cols`` order is at most
-    e = floor((n-1)/3), mid when at most m = floor(2(n-1)/3), else late. Only rows near
-    those two positions need exact ranks: a sketch of the first order column gives a thin
-    band around each, counts verify that position e (and m) falls inside its band, and
-    only band rows are ranked. Rows before a band are decided by the band's start, rows
-    after it by its end. Groups whose bands do not verify are ranked in full; small inputs
-    are ranked directly.
-    """
-    user_groups = list(group_cols or [])
-    data, groups = _group_key(df, user_groups)
-    data = data.persist()
-    lead = F.col(order_cols[0])
-    d = 5.0 / CUTOFF_ACCURACY
-    qs = [max(0.0, 1 / 3 - d), min(1.0, 1 / 3 + d), max(0.0, 2 / 3 - d), min(1.0, 2 / 3 + d)]
-    stats = data.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(lead, F.array(*[F.lit(q) for q in qs]), CUTOFF_ACCURACY).alias("_q"))
-    stats = _small(stats.select(
-        *groups, "_n", F.floor((F.col("_n") - 1) / 3).alias("_e"),
-        F.floor((F.col("_n") - 1) * 2 / 3).alias("_m"),
-        F.col("_q")[0].alias("_lo1"), F.col("_q")[1].alias("_hi1"),
-        F.col("_q")[2].alias("_lo2"), F.col("_q")[3].alias("_hi2")))
+    """Add the life stage of every row, by its place in ascending ``order_cols`` order."""
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    total = stats.agg(F.sum("_n").alias("t")).first().t or 0
-    if total <= DIRECT_RANK_ROWS:
-        out = life_stages(data, order, groups).drop("position")
-        data.unpersist()
-        return out.drop("_all") if not user_groups else out
-
-    before1 = lead.isNull() | (lead < F.col("_lo1"))
-    in1 = lead.between(F.col("_lo1"), F.col("_hi1"))
-    before2 = lead.isNull() | (lead < F.col("_lo2"))
-    in2 = lead.between(F.col("_lo2"), F.col("_hi2"))
-    joined = data.join(stats, groups)
-    checks = joined.groupBy(*groups).agg(
-        F.count(F.when(before1, 1)).alias("_c1"), F.count(F.when(in1, 1)).alias("_b1"),
-        F.count(F.when(before2, 1)).alias("_c2"), F.count(F.when(in2, 1)).alias("_b2"))
-    verified = stats.join(checks, groups).where(
-        (F.col("_hi1") < F.col("_lo2")) & (F.col("_c1") <= F.col("_e"))
-        & (F.col("_e") < F.col("_c1") + F.col("_b1")) & (F.col("_c2") <= F.col("_m"))
-        & (F.col("_m") < F.col("_c2") + F.col("_b2")))
-    verified = _small(verified.select(*groups, "_c1", "_c2"))
-    ok = joined.join(verified, groups)
-    band = F.when(in1, F.lit(1)).when(in2, F.lit(2))
-    banded = ok.withColumn("_band", band)
-    ranked = exact_positions(banded.where(F.col("_band").isNotNull()), order,
-                             groups + ["_band"], "_pos")
-    band_stage = (F.when(F.col("_band") == 1,
-                         F.when(F.col("_c1") + F.col("_pos") <= F.col("_e") + 1, F.lit("early"))
-                         .otherwise(F.lit("mid")))
-                  .otherwise(F.when(F.col("_c2") + F.col("_pos") <= F.col("_m") + 1, F.lit("mid"))
-                             .otherwise(F.lit("late"))))
-    outside_stage = (F.when(before1, F.lit("early")).when(before2, F.lit("mid"))
-                     .otherwise(F.lit("late")))
-    helper = ["_n", "_e", "_m", "_lo1", "_hi1", "_lo2", "_hi2", "_c1", "_c2"]
-    staged = (banded.where(F.col("_band").isNull()).withColumn("stage", outside_stage)
-              .drop("_band", *helper)
-              .unionByName(ranked.withColumn("stage", band_stage).drop("_band", "_pos", *helper)))
-    rest = data.join(verified.select(*groups), groups, "left_anti")
-    redo = life_stages(rest, order, groups).drop("position")
-    out = staged.unionByName(redo)
-    return out.drop("_all") if not user_groups else out
+    return life_stages(df, order, group_cols).drop("position")
 
 
 def complete_stages(report: DataFrame, keys: DataFrame, fill: dict) -> DataFrame:

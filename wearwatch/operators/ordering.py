@@ -25,12 +25,6 @@ from pyspark.sql import functions as F
 from wearwatch.session import scratch_path
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row offset in its low 33 bits
-MAX_BROADCAST_GROUPS = 500_000
-
-
-def _broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
-    df = df.persist()
-    return F.broadcast(df) if df.count() <= limit else df
 
 
 def exact_positions(df: DataFrame, order: list[Column], group_cols: list[str] | None = None,
@@ -68,7 +62,6 @@ def exact_positions(df: DataFrame, order: list[Column], group_cols: list[str] |
               .drop("_part", "_row", "_offset"))
     starts = ranked.groupBy(*groups).agg(F.min("_global").alias("_first"),
                                          F.count(F.lit(1)).alias("_size"))
-    starts = _broadcast_if_small(starts, MAX_BROADCAST_GROUPS)
     cond = [ranked[g].eqNullSafe(starts[g]) for g in groups]
     joined = ranked.join(starts, cond, "inner")
     for g in groups:

@@ -58,6 +58,19 @@ def recall_per_device(spark: SparkSession, data_dir: str, version: int = DEFAULT
                                group_cols=["device_id"], recall_col="recall_at_10pct")
 
 
+def recall_by_sensor_channel(spark: SparkSession, data_dir: str, version: int = DEFAULT_VERSION
+                             ) -> DataFrame:
+    """Recall at 10% of the holdout by sensor channel, ranked together and alone.
+
+    Temperature readings are scored like vibration ones; this shows what they displace.
+    """
+    # A repeated reading_id must not repeat holdout rows.
+    channels = Tables(spark, data_dir).readings().groupBy("reading_id").agg(
+        F.min(F.lower(F.trim("sensor_type"))).alias("channel"))
+    scored = standin_holdout(spark, data_dir, version).join(channels, "reading_id", "left")
+    return metrics.recall_by_channel(scored, k_frac=K_FRAC)
+
+
 def recall_by_life_stage(spark: SparkSession, data_dir: str, version: int = DEFAULT_VERSION
                          ) -> DataFrame:
     """rows, anomalies and recall at 10% for the early, mid and late thirds of the holdout."""
@@ -144,7 +157,7 @@ def promotion_gate_standin(spark: SparkSession, data_dir: str) -> DataFrame:
     Stand-in scores depend on a version only through version mod 3, so the holdout is
     ranked once per needed family rather than once per version.
     """
-    listing = versions(spark, data_dir).persist()
+    listing = versions(spark, data_dir)
     mods = _needed_mods(listing, ["latest", "previous"])
     rec = metrics.recall_at_k(_scored_by_mod(holdout(spark, data_dir), mods), k_frac=K_FRAC,
                               group_cols=["_mod"])
@@ -157,7 +170,7 @@ def promotion_gate_standin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-model report rows: overall and per-stage recall of the latest version."""
-    listing = versions(spark, data_dir).persist()
+    listing = versions(spark, data_dir)
     mods = _needed_mods(listing, ["latest"])
     h = holdout(spark, data_dir)
     staged = metrics.stages_only(h, ["timestamp", "device_id", "reading_id", "label"])
@@ -195,7 +208,7 @@ def _standin_cte(version_mod_expr: str = "3 % 3") -> str:
     return HOLDOUT_CTE + f""",
 scored AS (
   SELECT *, x / (x + 0.15) AS score FROM (
-    SELECT *, coalesce(greatest(0.0, round(f + 1e-9, 6)), 0.0) AS x FROM (
+    SELECT *, CASE WHEN isnan(f) THEN 0.0 ELSE coalesce(least(1e300, greatest(0.0, round(f + 1e-11, 6))), 0.0) END AS x FROM (
       SELECT *, CASE {version_mod_expr} WHEN 1 THEN rolling_mean_1h WHEN 2 THEN rolling_std_1h
                 ELSE deviation_from_baseline END AS f
       FROM holdout)))"""
@@ -223,6 +236,28 @@ FROM ranked
 RECALL_AT_K_SQL = (HOLDOUT_RECALL_STANDIN_SQL
                    .replace("AS recall_at_10pct", "AS recall"))
 
+RECALL_BY_SENSOR_CHANNEL_SQL = "WITH " + RANKED_V3_CTE + """,
+c AS (
+  SELECT ranked.*, r.channel
+  FROM ranked LEFT JOIN (SELECT reading_id, min(lower(trim(sensor_type, ' '))) AS channel
+                         FROM readings GROUP BY reading_id) r USING (reading_id)),
+own AS (
+  SELECT *, row_number() OVER (PARTITION BY channel
+                               ORDER BY score DESC, device_id, "timestamp", reading_id, label) AS own_rk,
+         count(*) OVER (PARTITION BY channel) AS own_n
+  FROM c),
+sums AS (
+  SELECT channel, count(*) AS rows, sum(label)::BIGINT AS anomalies,
+         count(*) FILTER (WHERE rk <= greatest(1, floor(n * 0.10))) AS flagged,
+         coalesce(sum(label) FILTER (WHERE rk <= greatest(1, floor(n * 0.10))), 0)::BIGINT AS caught,
+         coalesce(sum(label) FILTER (WHERE own_rk <= greatest(1, floor(own_n * 0.10))), 0) AS alone
+  FROM own GROUP BY channel)
+SELECT channel, rows, anomalies, flagged, caught,
+       CASE WHEN anomalies > 0 THEN caught / anomalies ELSE 0.0 END AS recall_at_10pct,
+       CASE WHEN anomalies > 0 THEN alone / anomalies ELSE 0.0 END AS recall_alone
+FROM sums
+"""
+
 TOP_FRACTION_SQL = "WITH " + RANKED_V3_CTE + """
 SELECT rk AS rank, reading_id, device_id, "timestamp", score, label
 FROM ranked WHERE rk <= greatest(1, floor(n * 0.10))
@@ -341,7 +376,7 @@ _RECALL_BY_MOD_CTE = HOLDOUT_CTE + """,
 fam AS (SELECT *, unnest([0, 1, 2]) AS m FROM holdout),
 scored AS (
   SELECT *, x / (x + 0.15) AS score FROM (
-    SELECT *, coalesce(greatest(0.0, round(f + 1e-9, 6)), 0.0) AS x FROM (
+    SELECT *, CASE WHEN isnan(f) THEN 0.0 ELSE coalesce(least(1e300, greatest(0.0, round(f + 1e-11, 6))), 0.0) END AS x FROM (
       SELECT *, CASE m WHEN 1 THEN rolling_mean_1h WHEN 2 THEN rolling_std_1h
                 ELSE deviation_from_baseline END AS f
       FROM fam))),
@@ -382,7 +417,7 @@ both_stages AS (SELECT *, 'overall' AS st FROM staged UNION ALL SELECT *, stage
 fam AS (SELECT *, unnest([0, 1, 2]) AS m FROM both_stages),
 scored AS (
   SELECT *, x / (x + 0.15) AS score FROM (
-    SELECT *, coalesce(greatest(0.0, round(f + 1e-9, 6)), 0.0) AS x FROM (
+    SELECT *, CASE WHEN isnan(f) THEN 0.0 ELSE coalesce(least(1e300, greatest(0.0, round(f + 1e-11, 6))), 0.0) END AS x FROM (
       SELECT *, CASE m WHEN 1 THEN rolling_mean_1h WHEN 2 THEN rolling_std_1h
                 ELSE deviation_from_baseline END AS f
       FROM fam))),

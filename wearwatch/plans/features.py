@@ -13,7 +13,7 @@ from wearwatch.operators import features as feat
 from wearwatch.operators import labels as lab
 from wearwatch.operators.metrics import life_stages
 from wearwatch.operators.ordering import exact_positions
-from wearwatch.session import scratch_path
+from wearwatch.session import require_checkpoint_dir, scratch_path
 from wearwatch.sources import feature_store as fs
 from wearwatch.sources.tables import Tables
 
@@ -123,6 +123,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each held-out bearing's daily feature means move from the training bearings.
 
+    Infinite and NaN features stay out of all means; ``not_finite`` counts them per day.
     Per held-out device, UTC day and feature: readings that day, the day's mean, the mean
     and sample standard deviation of that feature over all training-bearing readings, and
     shift = (day mean - training mean) / training deviation (NULL when the deviation is 0
@@ -133,21 +134,25 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     devices = t.devices()
     mine = lab.restrict_to_positions(t.readings(), devices,
                                      lab.TRAIN_POSITIONS + lab.HOLDOUT_POSITIONS)
-    feats = feat.causal_features(mine).persist()
-    long = feats.unpivot(["device_id", "timestamp"], feat.FEATURE_COLUMNS, "feature", "x")
+    require_checkpoint_dir(spark)
+    feats = feat.causal_features(mine).checkpoint()
+    long = feats.unpivot(["device_id", "timestamp"], feat.FEATURE_COLUMNS, "feature", "raw")
+    finite = ~F.isnan("raw") & (F.abs("raw") < float("inf"))
+    long = long.withColumn("x", F.when(finite, F.col("raw")))
     train = (lab.restrict_to_positions(long, devices, lab.TRAIN_POSITIONS)
              .groupBy("feature").agg(F.avg("x").alias("train_mean"),
                                      F.stddev_samp("x").alias("train_std")))
     held = (lab.restrict_to_positions(long, devices, lab.HOLDOUT_POSITIONS)
             .withColumn("day", fs.utc_day(F.col("timestamp")))
             .groupBy("device_id", "day", "feature")
-            .agg(F.count(F.lit(1)).alias("readings"), F.avg("x").alias("day_mean")))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 (F.count("raw") - F.count("x")).alias("not_finite"), F.avg("x").alias("day_mean")))
     # One row per feature: broadcasting it is safe by construction.
     out = held.join(F.broadcast(train), "feature")
     shift = F.when(F.col("train_std") > 0,
                    (F.col("day_mean") - F.col("train_mean")) / F.col("train_std"))
-    return out.select("device_id", "day", "feature", "readings", "day_mean", "train_mean",
-                      "train_std", shift.alias("shift"))
+    return out.select("device_id", "day", "feature", "readings", "not_finite", "day_mean",
+                      "train_mean", "train_std", shift.alias("shift"))
 
 
 # DuckDB statements of the same results, over views named after the tables.
@@ -316,19 +321,20 @@ MATERIALIZE_CLOSED_FEATURES_SQL = (
 FEATURE_DRIFT_SQL = "WITH " + CAUSAL_FEATURES_CTE + """,
 pos AS (SELECT device_id, position FROM devices),
 long AS (
-  SELECT c.device_id, c."timestamp", p.position, u.feature, u.x
+  SELECT c.device_id, c."timestamp", p.position, u.feature, u.raw,
+         CASE WHEN isfinite(u.raw) THEN u.raw END AS x
   FROM causal c JOIN pos p USING (device_id),
        LATERAL (VALUES ('rms_value', c.rms_value), ('rolling_mean_1h', c.rolling_mean_1h),
                        ('rolling_std_1h', c.rolling_std_1h),
-                       ('deviation_from_baseline', c.deviation_from_baseline)) u(feature, x)),
+                       ('deviation_from_baseline', c.deviation_from_baseline)) u(feature, raw)),
 train AS (
   SELECT feature, avg(x) AS train_mean, stddev_samp(x) AS train_std
   FROM long WHERE position IN (1, 2, 3) GROUP BY feature),
 held AS (
   SELECT device_id, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, feature,
-         count(*) AS readings, avg(x) AS day_mean
+         count(*) AS readings, count(raw) - count(x) AS not_finite, avg(x) AS day_mean
   FROM long WHERE position = 4 GROUP BY ALL)
-SELECT held.device_id, held.day, held.feature, held.readings, held.day_mean, train.train_mean,
+SELECT held.device_id, held.day, held.feature, held.readings, held.not_finite, held.day_mean, train.train_mean,
        train.train_std,
        CASE WHEN train.train_std > 0 THEN (held.day_mean - train.train_mean) / train.train_std
        END AS shift

@@ -203,7 +203,7 @@ def gate_latest_model(spark: SparkSession, data_dir: str, registry_root: str,
     'regression') and blessed (status = 'pass').
     """
     registry = ModelRegistry(spark, registry_root)
-    listing = select_versions(registry.listing()).persist()
+    listing = select_versions(registry.listing())
     wanted = [(r.model_name, r.latest) for r in listing.collect()]
     wanted += [(r.model_name, r.previous) for r in listing.collect() if r.previous is not None]
     if not wanted:
@@ -226,7 +226,7 @@ def evaluation_report(spark: SparkSession, data_dir: str, registry_root: str,
     per class). Returns the recall table as stored.
     """
     registry = ModelRegistry(spark, registry_root)
-    listing = select_versions(registry.listing()).persist()
+    listing = select_versions(registry.listing())
     wanted = [(r.model_name, r.latest) for r in listing.collect()]
     if not wanted:
         raise ValueError("the registry holds no model versions")
