@@ -166,7 +166,8 @@ class ToxicityModel:
         other half, so that words seen once do not look too reliable. A sample without toxic
         or without clean documents gives scores near its only label, or 0 if it is empty.
         """
-        sample = saved(sample.withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2))))
+        sample = saved(sample.withColumn("label", F.col("label").cast("double")).withColumn(
+            "half", F.pmod(F.xxhash64("doc_id"), F.lit(2))))
         x, y = [], []
         for half in (0, 1):
             odds = learn_odds(sample.where(F.col("half") != half))
