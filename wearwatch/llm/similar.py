@@ -26,26 +26,25 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wearwatch.llm.shingles import part_keys, shingle_set
-from wearwatch.llm.steps import connected, saved
+from wearwatch.llm.steps import connected, in_slices, saved
 
 #: Shingles (and a fixed share for each document) that one cell holds at least before a
 #: family is cut, and at most in a block of a very large family.
 CELL_SHINGLES, BLOCK_SHINGLES = 100_000, 2_000_000
 GROUP = 64
-_SKETCH_BITS = 1024
+_SKETCH_BITS, _ROW_BITS = 1024, 22
 
 
-def _sketches(shingles: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the parity of its shingles by hash slot; sets differ in at least as many
     shingles as their sketches do in bits."""
-    out = np.empty((count, _SKETCH_BITS // 64), np.uint64)
-    slot = (shingles >> np.uint64(23)) % np.uint64(_SKETCH_BITS)
-    for first in range(0, count, 4096):
-        last = min(count, first + 4096)
-        a, b = np.searchsorted(owner, [first, last])
-        at = (owner[a:b] - first) * _SKETCH_BITS + slot[a:b].astype(np.int64)
-        odd = np.bincount(at, minlength=(last - first) * _SKETCH_BITS) & 1
-        out[first:last] = np.packbits(odd.astype(bool).reshape(last - first, -1), axis=1).view(np.uint64)
+    out = np.empty((len(sets), _SKETCH_BITS // 64), np.uint64)
+    for first in range(0, len(sets), 1024):
+        part = sets[first:first + 1024]
+        slot = np.concatenate([(s >> np.uint64(23)) % np.uint64(_SKETCH_BITS) for s in part]).astype(np.int64)
+        slot += np.repeat(np.arange(len(part)) * _SKETCH_BITS, [len(s) for s in part])
+        odd = np.bincount(slot, minlength=len(part) * _SKETCH_BITS) % 2 == 1
+        out[first:first + 1024] = np.packbits(odd.reshape(len(part), -1), axis=1).view(np.uint64)
     return out
 
 
@@ -59,14 +58,15 @@ def link(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -
     sets = [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    vocabulary, token = np.unique(np.concatenate(sets), return_inverse=True)
-    sketch = _sketches(vocabulary[token], np.repeat(np.arange(len(sets)), sizes), len(sets))
+    # Rows of the matrix are hash slots. Shingles that share one only raise the bound.
+    token = np.concatenate([s >> np.uint64(64 - _ROW_BITS) for s in sets], dtype=np.int32, casting="unsafe")
+    sketch = _sketches(sets)
     label = np.arange(len(sets))
     side = None if side is None else side[order]
     found = []
     for first in range(0, len(sets), GROUP):
         last = min(len(sets), first + GROUP)
-        column = np.zeros(len(vocabulary), bool)
+        column = np.zeros(1 << _ROW_BITS, bool)
         column[token[starts[first]:starts[last]]] = True
         overlap = np.add.reduceat(column[token[starts[first]:]], starts[first:-1] - starts[first], dtype=np.int64)
         opened = first + np.flatnonzero(100 * overlap >= percent * sizes[first:])
@@ -91,7 +91,7 @@ def link(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -
 def _describe(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in in_slices(batches):
             node, size, keys = [], [], []
             for text in batch.column("text").cast(pa.large_binary()):
                 shingles = shingle_set(text.as_py(), words)
@@ -110,7 +110,7 @@ def _describe(words: int, percent: int):
 
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingle_set(x.as_py(), words) for x in batch.column("text").cast(pa.large_binary())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("family"), pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.session import require_checkpoint_dir
@@ -18,6 +21,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that needs much memory for each row."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Connected components of a graph given by its edges, two columns of one orderable type.
 

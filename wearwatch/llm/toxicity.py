@@ -39,7 +39,7 @@ STEMS = (4, 8)
 #: Documents that must hold a word, and least log-odds, for it to be an insult.
 LEAST_DOCS, LEAST_ODDS = 2, 1.5
 _TOKENS = re.compile(r"\w+|[.!?;:\n]")
-_MEMO = 300_000
+_MEMO = 100_000
 
 #: A transducer: for each state, what each class leads to and the factor on the weight of an
 #: insult or threat read there. Other classes keep the state.
