@@ -143,13 +143,17 @@ def test_personal_data_handles_long_and_missing_texts(spark):
 
 def labelled(spark, bad, good, count=400):
     rows = [(i, bad(i) if i % 4 == 0 else good(i), int(i % 4 == 0)) for i in range(count)]
-    return spark.createDataFrame(rows, "doc_id long, text string, label double".replace("label double", "label int"))
+    return spark.createDataFrame(rows, "doc_id long, text string, label int")
 
 
 def test_toxicity_learns_insults(spark):
     # The insult and all sentences are made up for this test.
     rng = random.Random(5)
-    df = labelled(spark, lambda i: f"{sentence(rng)}. You are a zorgling. {sentence(rng)}", lambda i: sentence(rng, 120))
+    common = "the river runs along green fields where people walk home after work in late summer light".split()
+
+    def plain():
+        return " ".join(rng.choices(common, k=40))
+    df = labelled(spark, lambda i: f"{plain()}. You are a zorgling. {plain()}", lambda i: plain())
     model = toxicity.ToxicityModel.fit(df.where("doc_id < 300"))
     scored = model.score(df.where("doc_id >= 300").withColumn("score", F.lit("old"))).collect()
     assert all((r.score >= 0.5) == bool(r.label) for r in scored)
