@@ -29,22 +29,27 @@ def frame_readings(spark, rows=FRAME_ROWS, device="D"):
         [(i, T0 + dt.timedelta(seconds=s), device, "vibration", v) for i, s, v in rows], SCHEMA)
 
 
+def shifted(seconds):
+    """The same series at another place in the hour."""
+    return [(i, s + seconds, v) for i, s, v in FRAME_ROWS]
+
+
 def _rounded(row):
     return tuple(None if x is None else round(x, 4) for x in
                  (row.rolling_mean_1h, row.rolling_std_1h, row.deviation_from_baseline))
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 1, 2])
-def test_causal_frames_by_hand(spark, rows_per_bucket):
+@pytest.mark.parametrize("shift", [0, 1, 1799, -5400])
+def test_causal_frames_by_hand(spark, shift):
     got = {r.reading_id: _rounded(r) for r in
-           causal_features(frame_readings(spark), rows_per_bucket=rows_per_bucket).collect()}
+           causal_features(frame_readings(spark, shifted(shift))).collect()}
     assert got == {k: tuple(float(x) for x in v) for k, v in CAUSAL.items()}
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 1, 3])
-def test_closed_frames_by_hand(spark, rows_per_bucket):
+@pytest.mark.parametrize("shift", [0, 1, 1799, -5400])
+def test_closed_frames_by_hand(spark, shift):
     got = {r.reading_id: _rounded(r) for r in
-           closed_features(frame_readings(spark), rows_per_bucket=rows_per_bucket).collect()}
+           closed_features(frame_readings(spark, shifted(shift))).collect()}
     want = {k: tuple(None if x is None else float(x) for x in v) for k, v in CLOSED.items()}
     assert got == want
 
@@ -75,14 +80,12 @@ def test_features_match_oracle(spark, request, name, which):
     assert compare_with_sql(getattr(plans, name)(spark, data_dir), sql, data_dir) == []
 
 
-def test_bucketed_windows_equal_single_bucket(spark, odd_dir):
+@pytest.mark.parametrize("build", [causal_features, closed_features])
+def test_features_do_not_depend_on_the_place_in_the_hour(spark, odd_dir, build):
     readings = Tables(spark, odd_dir).readings()
-    whole = causal_features(readings).toPandas()
-    split = causal_features(readings, rows_per_bucket=50).toPandas()
-    assert compare_frames(split, whole) == []
-    whole_c = closed_features(readings).toPandas()
-    split_c = closed_features(readings, rows_per_bucket=50).toPandas()
-    assert compare_frames(split_c, whole_c) == []
+    moved = readings.withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 1234 SECONDS"))
+    got = build(moved).withColumn("timestamp", F.col("timestamp") - F.expr("INTERVAL 1234 SECONDS"))
+    assert compare_frames(got.toPandas(), build(readings).toPandas()) == []
 
 
 def test_results_ignore_partitioning(spark, small_dir):

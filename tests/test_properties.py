@@ -45,12 +45,11 @@ def test_causal_features_equal_brute_force(spark, rows):
         [(i, T0 + dt.timedelta(seconds=t), d, "vibration", v) for i, (d, t, v) in enumerate(rows)],
         SCHEMA)
     want = brute_causal(rows)
-    for rows_per_bucket in (1_000_000, 2):
-        got = {r.reading_id: (r.rolling_mean_1h, r.rolling_std_1h, r.deviation_from_baseline)
-               for r in causal_features(df, rows_per_bucket=rows_per_bucket).collect()}
-        assert got.keys() == want.keys()
-        for k, (m, s, b) in want.items():
-            assert close(got[k][0], m) and close(got[k][1], s) and close(got[k][2], b), k
+    got = {r.reading_id: (r.rolling_mean_1h, r.rolling_std_1h, r.deviation_from_baseline)
+           for r in causal_features(df).collect()}
+    assert got.keys() == want.keys()
+    for k, (m, s, b) in want.items():
+        assert close(got[k][0], m) and close(got[k][1], s) and close(got[k][2], b), k
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

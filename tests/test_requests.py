@@ -107,10 +107,9 @@ def test_one_reply_per_request(spark, small_dir):
 
 def test_stored_history_gives_the_same_features(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
-    prepared = rq.PreparedHistory(t.readings())
+    prepared = rq.PreparedHistory.of(t.readings())
     prepared.write(f"{scratch}/history")
     stored = rq.PreparedHistory.read(spark, f"{scratch}/history")
-    assert stored.by_day
     valid = rq.valid_requests(t.requests())
     a = rq.request_features(valid, stored).toPandas()
     b = rq.request_features(valid, t.readings()).toPandas()

@@ -18,15 +18,9 @@ closed (the declared feature set that is stored offline)
 Missing values (NULL or NaN) are skipped by every aggregate; all sensor types of a device
 are pooled and device ids are compared as exact text.
 
-Scale: a plain ``Window.partitionBy("device_id")`` sends each bearing to one task, and a
-single test-bench bearing can hold a large share of all readings. Each device's series is
-therefore cut into time buckets whose width adapts to the device's reading rate, so that a
-bucket holds about ``rows_per_bucket`` readings. Every bucket also receives a copy of the
-final frame-length of the bucket before it (a halo), so the sliding frames of its own rows
-are complete; the copies are dropped afterwards. The running baseline of a bucket is seeded
-with the sums and counts of all earlier buckets of the device, taken from a small
-per-bucket aggregate. Windows then partition by (device_id, bucket): one shuffle of the
-readings, bounded task sizes, exact results.
+Scale: frames come from :mod:`wearwatch.operators.frames`. One shuffle by device and hour serves
+all windows, and the work grows with the number of readings, however dense they are. The running
+baseline of an hour starts from the totals of the hours before, which a small aggregate holds.
 """
 
 from __future__ import annotations
@@ -34,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearwatch.operators.frames import (BLOCK, Moments, into_blocks, moments_over,
+                                        totals_before_blocks, with_older_part)
 from wearwatch.sources.tables import nan_to_null
 
 FEATURE_COLUMNS = ["rms_value", "rolling_mean_1h", "rolling_std_1h", "deviation_from_baseline"]
@@ -43,194 +39,77 @@ SECOND_US = 1_000_000
 ONE_HOUR_S = 3600
 
 
-def _readings_rows(readings: DataFrame) -> DataFrame:
-    """Readings with a timestamp and a device, the needed columns and time in microseconds.
+def _timed_rows(readings: DataFrame, time: Column) -> DataFrame:
+    """Readings with a timestamp and a device; others belong to no series and get no features."""
+    return (readings.where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
+            .select(*KEY_COLUMNS, nan_to_null(F.col("value").cast("double")).alias("value"),
+                    time.alias("_t")))
 
-    A reading without a device belongs to no series and gets no features.
-    """
-    context = F.col("_context") if "_context" in readings.columns else F.lit(False)
-    return (readings
-            .where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
-            .select("reading_id", "device_id", "timestamp",
-                    nan_to_null(F.col("value").cast("double")).alias("value"),
-                    F.unix_micros(F.col("timestamp")).alias("_ts_us"),
-                    context.alias("_context")))
-
-
-def device_bucket_widths(rows: DataFrame, frame_us: int, rows_per_bucket: int) -> DataFrame:
-    """Per device: whole-second origin ``_t0`` and bucket width ``_width`` in microseconds.
-
-    The width spreads about ``rows_per_bucket`` readings over each bucket, given the
-    device's average rate, and is never shorter than the frame plus one second so that a
-    halo only reaches the next bucket. Origins and widths are whole seconds, so a second is
-    never split between buckets.
-    """
-    stats = rows.groupBy("device_id").agg(
-        F.min("_ts_us").alias("_tmin"), F.max("_ts_us").alias("_tmax"),
-        F.count(F.lit(1)).alias("_n"))
-    min_width_s = -(-(frame_us + SECOND_US) // SECOND_US)
-    span_s = (F.col("_tmax") - F.col("_tmin") + 1).cast("double") / SECOND_US
-    width_s = F.greatest(F.lit(min_width_s).cast("long"),
-                         F.ceil(span_s * F.lit(float(rows_per_bucket)) / F.col("_n")).cast("long"))
-    return stats.select(
-        "device_id",
-        (F.floor(F.col("_tmin") / SECOND_US) * SECOND_US).cast("long").alias("_t0"),
-        (width_s * SECOND_US).alias("_width"))
-
-
-def bucketize_with_halo(rows: DataFrame, widths: DataFrame, frame_us: int) -> DataFrame:
-    """Assign each reading to its time bucket and copy the last frame of a bucket forward.
-
-    ``widths`` comes from :func:`device_bucket_widths`. Adds ``_bucket``, ``_halo`` (true on
-    copies) and ``_t0``. A row goes to the next bucket as well when it lies within
-    ``frame_us`` plus one second of that bucket's start.
+
+def _framed(rows: DataFrame, frame: int, upto: Window, closed: bool, restart: int | None = None
+            ) -> DataFrame:
+    """Rows with both parts of their frames and the running total and count of their device."""
+    parts = with_older_part(into_blocks(rows, frame), frame, closed)
+    running = parts.select("*", *moments_over(F.col("value"), upto, "newer"),
+                           F.sum("value").over(upto).alias("_sum"))
+    return (running.join(totals_before_blocks(rows, frame, restart), BLOCK)
+            .withColumn("running_sum", F.col("_sum_before") + F.coalesce("_sum", F.lit(0.0)))
+            .withColumn("running_count", F.col("_count_before") + F.col("newer_n")))
+
+
+def baseline_distance(value: Column, total: Column, count: Column) -> Column:
+    """Distance of a value from the mean of ``count`` values that add up to ``total``."""
+    return value - total / F.nullif(count, F.lit(0))
+
+
+def causal_frames(readings: DataFrame, duration_s: int = ONE_HOUR_S,
+                  restart_s: int | None = None) -> DataFrame:
+    """Causal features with the running sum and count in place of the baseline distance.
+
+    Columns: reading_id, device_id, timestamp, rms_value, rolling_mean_1h, rolling_std_1h,
+    running_sum, running_count. With ``restart_s`` the running columns begin anew at each
+    multiple of it (days, for the feature store).
     """
-    joined = rows.join(widths, "device_id", "inner")
-    offset = F.col("_ts_us") - F.col("_t0")
-    home = F.floor(offset / F.col("_width")).cast("long")
-    reaches_next = offset >= (home + 1) * F.col("_width") - F.lit(frame_us + SECOND_US)
-    buckets = F.when(reaches_next, F.array(home, home + 1)).otherwise(F.array(home))
-    return (joined
-            .withColumn("_home", home)
-            .withColumn("_bucket", F.explode(buckets))
-            .withColumn("_halo", (F.col("_bucket") != F.col("_home")) | F.col("_context"))
-            .drop("_home", "_width", "_context"))
-
-
-def _baseline_seeds(rows: DataFrame, widths: DataFrame, frame_us: int) -> DataFrame:
-    """Sum and count of non-missing values in all earlier buckets of each device."""
-    home = bucketize_with_halo(rows, widths, frame_us).where(~F.col("_halo"))
-    per_bucket = home.groupBy("device_id", "_bucket").agg(
-        F.sum("value").alias("_bsum"), F.count("value").alias("_bcnt"))
-    before = Window.partitionBy("device_id").orderBy("_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    return per_bucket.select(
-        "device_id", "_bucket",
-        F.coalesce(F.sum("_bsum").over(before), F.lit(0.0)).alias("_seed_sum"),
-        F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_seed_cnt"))
-
-
-def _bucketed(readings: DataFrame, frame_us: int, rows_per_bucket: int,
-              prior: DataFrame | None = None) -> DataFrame:
-    rows = _readings_rows(readings)
-    widths = device_bucket_widths(rows, frame_us, rows_per_bucket)
-    parts = bucketize_with_halo(rows, widths, frame_us)
-    seeds = _baseline_seeds(rows, widths, frame_us)
-    if prior is not None:
-        seeds = (seeds.join(prior, "device_id", "left")
-                 .select("device_id", "_bucket",
-                         (F.col("_seed_sum") + F.coalesce(F.col("_prior_sum"), F.lit(0.0)))
-                         .alias("_seed_sum"),
-                         (F.col("_seed_cnt") + F.coalesce(F.col("_prior_cnt"), F.lit(0)))
-                         .alias("_seed_cnt")))
-    return parts.join(seeds, ["device_id", "_bucket"], "left")
-
-
-def _home_value() -> Column:
-    return F.when(~F.col("_halo"), F.col("value"))
-
-
-def _baseline_distance(running_sum: Column, running_cnt: Column) -> Column:
-    total = F.coalesce(F.col("_seed_sum"), F.lit(0.0)) + F.coalesce(running_sum, F.lit(0.0))
-    count = F.coalesce(F.col("_seed_cnt"), F.lit(0)) + F.coalesce(running_cnt, F.lit(0))
-    return F.col("value") - F.when(count > 0, total / count)
-
-
-def causal_features(readings: DataFrame, duration_s: int = ONE_HOUR_S,
-                    rows_per_bucket: int = 1_000_000, prior: DataFrame | None = None
-                    ) -> DataFrame:
+    upto = Window.partitionBy(*BLOCK).orderBy("_t", "reading_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    data = _framed(_timed_rows(readings, F.unix_micros("timestamp")), duration_s * SECOND_US, upto,
+                   closed=False, restart=restart_s * SECOND_US if restart_s else None)
+    frame = Moments.named("older").merge(Moments.named("newer"))
+    return data.select(
+        *KEY_COLUMNS, F.col("value").alias("rms_value"), frame.average().alias("rolling_mean_1h"),
+        F.coalesce(F.nanvl(frame.deviation(), F.lit(0.0)), F.lit(0.0)).alias("rolling_std_1h"),
+        "running_sum", "running_count")
+
+
+def causal_features(readings: DataFrame, duration_s: int = ONE_HOUR_S) -> DataFrame:
     """The training and scoring feature set: one row per reading with a timestamp.
 
     Columns: reading_id, device_id, timestamp, rms_value, rolling_mean_1h, rolling_std_1h,
     deviation_from_baseline. See the module notes for the frame definition.
-
-    For incremental updates, ``readings`` may carry a boolean ``_context`` column: context
-    rows take part in the frames of later readings but get no output row and are left out
-    of the running baseline, whose earlier part is then supplied by ``prior`` (device_id,
-    _prior_sum, _prior_cnt: sum and count of the values before the recomputed range,
-    context rows included).
-    """
-    frame_us = duration_s * SECOND_US
-    part = ["device_id", "_bucket"]
-    # One shuffle and one sort serve all windows below: sorting by (time, reading_id) also
-    # satisfies the windows that only order by time.
-    data = (_bucketed(readings, frame_us, rows_per_bucket, prior)
-            .repartition(*part).sortWithinPartitions(*part, "_ts_us", "reading_id"))
-    # The causal frame of a reading is split into two disjoint parts that share one sort:
-    # readings strictly earlier within the hour (a range frame on microseconds) and
-    # readings at the same microsecond up to this one in reading_id order (a running
-    # frame). Their counts, means and squared-deviation sums are merged exactly, so equal
-    # timestamps need no composite sort key and no bound on how many there are.
-    earlier = Window.partitionBy(*part).orderBy("_ts_us").rangeBetween(-(frame_us - 1), -1)
-    same_us = Window.partitionBy(*part, "_ts_us").orderBy("reading_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = Window.partitionBy(*part).orderBy("_ts_us", "reading_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    data = data.select(
-        "reading_id", "device_id", "timestamp", "_halo", "value", "_seed_sum", "_seed_cnt",
-        F.count("value").over(earlier).alias("_na"), F.avg("value").over(earlier).alias("_ma"),
-        F.var_pop("value").over(earlier).alias("_va"),
-        F.count("value").over(same_us).alias("_nb"), F.avg("value").over(same_us).alias("_mb"),
-        F.var_pop("value").over(same_us).alias("_vb"),
-        F.sum(_home_value()).over(running).alias("_run_sum"),
-        F.count(_home_value()).over(running).alias("_run_cnt"))
-    mean, std = _merged_mean_and_std(F.col("_na"), F.col("_ma"), F.col("_va"),
-                                     F.col("_nb"), F.col("_mb"), F.col("_vb"))
-    out = data.select(
-        "reading_id", "device_id", "timestamp", "_halo",
-        F.col("value").alias("rms_value"),
-        mean.alias("rolling_mean_1h"),
-        F.when(std.isNull() | F.isnan(std), F.lit(0.0)).otherwise(std).alias("rolling_std_1h"),
-        _baseline_distance(F.col("_run_sum"), F.col("_run_cnt")).alias("deviation_from_baseline"))
-    return out.where(~F.col("_halo")).drop("_halo")
-
-
-def _merged_mean_and_std(na: Column, ma: Column, va: Column, nb: Column, mb: Column,
-                         vb: Column) -> tuple[Column, Column]:
-    """Mean and sample standard deviation of the union of two disjoint value sets.
-
-    Each set is given by its count, mean and population variance (NULL when empty). The
-    squared-deviation sums combine as M2 = M2a + M2b + (ma - mb)^2 * na * nb / n. When the
-    union holds an infinite value the deviation is NaN, as a direct computation gives.
     """
-    n = na + nb
-    a_sum = F.when(na > 0, ma * na).otherwise(F.lit(0.0))
-    b_sum = F.when(nb > 0, mb * nb).otherwise(F.lit(0.0))
-    mean = F.when(n > 0, (a_sum + b_sum) / n)
-    m2a = F.when(na > 0, va * na).otherwise(F.lit(0.0))
-    m2b = F.when(nb > 0, vb * nb).otherwise(F.lit(0.0))
-    cross = F.when((na > 0) & (nb > 0), F.pow(ma - mb, 2) * na * nb / n).otherwise(F.lit(0.0))
-    finite = mean.isNotNull() & (F.abs(mean) < F.lit(float("inf")))
-    std = F.when((n > 1) & finite, F.sqrt((m2a + m2b + cross) / (n - 1))) \
-        .when(n > 1, F.lit(float("nan")))
-    return mean, std
-
-
-def closed_features(readings: DataFrame, duration_s: int = ONE_HOUR_S,
-                    rows_per_bucket: int = 1_000_000) -> DataFrame:
+    distance = baseline_distance(F.col("rms_value"), F.col("running_sum"), F.col("running_count"))
+    return causal_frames(readings, duration_s).select(
+        *KEY_COLUMNS, *FEATURE_COLUMNS[:3], distance.alias("deviation_from_baseline"))
+
+
+def closed_features(readings: DataFrame, duration_s: int = ONE_HOUR_S) -> DataFrame:
     """The declared feature set on closed whole-second frames; same columns as causal."""
-    frame_us = duration_s * SECOND_US
-    data = _bucketed(readings, frame_us, rows_per_bucket)
-    data = data.withColumn("_sec", F.floor(F.col("_ts_us") / SECOND_US).cast("long"))
-    part = ["device_id", "_bucket"]
-    frame = Window.partitionBy(*part).orderBy("_sec").rangeBetween(-duration_s, 0)
-    upto = Window.partitionBy(*part).orderBy("_sec") \
+    upto = Window.partitionBy(*BLOCK).orderBy("_t") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    out = data.select(
-        "reading_id", "device_id", "timestamp", "_halo",
-        F.col("value").alias("rms_value"),
-        F.avg("value").over(frame).alias("rolling_mean_1h"),
-        F.stddev_samp("value").over(frame).alias("rolling_std_1h"),
-        _baseline_distance(F.sum(_home_value()).over(upto),
-                           F.count(_home_value()).over(upto)).alias("deviation_from_baseline"))
-    return out.where(~F.col("_halo")).drop("_halo")
-
-
-def vibration_features(readings: DataFrame, mode: str = "causal", duration_s: int = ONE_HOUR_S,
-                       rows_per_bucket: int = 1_000_000) -> DataFrame:
+    data = _framed(_timed_rows(readings, F.unix_seconds("timestamp")), duration_s, upto, closed=True)
+    frame = Moments.named("older").merge(Moments.named("newer"))
+    return data.select(
+        *KEY_COLUMNS, F.col("value").alias("rms_value"), frame.average().alias("rolling_mean_1h"),
+        frame.deviation().alias("rolling_std_1h"),
+        baseline_distance(F.col("value"), F.col("running_sum"), F.col("running_count"))
+        .alias("deviation_from_baseline"))
+
+
+def vibration_features(readings: DataFrame, mode: str = "causal", duration_s: int = ONE_HOUR_S
+                       ) -> DataFrame:
     """Dispatch to the causal or closed definition."""
     if mode == "causal":
-        return causal_features(readings, duration_s, rows_per_bucket)
+        return causal_features(readings, duration_s)
     if mode == "closed":
-        return closed_features(readings, duration_s, rows_per_bucket)
+        return closed_features(readings, duration_s)
     raise ValueError(f"unknown feature mode: {mode}")

@@ -30,10 +30,9 @@ def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
         .drop("is_anomaly")
 
 
-def labelled_features(readings: DataFrame, labels: DataFrame,
-                      rows_per_bucket: int = 1_000_000) -> DataFrame:
+def labelled_features(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Causal features with labels attached, in the documented column order."""
-    feats = causal_features(readings, rows_per_bucket=rows_per_bucket)
+    feats = causal_features(readings)
     return attach_labels(feats, labels).select(
         "reading_id", "device_id", "timestamp", *FEATURE_COLUMNS, "label")
 
@@ -55,8 +54,7 @@ def restrict_to_positions(df: DataFrame, devices: DataFrame, positions) -> DataF
     return df.join(cat, "device_id", "left_semi").select(*df.columns)
 
 
-def holdout_set(readings: DataFrame, labels: DataFrame, devices: DataFrame,
-                rows_per_bucket: int = 1_000_000) -> DataFrame:
+def holdout_set(readings: DataFrame, labels: DataFrame, devices: DataFrame) -> DataFrame:
     """Labelled causal features of the held-out bearings.
 
     Every feature window is partitioned by device, so a device's features depend only on
@@ -64,20 +62,18 @@ def holdout_set(readings: DataFrame, labels: DataFrame, devices: DataFrame,
     each of them still contributes its whole history: the features equal those computed
     over all readings, at a fraction of the work.
     """
-    return devices_set(readings, labels, devices, HOLDOUT_POSITIONS, rows_per_bucket)
+    return devices_set(readings, labels, devices, HOLDOUT_POSITIONS)
 
 
-def training_set(readings: DataFrame, labels: DataFrame, devices: DataFrame,
-                 rows_per_bucket: int = 1_000_000) -> DataFrame:
+def training_set(readings: DataFrame, labels: DataFrame, devices: DataFrame) -> DataFrame:
     """Labelled causal features of the training bearings (see :func:`holdout_set`)."""
-    return devices_set(readings, labels, devices, TRAIN_POSITIONS, rows_per_bucket)
+    return devices_set(readings, labels, devices, TRAIN_POSITIONS)
 
 
-def devices_set(readings: DataFrame, labels: DataFrame, devices: DataFrame, positions,
-                rows_per_bucket: int = 1_000_000) -> DataFrame:
+def devices_set(readings: DataFrame, labels: DataFrame, devices: DataFrame, positions) -> DataFrame:
     """Labelled causal features of the devices mounted at ``positions``."""
     mine = restrict_to_positions(readings, devices, positions)
-    return labelled_features(mine, labels, rows_per_bucket)
+    return labelled_features(mine, labels)
 
 
 def anomaly_count(holdout: DataFrame) -> DataFrame:

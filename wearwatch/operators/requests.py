@@ -10,23 +10,22 @@ frame length:
 * rms_value = v. History at exactly t counts, later history never does; a device without
   history gives (v, v, 0, 0).
 
-Rather than re-running the feature windows over the whole history for every batch of
-requests, history is cut into frame-length buckets. Each request is matched with the
-history rows of its own bucket and the one before (an equi-join on device and bucket,
-then a time filter), which is exactly its frame plus the part of its bucket up to t. The
-sum and count of all earlier buckets come from a per-(device, bucket) prefix table. Work
-per request is bounded by the device's reading rate, so a hot device does not gather
-into one task, and history that is partitioned by time on disk is pruned by the join.
+Readings are stored in blocks of one frame length with the totals of each block. A batch of
+requests takes the blocks it needs once, whatever the number of requests in them: requests are
+sorted in among the readings, and running aggregates give each its frame (see
+:mod:`wearwatch.operators.frames`). Work grows with the readings of the blocks plus the
+requests, never with their product, and history stored by day is pruned by the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.functions import requests as rq
 from wearwatch.functions.scores import risk_score, verdict
-from wearwatch.operators.features import ONE_HOUR_S, SECOND_US
+from wearwatch.operators.features import ONE_HOUR_S, SECOND_US, baseline_distance
+from wearwatch.operators.frames import BLOCK, Moments, block_start, moments_over, with_older_part
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -92,126 +91,99 @@ DAY_US = 86_400 * SECOND_US
 
 
 class PreparedHistory:
-    """History readings cut into frame-length buckets, with per-bucket totals.
+    """History readings in blocks of one frame length, with the totals of each block.
 
-    Built once per run and reused for every batch of requests: the rows are what each
-    request joins on (device_id, bucket), and the totals (one row per device and bucket)
-    feed the running baseline. ``persist`` keeps both for a long-running stream; for a
-    history too large to keep, :meth:`write` stores it partitioned by UTC day and
-    :meth:`read` opens it so that each batch reads only the days it needs.
+    :meth:`write` stores both, the readings partitioned by UTC day, and :meth:`read` opens them
+    so that each batch of requests reads only the days it needs.
     """
 
-    def __init__(self, history: DataFrame | None = None, duration_s: int = ONE_HOUR_S,
-                 persist: bool = False, rows: DataFrame | None = None,
-                 totals: DataFrame | None = None):
-        self.duration_s = duration_s
-        self.frame_us = duration_s * SECOND_US
-        if rows is None:
-            rows = _history_rows(history, self.frame_us)
-            totals = rows.groupBy("device_id", F.col("_hb").alias("_b")).agg(
-                F.sum("_h_value").alias("_bs"), F.count("_h_value").alias("_bc"))
-            if persist:
-                rows, totals = rows.persist(), totals.persist()
+    def __init__(self, rows: DataFrame, totals: DataFrame, duration_s: int = ONE_HOUR_S):
         self.rows, self.totals = rows, totals
+        self.frame_us = duration_s * SECOND_US
 
-    @property
-    def by_day(self) -> bool:
-        """Whether rows carry a ``_day`` partition column usable as a join key."""
-        return "_day" in self.rows.columns and DAY_US % self.frame_us == 0
+    @classmethod
+    def of(cls, readings: DataFrame, duration_s: int = ONE_HOUR_S) -> "PreparedHistory":
+        """Readings that have a time, a device and a value."""
+        value = F.col("value").cast("double")
+        time = F.unix_micros("timestamp")
+        rows = (readings
+                .where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull()
+                       & value.isNotNull() & ~F.isnan(value))
+                .select("device_id", time.alias("_t"), value.alias("value"),
+                        block_start(time, duration_s * SECOND_US).alias("_home"))
+                .withColumn("_day", _day(F.col("_home"))))
+        totals = rows.groupBy("device_id", F.col("_home").alias("_block")).agg(
+            F.sum("value").alias("_sum"), F.count("value").alias("_count"))
+        return cls(rows, totals, duration_s)
 
     def write(self, path: str) -> None:
-        """Store the rows partitioned by UTC day, and the per-bucket totals."""
-        rows = self.rows.withColumn("_day", F.floor(F.col("_h_us") / DAY_US).cast("long"))
-        rows.write.mode("errorifexists").partitionBy("_day").parquet(f"{path}/rows")
+        """Store the rows partitioned by the UTC day in which their block begins, and the totals."""
+        self.rows.write.mode("errorifexists").partitionBy("_day").parquet(f"{path}/rows")
         self.totals.write.mode("errorifexists").parquet(f"{path}/totals")
 
     @classmethod
     def read(cls, spark, path: str, duration_s: int = ONE_HOUR_S) -> "PreparedHistory":
-        """Open a stored history; joins on its day partitions prune what is read."""
-        return cls(duration_s=duration_s, rows=spark.read.parquet(f"{path}/rows"),
-                   totals=spark.read.parquet(f"{path}/totals"))
+        """Open a history stored with the same frame length."""
+        return cls(spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/totals"),
+                   duration_s)
 
 
-def _history_rows(history: DataFrame, frame_us: int) -> DataFrame:
-    v = F.col("value").cast("double")
-    return (history
-            .where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull()
-                   & v.isNotNull() & ~F.isnan(v))
-            .select("device_id", F.unix_micros("timestamp").alias("_h_us"), v.alias("_h_value"))
-            .withColumn("_hb", F.floor(F.col("_h_us") / frame_us).cast("long")))
+def _day(block: Column) -> Column:
+    return F.floor(block / F.lit(DAY_US)).cast("int")
 
 
-def history_prefix(totals: DataFrame, request_keys: DataFrame) -> DataFrame:
-    """Sum and count of history in buckets strictly before each (device_id, _rb) key.
+def _totals_before(totals: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Sum and count of history before each of ``blocks`` (device_id, _block).
 
-    Per-bucket totals (one row per device and bucket) and the request keys are ordered
-    together, request keys before the history bucket they share, so a running sum gives
-    the total of all earlier buckets without a range join. The window holds one row per
-    device and bucket, not one per reading, so a busy device stays small here.
+    The blocks asked for are sorted in before the history block of the same time, so a running
+    sum gives their totals. The window holds a row per device and block, not one per reading.
     """
-    keys = request_keys.select("device_id", F.col("_rb").alias("_b"),
-                               F.lit(0.0).alias("_bs"), F.lit(0).cast("long").alias("_bc"))
-    both = (totals.withColumn("_kind", F.lit(1))
-            .unionByName(keys.withColumn("_kind", F.lit(0))))
-    w = Window.partitionBy("device_id").orderBy("_b", "_kind") \
+    asked = blocks.select(*BLOCK, F.lit(0.0).alias("_sum"), F.lit(0).cast("long").alias("_count"),
+                          F.lit(True).alias("_asked"))
+    upto = Window.partitionBy("device_id").orderBy("_block", F.desc("_asked")) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (both.select("device_id", "_b", "_kind",
-                        F.sum("_bs").over(w).alias("_prior_sum"),
-                        F.sum("_bc").over(w).alias("_prior_cnt"))
-            .where(F.col("_kind") == 0)
-            .select("device_id", F.col("_b").alias("_rb"), "_prior_sum", "_prior_cnt"))
+    return (totals.withColumn("_asked", F.lit(False)).unionByName(asked)
+            .select(*BLOCK, "_asked", F.sum("_sum").over(upto).alias("_sum_before"),
+                    F.sum("_count").over(upto).alias("_count_before"))
+            .where("_asked").drop("_asked"))
 
 
-def request_features(valid: DataFrame, history, duration_s: int = ONE_HOUR_S) -> DataFrame:
+def request_features(valid: DataFrame, history: DataFrame | PreparedHistory,
+                     duration_s: int = ONE_HOUR_S) -> DataFrame:
     """request_id, device_id and the four features of each valid request.
 
     ``valid`` has request_id, device_id, ts and value (see :func:`valid_requests`);
     ``history`` is a readings DataFrame or a :class:`PreparedHistory`.
     """
     prepared = (history if isinstance(history, PreparedHistory)
-                else PreparedHistory(history, duration_s))
-    frame_us = prepared.frame_us
-    hist = prepared.rows
-    req = valid.select(
-        "request_id", "device_id", F.col("value").alias("_v"),
-        F.unix_micros("ts").alias("_t_us")).withColumn(
-        "_rb", F.floor(F.col("_t_us") / frame_us).cast("long"))
-    candidates = req.withColumn("_hb", F.explode(F.array(F.col("_rb"), F.col("_rb") - 1)))
-    keys = ["device_id", "_hb"]
-    if prepared.by_day:
-        # A bucket lies within one UTC day, so the day is a further join key; on a stored
-        # history it is the partition column, and the join reads only the requested days.
-        candidates = candidates.withColumn(
-            "_day", F.floor(F.col("_hb") * F.lit(frame_us) / F.lit(DAY_US)).cast("long"))
-        keys.append("_day")
-    matched = candidates.join(hist, keys, "inner") \
-        .where(F.col("_h_us") <= F.col("_t_us"))
-    in_frame = F.col("_h_us") > F.col("_t_us") - F.lit(frame_us)
-    same_bucket = F.col("_hb") == F.col("_rb")
-    frame_value = F.when(in_frame, F.col("_h_value"))
-    stats = matched.groupBy("request_id").agg(
-        F.count(frame_value).alias("_n"), F.sum(frame_value).alias("_s"),
-        F.var_pop(frame_value).alias("_vp"),
-        F.sum(F.when(same_bucket, F.col("_h_value"))).alias("_bucket_sum"),
-        F.count(F.when(same_bucket, F.col("_h_value"))).alias("_bucket_cnt"))
-    prefix = history_prefix(prepared.totals, req.select("device_id", "_rb").distinct())
-    full = (req.join(stats, "request_id", "left")
-            .join(prefix, ["device_id", "_rb"], "left"))
-    n = F.coalesce(F.col("_n"), F.lit(0)).cast("double")
-    s = F.coalesce(F.col("_s"), F.lit(0.0))
-    m2 = F.coalesce(F.col("_vp"), F.lit(0.0)) * n
-    v = F.col("_v")
-    mean = (s + v) / (n + 1)
-    spread = m2 + F.pow(v - s / n, 2) * n / (n + 1)
-    std = F.when(n > 0, F.sqrt(spread / n)).otherwise(F.lit(0.0))
-    base_sum = (F.coalesce(F.col("_prior_sum"), F.lit(0.0))
-                + F.coalesce(F.col("_bucket_sum"), F.lit(0.0)))
-    base_cnt = (F.coalesce(F.col("_prior_cnt"), F.lit(0)) + F.coalesce(F.col("_bucket_cnt"), F.lit(0))
-                ).cast("double")
-    return full.select(
-        "request_id", "device_id", v.alias("rms_value"), mean.alias("rolling_mean_1h"),
-        std.alias("rolling_std_1h"),
-        (v - (base_sum + v) / (base_cnt + 1)).alias("deviation_from_baseline"))
+                else PreparedHistory.of(history, duration_s))
+    frame = prepared.frame_us
+    requests = (valid.select("request_id", "device_id", F.col("value").alias("rms_value"),
+                             F.unix_micros("ts").alias("_t"))
+                .withColumn("_block", block_start(F.col("_t"), frame))
+                .withColumns({"_older": F.lit(False), "_request": F.lit(True)}))
+    blocks = requests.select(*BLOCK).distinct()
+    needed = (blocks.withColumn("_older", F.explode(F.array(F.lit(False), F.lit(True))))
+              .withColumn("_home", F.when(F.col("_older"), F.col("_block") - frame)
+                          .otherwise(F.col("_block")))
+              .withColumn("_day", _day(F.col("_home"))))
+    readings = (prepared.rows.join(needed, ["device_id", "_home", "_day"])
+                .select(*BLOCK, "_t", "_older", "value", F.lit(False).alias("_request")))
+    upto = Window.partitionBy(*BLOCK).orderBy("_t", "_request") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = with_older_part(readings.unionByName(requests, allowMissingColumns=True), frame)
+    framed = (parts.select("*", *moments_over(F.col("value"), upto, "newer"),
+                           F.sum("value").over(upto).alias("_sum"))
+              .where("_request").join(_totals_before(prepared.totals, blocks), BLOCK))
+    value = F.col("rms_value")
+    own = Moments(F.lit(1), value, F.lit(0.0))
+    seen = Moments.named("older").merge(Moments.named("newer")).merge(own)
+    total = F.col("_sum_before") + F.coalesce("_sum", F.lit(0.0)) + value
+    return framed.select(
+        "request_id", "device_id", "rms_value", seen.average().alias("rolling_mean_1h"),
+        F.coalesce(seen.deviation(), F.lit(0.0)).alias("rolling_std_1h"),
+        baseline_distance(value, total, F.col("_count_before") + F.col("newer_n") + 1)
+        .alias("deviation_from_baseline"))
 
 
 def replies(validated: DataFrame, risks: DataFrame, model_version: str | None) -> DataFrame:

@@ -23,18 +23,13 @@ class VibrationFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritabl
                  typeConverter=TypeConverters.toString)
     durationSeconds = Param(Params._dummy(), "durationSeconds", "rolling frame length",
                             typeConverter=TypeConverters.toInt)
-    rowsPerBucket = Param(Params._dummy(), "rowsPerBucket",
-                          "target readings per (device, time bucket) window partition",
-                          typeConverter=TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, *, mode: str = "causal", durationSeconds: int = ONE_HOUR_S,
-                 rowsPerBucket: int = 1_000_000):
+    def __init__(self, *, mode: str = "causal", durationSeconds: int = ONE_HOUR_S):
         super().__init__()
-        self._setDefault(mode="causal", durationSeconds=ONE_HOUR_S, rowsPerBucket=1_000_000)
+        self._setDefault(mode="causal", durationSeconds=ONE_HOUR_S)
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return vibration_features(dataset, self.getOrDefault(self.mode),
-                                  self.getOrDefault(self.durationSeconds),
-                                  self.getOrDefault(self.rowsPerBucket))
+                                  self.getOrDefault(self.durationSeconds))
