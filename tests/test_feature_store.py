@@ -1,5 +1,8 @@
 """Offline feature tables: materialization by day and incremental refresh."""
 
+import datetime as dt
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +52,44 @@ def test_refresh_equals_full_recomputation(spark, odd_dir, scratch, share):
     assert compare_frames(fs.read_causal_store(spark, store).toPandas(), want) == []
 
 
+def test_interrupted_refresh_is_invisible_and_can_be_repeated(spark, small_dir, scratch, monkeypatch):
+    readings = Tables(spark, small_dir).readings(keep_ingested_at=True)
+    cut = readings.agg(F.percentile_approx("ingested_at", 0.7)).first()[0]
+    first, late = readings.where(F.col("ingested_at") <= cut), readings.where(F.col("ingested_at") > cut)
+    store = f"{scratch}/store"
+    fs.load_causal_store(first, store)
+    before = fs.read_causal_store(spark, store).toPandas()
+
+    def stop(spark, path, load):
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(fs, "_finish_load", stop)
+        with pytest.raises(InterruptedError):
+            fs.refresh_causal_store(spark, store, late)
+    assert compare_frames(fs.read_causal_store(spark, store).toPandas(), before) == []
+    fs.refresh_causal_store(spark, store, late)
+    want = causal_features(readings).toPandas()
+    assert compare_frames(fs.read_causal_store(spark, store).toPandas(), want) == []
+
+
+def test_refresh_leaves_other_devices_and_days_alone(spark, scratch):
+    schema = "reading_id long, timestamp timestamp, device_id string, value double"
+    at = dt.datetime(2031, 1, 2, 12)
+    rows = [(10 * d + i, at + dt.timedelta(days=d), dev, float(d)) for d in range(4)
+            for i, dev in enumerate("ab")]
+    store = f"{scratch}/store"
+    fs.load_causal_store(spark.createDataFrame(rows, schema), store)
+    files = {p: p.stat().st_mtime_ns for p in Path(store).rglob("*.parquet")}
+    late = [(99, at + dt.timedelta(days=1, minutes=5), "a", 7.0)]
+    fs.refresh_causal_store(spark, store, spark.createDataFrame(late, schema))
+    assert files.items() <= {p: p.stat().st_mtime_ns for p in Path(store).rglob("*.parquet")}.items()
+    written = spark.read.parquet(f"{store}/rows").groupBy("load").count().collect()
+    assert sorted(r["count"] for r in written) == [2, 8]
+    want = causal_features(spark.createDataFrame(rows + late, schema)).toPandas()
+    assert compare_frames(fs.read_causal_store(spark, store).toPandas(), want) == []
+
+
 def test_feature_transformer_saves_and_loads(spark, small_dir, scratch):
     from wearwatch.operators.transformer import VibrationFeatures
     readings = Tables(spark, small_dir).readings()

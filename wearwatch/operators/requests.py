@@ -28,6 +28,10 @@ from wearwatch.operators.features import ONE_HOUR_S, SECOND_US, baseline_distanc
 from wearwatch.operators.frames import BLOCK, Moments, block_start, moments_over, with_older_part
 
 
+DAY_US = 86_400 * SECOND_US
+REQUEST_FIELDS = ["device_id", "timestamp_text", "ts", "value"]
+
+
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Which required keys each payload has, and their raw JSON text."""
     m = rq.payload_map(F.col("payload"))
@@ -40,34 +44,37 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         rq.raw_field(m, "value").alias("value_raw"))
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """request_id, error and, for valid requests, device_id, timestamp_text, ts, value."""
+def _checked(requests: DataFrame) -> DataFrame:
+    """request_id, error and the decoded fields, which mean something only without an error."""
     m = rq.payload_map(F.col("payload"))
+    zone = requests.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     decoded = requests.select(
         "request_id", m.alias("_m"),
-        rq.raw_field(m, "device_id").alias("_device"),
-        rq.raw_field(m, "timestamp").alias("_ts_text"),
+        rq.raw_field(m, "device_id").alias("device_id"),
+        rq.raw_field(m, "timestamp").alias("timestamp_text"),
         rq.raw_field(m, "value").alias("_value_text"))
-    checked = decoded.select(
-        "request_id", "_m", "_device", "_ts_text",
-        rq.parsed_value(F.col("_value_text")).alias("_value"),
-        rq.parsed_timestamp(F.col("_ts_text"),
-                            requests.sparkSession.conf.get("spark.sql.session.timeZone", "UTC"))
-        .alias("_ts"))
-    err = rq.request_error(F.col("_m"), F.col("_value"), F.col("_ts"), F.col("_device"))
-    checked = checked.withColumn("error", err)
-    ok = F.col("error").isNull()
-    return checked.select(
+    parsed = decoded.select(
+        "request_id", "_m", "device_id", "timestamp_text",
+        rq.parsed_timestamp(F.col("timestamp_text"), zone).alias("ts"),
+        rq.parsed_value(F.col("_value_text")).alias("value"))
+    error = rq.request_error(F.col("_m"), F.col("value"), F.col("ts"), F.col("device_id"))
+    return parsed.select("request_id", error.alias("error"), *REQUEST_FIELDS)
+
+
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """request_id, error and, for valid requests, device_id, timestamp_text, ts, value."""
+    return _checked(requests).select(
         "request_id", "error",
-        F.when(ok, F.col("_device")).alias("device_id"),
-        F.when(ok, F.col("_ts_text")).alias("timestamp_text"),
-        F.when(ok, F.col("_ts")).alias("ts"),
-        F.when(ok, F.col("_value")).alias("value"))
+        *[F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in REQUEST_FIELDS])
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
-    """Only the requests that pass validation."""
-    return validate_requests(requests).where(F.col("error").isNull()).drop("error")
+    """Only the requests that pass validation.
+
+    Fields come straight from the payload: filters that Spark derives from joins on them then
+    need not repeat the whole validation.
+    """
+    return _checked(requests).where(F.col("error").isNull()).drop("error")
 
 
 def request_error_counts(requests: DataFrame) -> DataFrame:
@@ -87,9 +94,6 @@ def append_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
     return hist.unionByName(reqs)
 
 
-DAY_US = 86_400 * SECOND_US
-
-
 class PreparedHistory:
     """History readings in blocks of one frame length, with the totals of each block.
 
