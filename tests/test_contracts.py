@@ -138,3 +138,12 @@ def test_csv_scan_binds_by_name(spark, small_dir, scratch):
     assert list(from_csv.columns) == ["reading_id", "timestamp", "device_id", "sensor_type",
                                       "value"]
     assert compare_frames(from_csv, parquet) == []
+
+
+def test_jobs_read_csv_tables(spark, small_dir, scratch):
+    for name in ("readings", "anomaly_labels"):
+        (spark.read.parquet(f"{small_dir}/{name}.parquet").write.option("header", "true")
+         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{scratch}/{name}.csv"))
+    got = validation.contract_report(spark, scratch, row_band=(1, 10**9)).toPandas()
+    want = validation.contract_report(spark, small_dir, row_band=(1, 10**9)).toPandas()
+    assert compare_frames(got, want) == []

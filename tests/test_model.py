@@ -3,17 +3,22 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import compare_frames
 from wearwatch.operators import model as mdl
-from wearwatch.plans import training
+from wearwatch.operators.requests import PreparedHistory
+from wearwatch.plans import scoring, training
+from wearwatch.sources.datasets import DatasetVersion, publish_version
 from wearwatch.sources.registry import ModelRegistry, RunMetrics, UnknownModelVersion
+from wearwatch.sources.tables import Tables
+from wearwatch.streaming.requests import read_replies
 
 TREES = 5
 
 
 @pytest.fixture(scope="module")
 def fitted(spark, small_dir):
-    readings, labels, devices = training._tables(spark, small_dir)
-    _, train, test = training.split_sets(readings, labels, devices)
+    tables = training._tables(spark, small_dir)
+    train, test = training.lab.training_set(*tables), training.lab.holdout_set(*tables)
     model = mdl.fit_classifier(train, mdl.BoostParams(n_estimators=TREES))
     return model, train, test
 
@@ -64,8 +69,34 @@ def test_training_job_registers_and_records(spark, small_dir, scratch):
     recorded = {r.name: (r.kind, r.value) for r in RunMetrics(spark, scratch).table().collect()}
     assert recorded["n_estimators"] == ("param", TREES)
     assert recorded["test_anomaly_count"] == ("metric", out.test_anomaly_count)
-    again = training.train_holdout_model(spark, small_dir, scratch, n_estimators=TREES).first()
-    assert again.model_version == 2
+
+
+def test_training_reads_the_pinned_version(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    early = t.readings().where("timestamp < '2031-01-20'")
+    for readings in (early, t.readings()):
+        publish_version(spark, f"{scratch}/data", "d", {"readings": readings, "anomaly_labels": t.labels()})
+    runs = [training.train_holdout_model(spark, small_dir, f"{scratch}/models", TREES,
+                                         DatasetVersion(f"{scratch}/data", "d", v)).first() for v in (1, 2)]
+    held_out = training.lab.holdout_set(early, t.labels(), t.devices()).count()
+    assert [r.model_version for r in runs] == [1, 2]
+    assert runs[0].holdout_rows == held_out < runs[1].holdout_rows
+    registry = ModelRegistry(spark, f"{scratch}/models")
+    first, second = (registry.load(training.MODEL_NAME, v).stages[-1].toDebugString for v in (1, 2))
+    assert first.split("\n", 1)[1] != second.split("\n", 1)[1]
+
+
+def test_scoring_stream_equals_the_batch_job_after_a_restart(spark, small_dir, scratch, fitted):
+    ModelRegistry(spark, f"{scratch}/models").register(fitted[0], "m")
+    t = Tables(spark, small_dir)
+    PreparedHistory.of(t.readings()).write(f"{scratch}/history")
+    for part in (0, 1):
+        t.requests().where(F.col("request_id") % 2 == part).write.mode("append").parquet(f"{scratch}/source")
+        scoring.start_request_scoring(
+            spark, f"{scratch}/source", f"{scratch}/history", f"{scratch}/models", "m", 1,
+            f"{scratch}/replies", f"{scratch}/checkpoint").awaitTermination()
+    want = scoring.score_request_batch(spark, small_dir, f"{scratch}/models", "m", 1).toPandas()
+    assert compare_frames(read_replies(spark, f"{scratch}/replies").toPandas(), want) == []
 
 
 def test_gate_and_score_version(spark, small_dir, scratch, fitted):

@@ -4,10 +4,17 @@
     python -m wearwatch.cli publish   --data DIR --target ROOT [--rows LO HI]
     python -m wearwatch.cli features  --data DIR --out PATH [--mode causal|closed] [--day D ...]
     python -m wearwatch.cli train     --data DIR --registry ROOT [--trees N]
+                                      [--datasets ROOT --version V]
     python -m wearwatch.cli gate      --data DIR --registry ROOT
     python -m wearwatch.cli report    --data DIR --registry ROOT --out PATH
     python -m wearwatch.cli score     --data DIR --registry ROOT --model NAME --version V --out PATH
+    python -m wearwatch.cli history   --data DIR --out PATH
+    python -m wearwatch.cli serve     --data DIR --history PATH --registry ROOT --model NAME
+                                      --version V --out PATH --checkpoint PATH
 
+Tables in ``--data`` are Parquet or CSV. ``train`` uses a version that ``publish`` made below
+``--datasets``, or else the tables as they are now. ``serve`` scores request files as they arrive in
+the folder ``--data`` until it is stopped.
 ``contracts`` and ``gate`` exit with status 1 when a rule or the gate fails, so they can
 stop a pipeline. The session comes from ``spark-submit`` or a local master.
 """
@@ -27,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name, *extra):
         cmd = sub.add_parser(name)
-        cmd.add_argument("--data", required=True, help="folder of Parquet tables")
+        cmd.add_argument("--data", required=True, help="folder of Parquet or CSV tables")
         for flag, kwargs in extra:
             cmd.add_argument(flag, **kwargs)
         return cmd
@@ -37,11 +44,16 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", ("--target", {"required": True}), rows)
     add("features", ("--out", {"required": True}), ("--mode", {"default": "closed"}),
         ("--day", {"action": "append"}))
-    add("train", ("--registry", {"required": True}), ("--trees", {"type": int, "default": 200}))
+    add("train", ("--registry", {"required": True}), ("--trees", {"type": int, "default": 200}),
+        ("--datasets", {}), ("--version", {"type": int}))
     add("gate", ("--registry", {"required": True}))
     add("report", ("--registry", {"required": True}), ("--out", {"required": True}))
     add("score", ("--registry", {"required": True}), ("--model", {"required": True}),
         ("--version", {"type": int, "required": True}), ("--out", {"required": True}))
+    add("history", ("--out", {"required": True}))
+    add("serve", ("--history", {"required": True}), ("--registry", {"required": True}),
+        ("--model", {"required": True}), ("--version", {"type": int, "required": True}),
+        ("--out", {"required": True}), ("--checkpoint", {"required": True}))
     return p
 
 
@@ -69,7 +81,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "train":
         from wearwatch.plans.training import train_holdout_model
-        train_holdout_model(spark, args.data, args.registry, args.trees).show(truncate=False)
+        from wearwatch.sources.datasets import DATASET_NAME, DatasetVersion
+        if (args.datasets is None) != (args.version is None):
+            raise SystemExit("--datasets and --version go together")
+        dataset = args.datasets and DatasetVersion(args.datasets, DATASET_NAME, args.version)
+        train_holdout_model(spark, args.data, args.registry, args.trees, dataset).show(truncate=False)
         return 0
     if args.command == "gate":
         from wearwatch.plans.training import gate_latest_model
@@ -85,6 +101,16 @@ def main(argv: list[str] | None = None) -> int:
         score_request_batch(spark, args.data, args.registry, args.model, args.version) \
             .write.mode("errorifexists").parquet(args.out)
         return 0
+    if args.command == "history":
+        from wearwatch.operators.requests import PreparedHistory
+        from wearwatch.sources.tables import Tables
+        PreparedHistory.of(Tables(spark, args.data).readings()).write(args.out)
+        return 0
+    if args.command == "serve":
+        from wearwatch.plans.scoring import start_request_scoring
+        start_request_scoring(spark, args.data, args.history, args.registry, args.model, args.version,
+                              args.out, args.checkpoint, available_now=False).awaitTermination()
+        return 0
     return 2
 
 

@@ -1,8 +1,8 @@
 """Training, registration, gating and reporting jobs for the boosted-tree model.
 
-The holdout is every reading of a position-4 bearing; positions 1-3 train. Features are
-computed once per run over all readings (so that the split never changes them), kept for
-the duration of the run, and filtered into the two sets.
+The holdout is every reading of a position-4 bearing; positions 1-3 train. Features depend on
+the readings of their own bearing only, so each set is computed from its own bearings. Training
+reads a pinned dataset version, whose rows never change.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from wearwatch.operators import model as mdl
 from wearwatch.operators.features import causal_features
 from wearwatch.operators.versions import RECALL_FLOOR, promotion_gate, select_versions
 from wearwatch.session import scratch_path
+from wearwatch.sources.datasets import DATASET_NAME, DatasetVersion, publish_version
 from wearwatch.sources.registry import ModelRegistry, RunMetrics, new_run_id
 from wearwatch.sources.tables import Tables
 
-MODEL_NAME = "bearing-anomaly-model"
+MODEL_NAME = "bearing-risk"
 K_FRAC = 0.10
 RECORDED_PARAMS = ("n_estimators", "learning_rate", "positive_weight", "seed")
 
@@ -31,26 +32,12 @@ RECORDED_PARAMS = ("n_estimators", "learning_rate", "positive_weight", "seed")
 class TrainingRun:
     model: PipelineModel
     run_id: str
-    holdout: DataFrame
     holdout_rows: int
     test_anomaly_count: int
     recall_at_10pct: float
     model_version: int | None = None
 
 
-def split_sets(readings: DataFrame, labels: DataFrame, devices: DataFrame):
-    """(labelled features kept for the run, training rows, holdout rows).
-
-    Features are computed once for the devices of both sets (each over its whole history)
-    and kept for the run, then split by device position.
-    """
-    positions = lab.TRAIN_POSITIONS + lab.HOLDOUT_POSITIONS
-    labelled = lab.devices_set(readings, labels, devices, positions).persist()
-    train = lab.restrict_to_positions(labelled, devices, lab.TRAIN_POSITIONS)
-    test = lab.restrict_to_positions(labelled, devices, lab.HOLDOUT_POSITIONS)
-    return labelled, train, test
-
-
 def holdout_recall(model: PipelineModel, holdout: DataFrame) -> DataFrame:
     """rows, k, anomalies, caught and recall_at_10pct of a model's scores on a holdout."""
     scored = mdl.score(model, holdout, "score")
@@ -58,14 +45,11 @@ def holdout_recall(model: PipelineModel, holdout: DataFrame) -> DataFrame:
 
 
 def train_run(readings: DataFrame, labels: DataFrame, devices: DataFrame,
-              params: mdl.BoostParams = mdl.BoostParams(),
-              model: PipelineModel | None = None) -> TrainingRun:
-    """Fit on the training bearings (unless ``model`` is given) and measure holdout recall."""
-    labelled, train, test = split_sets(readings, labels, devices)
-    model = model or mdl.fit_classifier(train, params)
-    rec = holdout_recall(model, test).first()
-    labelled.unpersist()
-    return TrainingRun(model, new_run_id(), test, int(rec["rows"]), int(rec["anomalies"]),
+              params: mdl.BoostParams = mdl.BoostParams()) -> TrainingRun:
+    """Fit on the training bearings and measure recall on the held-out ones."""
+    model = mdl.fit_classifier(lab.training_set(readings, labels, devices), params)
+    rec = holdout_recall(model, lab.holdout_set(readings, labels, devices)).first()
+    return TrainingRun(model, new_run_id(), int(rec["rows"]), int(rec["anomalies"]),
                        float(rec["recall_at_10pct"]))
 
 
@@ -88,32 +72,33 @@ def _tables(spark: SparkSession, data_dir: str):
     return t.readings(), t.labels(), t.devices()
 
 
-# Fitted models of this process, by (application, tables folder, parameters). Fitting is
-# the slowest step, and several jobs of one run need the same model for the same tables.
-_FITTED: dict[tuple, PipelineModel] = {}
+def pin_dataset(spark: SparkSession, data_dir: str, root: str | None = None) -> DatasetVersion:
+    """Publish the readings and labels of ``data_dir`` as a new version, as they are now."""
+    readings, labels, _ = _tables(spark, data_dir)
+    root = root or scratch_path(spark, "datasets")
+    number = publish_version(spark, root, DATASET_NAME,
+                             {"readings": readings, "anomaly_labels": labels})
+    return DatasetVersion(root, DATASET_NAME, number)
+
 
+def train_and_register(spark: SparkSession, data_dir: str, registry_root: str,
+                       params: mdl.BoostParams, dataset: DatasetVersion | None = None) -> TrainingRun:
+    """Train on a pinned dataset version with the bearings of ``data_dir``; register the model.
 
-def fitted_model(spark: SparkSession, data_dir: str, params: mdl.BoostParams,
-                 train: DataFrame | None = None) -> PipelineModel:
-    """The model fitted on the training bearings of ``data_dir``, fitted once per process."""
-    key = (spark.sparkContext.applicationId, data_dir, params)
-    if key not in _FITTED:
-        if train is None:
-            labelled, train, _ = split_sets(*_tables(spark, data_dir))
-            _FITTED[key] = mdl.fit_classifier(train, params)
-            labelled.unpersist()
-        else:
-            _FITTED[key] = mdl.fit_classifier(train, params)
-    return _FITTED[key]
+    Without ``dataset`` the tables of ``data_dir`` are pinned first, so that fitting and
+    measuring see the same rows.
+    """
+    dataset = dataset or pin_dataset(spark, data_dir)
+    run = train_run(dataset.table(spark, "readings"), dataset.table(spark, "anomaly_labels"),
+                    Tables(spark, data_dir).devices(), params)
+    return register_run(spark, run, registry_root, params)
 
 
 def train_holdout_model(spark: SparkSession, data_dir: str, registry_root: str | None = None,
-                        n_estimators: int = 200) -> DataFrame:
+                        n_estimators: int = 200, dataset: DatasetVersion | None = None) -> DataFrame:
     """Train, measure, register and record; one row with the new version and its metrics."""
-    params = mdl.BoostParams(n_estimators=n_estimators)
-    root = registry_root or scratch_path(spark, "registry")
-    model = fitted_model(spark, data_dir, params)
-    run = register_run(spark, train_run(*_tables(spark, data_dir), params, model), root, params)
+    run = train_and_register(spark, data_dir, registry_root or scratch_path(spark, "registry"),
+                             mdl.BoostParams(n_estimators=n_estimators), dataset)
     return spark.createDataFrame(
         [(run.model_version, run.holdout_rows, run.test_anomaly_count, run.recall_at_10pct)],
         "model_version int, holdout_rows bigint, test_anomaly_count bigint, "
@@ -123,47 +108,43 @@ def train_holdout_model(spark: SparkSession, data_dir: str, registry_root: str |
 def record_run_metrics(spark: SparkSession, data_dir: str, registry_root: str | None = None,
                        n_estimators: int = 200) -> DataFrame:
     """Train and register a model, then return the run's rows of the run-metrics table."""
-    params = mdl.BoostParams(n_estimators=n_estimators)
     root = registry_root or scratch_path(spark, "registry")
-    model = fitted_model(spark, data_dir, params)
-    run = register_run(spark, train_run(*_tables(spark, data_dir), params, model), root, params)
+    run = train_and_register(spark, data_dir, root, mdl.BoostParams(n_estimators=n_estimators))
     return RunMetrics(spark, root).table().where(F.col("run_id") == run.run_id)
 
 
+def fit_training_bearings(spark: SparkSession, data_dir: str,
+                          params: mdl.BoostParams = mdl.BoostParams()) -> PipelineModel:
+    """A model fitted on the training bearings of ``data_dir``."""
+    return mdl.fit_classifier(lab.training_set(*_tables(spark, data_dir)), params)
+
+
 def train_classifier(spark: SparkSession, data_dir: str, n_estimators: int = 200) -> DataFrame:
     """Fit on the training bearings; positive-class probability of every holdout row."""
-    readings, labels, devices = _tables(spark, data_dir)
-    _, train, test = split_sets(readings, labels, devices)
-    model = fitted_model(spark, data_dir, mdl.BoostParams(n_estimators=n_estimators), train)
-    return mdl.score(model, test).select("reading_id", "label", "probability")
+    model = fit_training_bearings(spark, data_dir, mdl.BoostParams(n_estimators=n_estimators))
+    return mdl.score(model, lab.holdout_set(*_tables(spark, data_dir))).select(
+        "reading_id", "label", "probability")
 
 
-def score_batch(spark: SparkSession, data_dir: str, n_estimators: int = 200) -> DataFrame:
-    """Score every featurized reading with a model fitted on the training bearings."""
-    readings, labels, devices = _tables(spark, data_dir)
-    model = fitted_model(spark, data_dir, mdl.BoostParams(n_estimators=n_estimators))
-    return mdl.score(model, causal_features(readings)).select(
+def score_batch(spark: SparkSession, data_dir: str, model: PipelineModel) -> DataFrame:
+    """Score every featurized reading with a fitted model."""
+    return mdl.score(model, causal_features(Tables(spark, data_dir).readings())).select(
         "reading_id", "device_id", "timestamp", "probability")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, n_estimators: int = 200
-                       ) -> DataFrame:
-    """Importance of each feature in a model fitted on the training bearings."""
-    model = fitted_model(spark, data_dir, mdl.BoostParams(n_estimators=n_estimators))
+def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """Importance of each feature in a fitted model."""
     rows = [(i + 1, name, value) for i, (name, value) in enumerate(mdl.feature_importance(model))]
     return spark.createDataFrame(rows, "feature_order int, feature string, importance double")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str, registry_root: str | None = None,
-                    n_estimators: int = 200, model_name: str = MODEL_NAME) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, model: PipelineModel,
+                    registry_root: str | None = None, model_name: str = MODEL_NAME) -> DataFrame:
     """Save a fitted model as the next version, load it back and score the holdout twice."""
-    readings, labels, devices = _tables(spark, data_dir)
-    _, train, test = split_sets(readings, labels, devices)
-    model = fitted_model(spark, data_dir, mdl.BoostParams(n_estimators=n_estimators), train)
     registry = ModelRegistry(spark, registry_root or scratch_path(spark, "registry"))
     version = registry.register(model, model_name)
     loaded = registry.load(model_name, version)
-    before = mdl.score(model, test, "score_before")
+    before = mdl.score(model, lab.holdout_set(*_tables(spark, data_dir)), "score_before")
     after = mdl.score(loaded, before, "score_after")
     return after.select("reading_id", "score_before", "score_after")
 

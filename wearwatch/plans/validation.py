@@ -11,11 +11,9 @@ from wearwatch.sources import datasets
 from wearwatch.sources.tables import (LABELS_SCHEMA, READINGS_OPTIONAL, READINGS_SCHEMA,
                                       Tables, bind_columns, read_raw, table_path)
 
-DATASET_NAME = "bearing-readings"
-
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_raw(spark, table_path(data_dir, name))
+    return read_raw(spark, table_path(spark, data_dir, name))
 
 
 def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +82,7 @@ def contract_report(spark: SparkSession, data_dir: str, row_band=c.ROW_BAND,
 
 def publish_validated_dataset(spark: SparkSession, data_dir: str, target_root: str | None = None,
                               row_band=c.ROW_BAND, rate_band=c.RATE_BAND,
-                              name: str = DATASET_NAME) -> DataFrame:
+                              name: str = datasets.DATASET_NAME) -> DataFrame:
     """Validate both tables and, only if all six rules pass, publish them as a new version.
 
     Returns rule_no, observed, passed and dataset_version (NULL on every row when any rule

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.sources.datasets import path_exists
+
 
 class MissingColumns(ValueError):
     """Raised when a table lacks required columns; names every missing one."""
@@ -51,13 +53,20 @@ MODEL_VERSIONS_SCHEMA = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` in a folder of Parquet tables."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Location of table ``name``: a CSV file or folder if the folder has no Parquet one."""
+    base = f"{data_dir.rstrip('/')}/{name}"
+    if not path_exists(spark, f"{base}.parquet") and path_exists(spark, f"{base}.csv"):
+        return f"{base}.csv"
+    return f"{base}.parquet"
+
 
+def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Open a table without imposing a schema; CSV files must have a header row.
 
-def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Open a table without imposing a schema; CSV files must have a header row."""
+    Without ``fmt`` the ending of the path decides; anything but .csv is Parquet.
+    """
+    fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
@@ -89,7 +98,7 @@ def nan_to_null(col: Column) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 
 
-def scan_readings(spark: SparkSession, path: str, fmt: str = "parquet",
+def scan_readings(spark: SparkSession, path: str, fmt: str | None = None,
                   keep_ingested_at: bool = False) -> DataFrame:
     """Readings bound by name: reading_id, timestamp, device_id, sensor_type, value.
 
@@ -102,48 +111,47 @@ def scan_readings(spark: SparkSession, path: str, fmt: str = "parquet",
     return df.withColumn("value", nan_to_null(F.col("value")))
 
 
-def scan_labels(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def scan_labels(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Anomaly labels bound by name: timestamp, device_id, is_anomaly (nulls kept)."""
     return bind_columns(read_raw(spark, path, fmt), LABELS_SCHEMA, "anomaly_labels")
 
 
-def scan_devices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def scan_devices(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The bearing catalog, one row per device."""
     return bind_columns(read_raw(spark, path, fmt), DEVICES_SCHEMA, "devices")
 
 
-def scan_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def scan_requests(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Scoring requests as received: request_id, received_at, payload (JSON text)."""
     return bind_columns(read_raw(spark, path, fmt), REQUESTS_SCHEMA, "score_requests")
 
 
-def scan_model_versions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def scan_model_versions(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The model registry listing; versions are integers stored as text."""
     return bind_columns(read_raw(spark, path, fmt), MODEL_VERSIONS_SCHEMA, "model_versions")
 
 
 class Tables:
-    """Lazy access to the tables of one data folder, scanned by name."""
+    """Lazy access to the Parquet or CSV tables of one data folder, scanned by name."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return table_path(self.data_dir, name)
+        return table_path(self.spark, self.data_dir, name)
 
     def readings(self, keep_ingested_at: bool = False) -> DataFrame:
-        return scan_readings(self.spark, self.path("readings"), self.fmt, keep_ingested_at)
+        return scan_readings(self.spark, self.path("readings"), keep_ingested_at)
 
     def labels(self) -> DataFrame:
-        return scan_labels(self.spark, self.path("anomaly_labels"), self.fmt)
+        return scan_labels(self.spark, self.path("anomaly_labels"))
 
     def devices(self) -> DataFrame:
-        return scan_devices(self.spark, self.path("devices"), self.fmt)
+        return scan_devices(self.spark, self.path("devices"))
 
     def requests(self) -> DataFrame:
-        return scan_requests(self.spark, self.path("score_requests"), self.fmt)
+        return scan_requests(self.spark, self.path("score_requests"))
 
     def model_versions(self) -> DataFrame:
-        return scan_model_versions(self.spark, self.path("model_versions"), self.fmt)
+        return scan_model_versions(self.spark, self.path("model_versions"))
