@@ -142,7 +142,8 @@ class Tables:
         return table_path(self.spark, self.data_dir, name)
 
     def readings(self, keep_ingested_at: bool = False) -> DataFrame:
-        return scan_readings(self.spark, self.path("readings"), keep_ingested_at)
+        return scan_readings(self.spark, self.path("readings"),
+                             keep_ingested_at=keep_ingested_at)
 
     def labels(self) -> DataFrame:
         return scan_labels(self.spark, self.path("anomaly_labels"))
