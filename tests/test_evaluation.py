@@ -13,7 +13,7 @@ FEATURE_JOBS = ["rolling_mean_causal", "rolling_std_causal", "baseline_deviation
 EVALUATION_JOBS = ["holdout_recall_standin", "recall_at_k", "recall_per_device", "recall_by_sensor_channel",
                    "recall_by_life_stage", "recall_by_life_stage_per_device", "life_stage_sizes",
                    "top_fraction", "score_histogram", "anomaly_count", "promotion_gate_standin",
-                   "evaluation_report_standin"]
+                   "evaluation_report_standin", "verdict_quality_by_version"]
 
 
 @pytest.mark.parametrize("name", FEATURE_JOBS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.functions.scores import standin_feature, standin_score, standin_score_for_mod
+from wearwatch.functions.scores import RISK_THRESHOLD, standin_feature, standin_score, standin_score_for_mod
 from wearwatch.operators import metrics
 from wearwatch.operators.labels import anomaly_count as count_anomalies
 from wearwatch.operators.labels import holdout_set as build_holdout
@@ -168,6 +168,26 @@ def promotion_gate_standin(spark: SparkSession, data_dir: str) -> DataFrame:
         .orderBy("model_name")
 
 
+def verdict_quality_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms that the serving threshold would raise on held-out bearings, per listed version.
+
+    Scores are stand-ins. alarms, caught (alarms that are anomalies), false_alarms, precision and
+    recall; a ratio without a divisor is 0.
+    """
+    listed = Tables(spark, data_dir).model_versions().select(
+        "model_name", F.col("version").cast("int").alias("version")).distinct()
+    alarm = F.col("score") >= RISK_THRESHOLD
+    counts = _scored_by_mod(holdout(spark, data_dir), [0, 1, 2]).groupBy("_mod").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("label").cast("long").alias("anomalies"),
+        F.count_if(alarm).alias("alarms"), F.count_if(alarm & (F.col("label") == 1)).alias("caught"))
+    found = (listed.join(counts, F.col("version") % 3 == F.col("_mod"), "left")
+             .fillna(0, ["rows", "anomalies", "alarms", "caught"]))
+    ratio = {name: F.coalesce(F.col("caught") / F.nullif(F.col(of), F.lit(0)), F.lit(0.0)).alias(name)
+             for name, of in (("precision", "alarms"), ("recall", "anomalies"))}
+    return found.select("model_name", "version", "rows", "anomalies", "alarms", "caught",
+                        (F.col("alarms") - F.col("caught")).alias("false_alarms"), *ratio.values())
+
+
 def evaluation_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-model report rows: overall and per-stage recall of the latest version."""
     listing = versions(spark, data_dir)
@@ -444,3 +464,20 @@ SELECT grid.model_name, latest AS version, versions, grid.st AS stage,
        CASE WHEN grid.st = 'overall' THEN coalesce(rec.r, 0.0) >= 0.90 END AS floor_passed
 FROM grid LEFT JOIN rec ON rec.m = grid.latest % 3 AND rec.st = grid.st
 """
+
+VERDICT_QUALITY_BY_VERSION_SQL = "WITH " + HOLDOUT_CTE + """,
+features AS (
+  SELECT label, u.m, CASE WHEN isnan(u.f) THEN 0.0 ELSE coalesce(least(1e300, greatest(0.0, round(u.f + 1e-11, 6))), 0.0) END AS x
+  FROM holdout, LATERAL (VALUES (1, rolling_mean_1h), (2, rolling_std_1h),
+                                (0, deviation_from_baseline)) u(m, f)),
+counts AS (
+  SELECT m, count(*) AS rows, sum(label)::BIGINT AS anomalies,
+         count(*) FILTER (WHERE x / (x + 0.15) >= 0.5) AS alarms,
+         count(*) FILTER (WHERE x / (x + 0.15) >= 0.5 AND label = 1) AS caught
+  FROM features GROUP BY m),
+listed AS (SELECT DISTINCT model_name, version::INTEGER AS version FROM model_versions)
+SELECT model_name, version, rows, anomalies, alarms, caught, alarms - caught AS false_alarms,
+       CASE WHEN alarms > 0 THEN caught / alarms ELSE 0.0 END AS precision,
+       CASE WHEN anomalies > 0 THEN caught / anomalies ELSE 0.0 END AS recall
+FROM listed JOIN counts ON counts.m = version % 3
+"""
