@@ -98,15 +98,15 @@ def test_publish_writes_only_when_all_rules_pass(spark, scratch):
     root = f"{scratch}/published"
     failed = validation.publish_validated_dataset(spark, bad_dir, root, row_band=(1, 5000))
     assert [r.dataset_version for r in failed.collect()] == [None, None, None]
-    assert not datasets.path_exists(spark, f"{root}/{validation.DATASET_NAME}")
+    assert not datasets.path_exists(spark, f"{root}/{datasets.DATASET_NAME}")
     first = validation.publish_validated_dataset(spark, good_dir, root, row_band=(1, 5000))
     assert {r.dataset_version for r in first.collect()} == {1}
     second = validation.publish_validated_dataset(spark, good_dir, root, row_band=(1, 5000))
     assert {r.dataset_version for r in second.collect()} == {2}
-    pinned = datasets.read_version(spark, root, validation.DATASET_NAME, 1, "readings")
+    pinned = datasets.read_version(spark, root, datasets.DATASET_NAME, 1, "readings")
     assert pinned.count() == 1000
     with pytest.raises(ValueError):
-        datasets.read_version(spark, root, validation.DATASET_NAME, 3, "readings")
+        datasets.read_version(spark, root, datasets.DATASET_NAME, 3, "readings")
 
 
 @pytest.mark.parametrize("name", ["contract_row_count", "contract_values",

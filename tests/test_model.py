@@ -71,16 +71,32 @@ def test_training_job_registers_and_records(spark, small_dir, scratch):
     assert recorded["test_anomaly_count"] == ("metric", out.test_anomaly_count)
 
 
+def test_every_position_is_held_out_once(spark, small_dir):
+    rows = training.cross_validate_bearings(spark, small_dir, TREES).collect()
+    assert [r.held_out_position for r in rows] == [1, 2, 3, 4]
+    assert {r.training_rows + r.holdout_rows for r in rows} == {sum(r.holdout_rows for r in rows)}
+    holdout = training.lab.anomaly_count(training.lab.holdout_set(*training._tables(spark, small_dir))).first()
+    assert (rows[3].holdout_rows, rows[3].test_anomaly_count) == tuple(holdout)
+    assert all(0.0 <= r.recall_at_10pct <= 1.0 for r in rows)
+
+
 def test_training_reads_the_pinned_version(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
     early = t.readings().where("timestamp < '2031-01-20'")
     for readings in (early, t.readings()):
         publish_version(spark, f"{scratch}/data", "d", {"readings": readings, "anomaly_labels": t.labels()})
-    runs = [training.train_holdout_model(spark, small_dir, f"{scratch}/models", TREES,
-                                         DatasetVersion(f"{scratch}/data", "d", v)).first() for v in (1, 2)]
+    runs = training.train_on_pinned_datasets(
+        spark, small_dir, f"{scratch}/models", [DatasetVersion(f"{scratch}/data", "d", v) for v in (1, 2)],
+        TREES).collect()
     held_out = training.lab.holdout_set(early, t.labels(), t.devices()).count()
     assert [r.model_version for r in runs] == [1, 2]
     assert runs[0].holdout_rows == held_out < runs[1].holdout_rows
+    assert runs[0].training_rows == training.lab.training_set(early, t.labels(), t.devices()).count()
+    recorded = RunMetrics(spark, f"{scratch}/models").table().where("name = 'dataset_version'")
+    assert sorted(r.value for r in recorded.collect()) == [1.0, 2.0]
+    with pytest.raises(ValueError, match="no published version 3"):
+        training.train_on_pinned_datasets(spark, small_dir, f"{scratch}/models",
+                                          [DatasetVersion(f"{scratch}/data", "d", 3)], TREES)
     registry = ModelRegistry(spark, f"{scratch}/models")
     first, second = (registry.load(training.MODEL_NAME, v).stages[-1].toDebugString for v in (1, 2))
     assert first.split("\n", 1)[1] != second.split("\n", 1)[1]

@@ -8,7 +8,9 @@ reads a pinned dataset version, whose rows never change.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ class TrainingRun:
     holdout_rows: int
     test_anomaly_count: int
     recall_at_10pct: float
+    training_rows: int
+    training_anomalies: int
     model_version: int | None = None
 
 
@@ -47,22 +51,34 @@ def holdout_recall(model: PipelineModel, holdout: DataFrame) -> DataFrame:
 def train_run(readings: DataFrame, labels: DataFrame, devices: DataFrame,
               params: mdl.BoostParams = mdl.BoostParams()) -> TrainingRun:
     """Fit on the training bearings and measure recall on the held-out ones."""
-    model = mdl.fit_classifier(lab.training_set(readings, labels, devices), params)
+    training = lab.training_set(readings, labels, devices).persist()
+    try:
+        size = lab.anomaly_count(training).first()
+        model = mdl.fit_classifier(training, params, cached=True)
+    finally:
+        training.unpersist()
     rec = holdout_recall(model, lab.holdout_set(readings, labels, devices)).first()
     return TrainingRun(model, new_run_id(), int(rec["rows"]), int(rec["anomalies"]),
-                       float(rec["recall_at_10pct"]))
+                       float(rec["recall_at_10pct"]), size["rows"], size["test_anomaly_count"])
 
 
 def register_run(spark: SparkSession, run: TrainingRun, registry_root: str,
-                 params: mdl.BoostParams, model_name: str = MODEL_NAME) -> TrainingRun:
-    """Save the model as the next version and record the run's parameters and metrics."""
+                 params: mdl.BoostParams, model_name: str = MODEL_NAME,
+                 dataset: DatasetVersion | None = None) -> TrainingRun:
+    """Save the model as the next version and record the run's parameters and metrics.
+
+    With ``dataset``, its version is recorded among the parameters.
+    """
     registry = ModelRegistry(spark, registry_root)
     description = (f"boosted trees, {params.n_estimators} rounds, "
                    f"positive weight {params.positive_weight:g}")
     run.model_version = registry.register(run.model, model_name, run.run_id, description)
     chosen = params.as_dict()
+    recorded = {k: chosen[k] for k in RECORDED_PARAMS}
+    if dataset:
+        recorded["dataset_version"] = dataset.version
     RunMetrics(spark, registry_root).record(
-        run.run_id, {k: chosen[k] for k in RECORDED_PARAMS},
+        run.run_id, recorded,
         {"recall_at_10pct": run.recall_at_10pct, "test_anomaly_count": run.test_anomaly_count})
     return run
 
@@ -88,10 +104,10 @@ def train_and_register(spark: SparkSession, data_dir: str, registry_root: str,
     Without ``dataset`` the tables of ``data_dir`` are pinned first, so that fitting and
     measuring see the same rows.
     """
-    dataset = dataset or pin_dataset(spark, data_dir)
-    run = train_run(dataset.table(spark, "readings"), dataset.table(spark, "anomaly_labels"),
+    pinned = dataset or pin_dataset(spark, data_dir)
+    run = train_run(pinned.table(spark, "readings"), pinned.table(spark, "anomaly_labels"),
                     Tables(spark, data_dir).devices(), params)
-    return register_run(spark, run, registry_root, params)
+    return register_run(spark, run, registry_root, params, dataset=dataset)
 
 
 def train_holdout_model(spark: SparkSession, data_dir: str, registry_root: str | None = None,
@@ -105,6 +121,54 @@ def train_holdout_model(spark: SparkSession, data_dir: str, registry_root: str |
         "recall_at_10pct double")
 
 
+def train_on_pinned_datasets(spark: SparkSession, data_dir: str, registry_root: str,
+                             datasets: list[DatasetVersion], n_estimators: int = 200) -> DataFrame:
+    """Train, measure and register one model for each pinned dataset version; one row each.
+
+    A run reads its own version only, so data published later never changes it.
+    """
+    params, rows = mdl.BoostParams(n_estimators=n_estimators), []
+    for dataset in datasets:
+        run = train_and_register(spark, data_dir, registry_root, params, dataset)
+        rows.append((dataset.version, run.training_rows, run.training_anomalies, run.holdout_rows,
+                     run.test_anomaly_count, run.recall_at_10pct, run.model_version))
+    return spark.createDataFrame(
+        rows, "dataset_version int, training_rows bigint, training_anomalies bigint, "
+              "holdout_rows bigint, test_anomaly_count bigint, recall_at_10pct double, "
+              "model_version int")
+
+
+def cross_validate_bearings(spark: SparkSession, data_dir: str, n_estimators: int = 200
+                            ) -> DataFrame:
+    """Hold out the bearings of each mount position in turn and train on those of the others.
+
+    Shows whether recall on unseen bearings holds for every position. Features are computed
+    once for all runs. The runs share the cluster: each is a long row of small jobs, between
+    which its executors would idle.
+    """
+    readings, labels, devices = _tables(spark, data_dir)
+    positions = lab.HOLDOUT_POSITIONS + lab.TRAIN_POSITIONS
+    labelled = (lab.devices_set(readings, labels, devices, positions)
+                .join(devices.select("device_id", "position"), "device_id").persist())
+
+    def run(position: int) -> tuple:
+        model = mdl.fit_classifier(labelled.where(F.col("position") != position),
+                                   mdl.BoostParams(n_estimators=n_estimators), cached=True)
+        held_out = holdout_recall(model, labelled.where(F.col("position") == position)).first()
+        return (position, total - held_out["rows"], held_out["rows"], held_out["anomalies"],
+                held_out["recall_at_10pct"])
+
+    try:
+        total = labelled.count()
+        with ThreadPool(len(positions)) as pool:
+            rows = pool.map(inheritable_thread_target(spark)(run), sorted(positions))
+    finally:
+        labelled.unpersist()
+    return spark.createDataFrame(
+        rows, "held_out_position int, training_rows bigint, holdout_rows bigint, "
+              "test_anomaly_count bigint, recall_at_10pct double")
+
+
 def record_run_metrics(spark: SparkSession, data_dir: str, registry_root: str | None = None,
                        n_estimators: int = 200) -> DataFrame:
     """Train and register a model, then return the run's rows of the run-metrics table."""

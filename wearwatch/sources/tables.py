@@ -7,8 +7,13 @@ is read, and casts them to a fixed schema.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wearwatch.sources.datasets import path_exists
 
@@ -61,6 +66,35 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{base}.parquet"
 
 
+#: Quotes inside a field are doubled, and fields may hold line breaks. An empty field is null
+#: and a quoted empty one is empty text, which needs a null mark that no field has. Rows with
+#: too few or too many fields fail the read.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0",
+               "mode": "FAILFAST", "columnPruning": "false"}
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of one or more CSV files as text, bound by each file's own header line.
+
+    Files may order their columns differently. Columns that not every file has are left out,
+    so that a required one is missed when the table is bound. Finding the headers takes a
+    scan of the files as plain lines.
+    """
+    lines = (spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+             .withColumn("nth", F.monotonically_increasing_id()).where("file_block_start = 0"))
+    files: dict[tuple, list[str]] = {}
+    for row in lines.groupBy("file_path").agg(F.min_by("value", "nth").alias("header")).collect():
+        header = tuple(next(csv.reader([row["header"].lstrip("\ufeff")])))
+        files.setdefault(header, []).append(unquote(row["file_path"]))
+    if not files:
+        return spark.createDataFrame([], StructType([]))
+    shared = [c for c in min(files) if all(c in header for header in files)]
+    parts = [spark.read.schema(StructType([StructField(c, StringType()) for c in header]))
+             .options(**CSV_OPTIONS).csv(paths).select(*(f"`{c}`" for c in shared))
+             for header, paths in sorted(files.items())]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Open a table without imposing a schema; CSV files must have a header row.
 
@@ -70,7 +104,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFram
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return spark.read.option("header", "true").csv(path)
+        return read_csv(spark, path)
     raise ValueError(f"unsupported format: {fmt}")
 
 
@@ -80,16 +114,26 @@ def missing_columns(df: DataFrame, required) -> list[str]:
     return sorted(c for c in required if c not in present)
 
 
+def typed(df: DataFrame, name: str, kind: str) -> Column:
+    """Column ``name`` as ``kind``; text that cannot be read as such fails the job."""
+    col = F.col(f"`{name}`")
+    if kind == "string" or df.schema[name].dataType != StringType():
+        return col.cast(kind).alias(name)
+    value = col.try_cast(kind)
+    problem = F.concat(F.lit(f"column {name} is no {kind}: "), col)
+    return F.when(col.isNotNull() & value.isNull(), F.raise_error(problem)).otherwise(value).alias(name)
+
+
 def bind_columns(df: DataFrame, schema: dict[str, str], table: str,
                  optional: dict[str, str] | None = None) -> DataFrame:
     """Select ``schema``'s columns by name and cast them; optional ones pass if present."""
     missing = missing_columns(df, schema)
     if missing:
         raise MissingColumns(table, missing)
-    cols: list[Column] = [F.col(f"`{c}`").cast(t).alias(c) for c, t in schema.items()]
+    cols: list[Column] = [typed(df, c, t) for c, t in schema.items()]
     for c, t in (optional or {}).items():
         if c in df.columns:
-            cols.append(F.col(f"`{c}`").cast(t).alias(c))
+            cols.append(typed(df, c, t))
     return df.select(*cols)
 
 
