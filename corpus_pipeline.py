@@ -45,8 +45,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the training shard of each document and its slot there."""
-    return sharding.place_on_ring(docs, F.xxhash64("text"), F.xxhash64("doc_id", "text"), SHARDS)
+    """Add the training shard of each document and its slot there.
+
+    Slots follow the mixture of sources, so every stretch of a shard holds them in about their
+    target weights.
+    """
+    order = F.xxhash64("doc_id", "text")
+    placed = sharding.place_on_ring(mixing.mix(docs, order), F.xxhash64("text"), order, SHARDS)
+    return sharding.slots_in_order(placed, "mix_place", docs.count()).select(
+        *(c for c in docs.columns if c not in ("shard", "slot")), "shard", "slot")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wearwatch.llm import mixing, sharding, url_rules, vector_search
 from wearwatch.llm.steps import connected
 
@@ -46,6 +47,19 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert sharding.place_on_ring(df.limit(0), F.xxhash64("text"), F.xxhash64("doc_id"), 7).count() == 0
 
 
+def test_slots_of_each_shard_follow_the_mixture(spark):
+    rows = [(i, f"text {i}", "big" if i % 10 else "small") for i in range(8000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.assign_shards(spark, df, "")
+    assert got.columns == [*df.columns, "shard", "slot"]
+    found = sorted(got.collect(), key=lambda r: (r.shard, r.slot))
+    assert [(r.shard, r.slot) for r in found] == [(s, n) for s in range(16) for n in range(500)]
+    assert sorted(r.doc_id for r in found) == list(range(8000))
+    # Weights are 3 to 1, so the small source lasts for the first 3,200 documents.
+    assert 0.2 < sum(r.source == "small" for r in found if r.slot < 180) / (16 * 180) < 0.3
+    assert not any(r.source == "small" for r in found if r.slot >= 300)
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://a.com/x", "HTTPS://EXAMPLE.com/en/1?q=/de/", "https://www.example.com/en/", "http://com", "com/x",
             None, "http://notexample.com/en/1", "http://a.net/es", "http://a.net/es/#x", "x://y://a.com/", "http://a.com?/en/"]

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.llm.steps import ranked
+from wearwatch.llm.steps import LOT_ROWS, ranked
 
 #: Points of each shard on the ring.
 POINTS = 64
@@ -84,6 +84,21 @@ def place_on_ring(rows: DataFrame, key: Column, order: Column, shards: int) -> D
             .select("row.*", "shard", (F.col("start") + F.col("rank") - F.col("first")).alias("slot")))
 
 
+def slots_in_order(rows: DataFrame, place: str, count: int) -> DataFrame:
+    """The same rows with `slot` numbered anew from 0 in each shard, in the order of `place`.
+
+    `place` names a column of distinct numbers from 0 with few gaps, `count` is the number of
+    rows. Stretches of places are numbered apart, and each starts where the one before it ends.
+    """
+    size = max(1, min(count // 64, LOT_ROWS))
+    cut = rows.drop("slot").withColumn("stretch", F.floor(F.col(place) / size))
+    starts = (cut.groupBy(F.col("shard").alias("of"), F.col("stretch").alias("nth")).agg(F.count("*").alias("size"))
+              .withColumn("start", F.expr("sum(size) over (partition by of order by nth) - size")).drop("size"))
+    return (cut.withColumn("slot", F.expr(f"row_number() over (partition by shard, stretch order by `{place}`)"))
+            .join(F.broadcast(starts), (F.col("shard") == F.col("of")) & (F.col("stretch") == F.col("nth")))
+            .withColumn("slot", F.col("slot") + F.col("start") - 1).drop("stretch", "of", "nth", "start"))
+
+
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 16) -> DataFrame:
     """Shard and slot of every document. A null text has size 1 and the checksum of no bytes.
 
