@@ -21,6 +21,20 @@ def test_schedule_stays_within_a_block_of_every_target():
             assert all(abs(sum(s < t for s in own) - weight * t / period) < 1 for t in range(period + 1))
 
 
+def test_schedule_keeps_fractional_targets_however_long():
+    weights = [100.4, 0.3] + [49.96] * 18
+    blocks = [round(2000 * w) for w in weights]
+    for own, weight in zip(mixing.schedule(blocks, weights), weights):
+        # Up to where the first source runs out.
+        assert all(abs(n - slot * weight / sum(weights)) < 1.01 for n, slot in enumerate(own) if slot < 1_990_000)
+
+
+def test_sources_that_run_out_leave_their_share_to_the_others():
+    slots = mixing.schedule([10, 40, 0, 3], [1.0, 1.0, 5.0, 0.0])
+    assert sorted(s for own in slots for s in own) == list(range(53))
+    assert max(slots[0]) < 20 and min(slots[3][1:]) >= 50
+
+
 def test_mix_places_every_row_once_and_keeps_weights(spark):
     rows = [(i, "t", "big" if i % 3 else None, "x") for i in range(900)] + [(1000, "t", "small", "x")] * 2
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, rank string")

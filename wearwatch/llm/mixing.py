@@ -1,68 +1,75 @@
 """Interleaving sources so that every prefix of the corpus keeps the target weights.
 
-Each source is cut into blocks. As in Pfair scheduling, a source of weight w may start its
-block i (from 0) at slot floor(i / w) and must end it by slot ceil((i + 1) / w); the block with
-the earliest deadline goes first. At every slot each source then is less than one block
-away from its target. With integer weights the schedule repeats after their sum, so only
-one period is worked out and each block finds its slot by arithmetic.
-
-When a source runs out, the others go on with their weights in the same proportion.
+Each source is cut into blocks, and each block gets one slot. If rows could be mixed like
+fluids, every source would flow in proportion to its weight until it runs out, and the others
+would go on in the same proportion. As in Pfair scheduling, a block may start in the slot in
+which its part of that flow starts and must end by the slot in which it ends; of the blocks
+that may start, the one with the earliest deadline goes first. At every slot each source then
+is less than one block away from its target.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
+from bisect import bisect_right
+from itertools import accumulate
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.llm.steps import ranked
 
-#: Rows in a block, and the sum of the integer weights when all sources have rows.
-BLOCK_ROWS, PERIOD = 16, 1000
+#: Rows in a block, and blocks whose slots are looked up together.
+BLOCK_ROWS, RUN = 16, 1024
+#: Times this close to a whole slot count as whole, as sums of fractions are not exact.
+_CLOSE = 1e-6
+
+
+def flow(blocks: list[int], weights: list[float]):
+    """The function that tells how many blocks have flowed in all when each source was due
+    `time` times its weight, or all that it has."""
+    ends = sorted((n / w, w) for n, w in zip(blocks, weights))
+    times = [0.0, *(t for t, _ in ends)]
+    rates = [*accumulate(w for _, w in reversed(ends))][::-1] + [0.0]
+    sums = [*accumulate(((b - a) * r for a, b, r in zip(times, times[1:], rates)), initial=0.0)]
+
+    def total(time: float) -> float:
+        n = bisect_right(times, time) - 1
+        return sums[n] + (time - times[n]) * rates[n]
+    return total
+
 
+def schedule(blocks: list[int], weights: list[float] | None = None) -> list[array]:
+    """For each source the slots, in 0 to sum(blocks) - 1, that its blocks get.
 
-def schedule(weights: list[int]) -> list[list[int]]:
-    """For each weight the slots, in 0 to sum(weights) - 1, that its blocks get in a period."""
-    period, slots, waiting, ready = sum(weights), [[] for _ in weights], [], []
-    for n, w in enumerate(weights):
-        heapq.heappush(waiting, (0, -(-period // w), n))
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+    Weights are in proportion to the blocks by default. A source of weight 0 comes last.
+    """
+    weights = weights or blocks
+    least = 1e-9 * max(weights, default=0)
+    weights = [max(w, least) for w in weights]
+    total, starts = flow(blocks, weights), [0.0] * len(blocks)
+    slots, waiting, ready = [array("q") for _ in blocks], [], []
+
+    def wait(n: int) -> None:
+        if len(slots[n]) < blocks[n]:
+            end = total((len(slots[n]) + 1) / weights[n])
+            heapq.heappush(waiting, (floor(starts[n] + _CLOSE), ceil(end - _CLOSE), n))
+            starts[n] = end
+
+    for n in range(len(blocks)):
+        wait(n)
+    for slot in range(sum(blocks)):
+        while waiting and (waiting[0][0] <= slot or not ready):
             _, deadline, n = heapq.heappop(waiting)
             heapq.heappush(ready, (deadline, n))
         _, n = heapq.heappop(ready)
         slots[n].append(slot)
-        done, w = len(slots[n]), weights[n]
-        if done < w:
-            heapq.heappush(waiting, (done * period // w, -(-(done + 1) * period // w), n))
+        wait(n)
     return slots
 
 
-def integer_weights(weights: dict, period: int = PERIOD) -> dict:
-    """Positive integers in about the given proportions, with a sum near `period`."""
-    total = sum(weights.values())
-    return {k: max(1, round(w * period / total)) for k, w in weights.items()}
-
-
-def phases(blocks: dict, weights: dict[object, int]) -> list[tuple]:
-    """(source, first block, past last, first slot, period, slots) until no source has blocks."""
-    done, start, out = dict.fromkeys(blocks, 0), 0, []
-    while active := [k for k in blocks if done[k] < blocks[k]]:
-        period = sum(weights[k] for k in active)
-        slots = dict(zip(active, schedule([weights[k] for k in active])))
-        last = {k: (n - 1) // weights[k] * period + slots[k][(n - 1) % weights[k]]
-                for k in active for n in [blocks[k] - done[k]]}
-        end = min(last.values()) + 1
-        for k in active:
-            count = end // period * weights[k] + sum(s < end % period for s in slots[k])
-            if count:
-                out.append((k, done[k], done[k] + count, start, period, slots[k]))
-            done[k] += count
-        start += end
-    return out
-
-
 def mix(docs: DataFrame, order: Column, weights: dict | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All rows and columns of `docs` with their block, its slot, and the place in mixed order.
 
@@ -79,21 +86,20 @@ def mix(docs: DataFrame, order: Column, weights: dict | None = None, block_rows:
         a source's last block.
     """
     counts = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}
-    if counts:
-        weights = integer_weights({k: n ** 0.5 if weights is None else weights[k] for k, n in counts.items()})
+    sources = sorted(counts, key=lambda k: (k is not None, k))
+    slots = schedule([-(-counts[k] // block_rows) for k in sources],
+                     [counts[k] ** 0.5 if weights is None else weights[k] for k in sources])
     plan = docs.sparkSession.createDataFrame(
-        phases({k: -(-n // block_rows) for k, n in counts.items()}, weights),
-        "source string, first long, past long, start long, period long, slots array<long>")
+        [(k, n // RUN, own[n:n + RUN].tolist()) for k, own in zip(sources, slots) for n in range(0, len(own), RUN)],
+        "source string, run long, slots array<long>")
     docs = docs.drop("mix_block", "mix_slot", "mix_place")
     block = F.floor(F.col("rank") / block_rows)
-    nth = F.col("block") - F.col("first")
-    slot = (F.col("start") + F.floor(nth / F.size("slots")) * F.col("period")
-            + F.get("slots", (nth % F.size("slots")).cast("int")))
+    slot = F.get("slots", (F.col("block") % RUN).cast("int"))
     return (ranked(docs.select(F.struct("*").alias("row"), F.col("source").alias("key"),
                                order.alias("order")), counts)
             .withColumn("block", block)
             .join(F.broadcast(plan), F.col("key").eqNullSafe(F.col("source"))
-                  & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("past")))
+                  & (F.floor(F.col("block") / RUN) == F.col("run")))
             .select("row.*", F.col("block").alias("mix_block"), slot.alias("mix_slot"),
                     (slot * block_rows + F.col("rank") % block_rows).alias("mix_place")))
 
