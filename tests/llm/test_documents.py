@@ -141,6 +141,17 @@ def test_personal_data_handles_long_and_missing_texts(spark):
     assert personal.find_personal_data(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_added_spans_need_no_context_word(spark):
+    # Addresses and tokens are made up for this test.
+    token = "0123456789abcdef" * 2
+    rows = [(i, f'see jo{i} [at] site [dot] org or share token = "{token}"') for i in range(40)]
+    rows += [(40, f'jo@mail.example.com token = "{token}"')]
+    got = {r.doc_id: r.spans for r in personal.find_personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all("email:4:" in got[i] and "secret:" in got[i] for i in range(40))
+    assert "secret:" in got[40]
+    assert not personal.AGAINST.search("please share this") and personal.AGAINST.search("sha256: ")
+
+
 def labelled(spark, bad, good, count=400):
     rows = [(i, bad(i) if i % 4 == 0 else good(i), int(i % 4 == 0)) for i in range(count)]
     return spark.createDataFrame(rows, "doc_id long, text string, label int")

@@ -52,7 +52,7 @@ CONTEXT = {
     "phone": re.compile(r"phone|call|tel|mobil|fax", re.I),
     "secret": re.compile(r"token|secret|password|passwort|api.?key|clave", re.I),
 }
-AGAINST = re.compile(r"isbn|version|sha|md5|commit|checksum|order no|example", re.I)
+AGAINST = re.compile(r"(?<![\w.@-])(?:isbn|versions?|sha(?:-?[0-9]+)?|md5|commits?|checksums?|order no|examples?)(?![\w-]|\.\w)", re.I)
 _WINDOW = 30
 
 
@@ -171,8 +171,9 @@ class SpanClassifier:
             both = np.concatenate([x, x])
             beta = fit_logistic(both, np.repeat([1.0, 0.0], len(x)),
                                 np.concatenate([counts * truth, counts * (1 - truth)]), ridge=0.1)
-            # A span needs a vote for it besides a high score: silence is no evidence.
-            sure = (logistic(x @ beta) >= 0.5) & (votes[:, 2] == 2) & (votes[:, 0] != 1) & (votes[:, 3] != 1)
+            # A span needs a vote for it besides a high score: silence is no evidence. Numbers
+            # that fail their kind's format check, such as a card's check digit, are not of that kind.
+            sure = (logistic(x @ beta) >= 0.5) & (votes == 2).any(1) & (votes[:, 0] != 1)
             accepted[kind] = set(packed[sure].tolist())
         return cls(accepted)
 
