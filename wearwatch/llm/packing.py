@@ -15,12 +15,13 @@ whose lengths are powers of two.
 from __future__ import annotations
 
 import os
+import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,11 @@ from wearwatch.session import scratch_path
 
 #: Tokens in a sequence, and the share of them that may stay empty.
 CAPACITY, SLACK = 4096, 1 / 256
-#: Words that a process remembers at most; then it starts anew.
-KNOWN_WORDS = 500_000
-_ID = np.dtype("<u4")
+#: Words that a process remembers at most; then it forgets all but those of its present texts.
+KNOWN_WORDS = 1_000_000
+#: Rows of counts, one for each class and task, that are sent to all tasks instead of shuffled.
+SENT_COUNTS = 500_000
+_ID_BYTES = 4
 _PIECE = "start long, length long, doc_tokens long, ids binary"
 _PLACE = ", fits int, worker int, nth long"
 _SEQUENCE = ", checksum long, sequence_id long, offset long"
@@ -83,7 +86,10 @@ def _encoder(vocabulary: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
 
 
 def _data(ids: list[int]) -> bytes:
-    return np.array(ids, _ID).tobytes()
+    data = array("I", ids)
+    if sys.byteorder == "big":
+        data.byteswap()
+    return data.tobytes()
 
 
 def encoded(texts: list[str], vocabulary: str, by_word: bool) -> list[bytes]:
@@ -92,9 +98,12 @@ def encoded(texts: list[str], vocabulary: str, by_word: bool) -> list[bytes]:
     if not by_word:
         return [_data(e.ids) for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
     words = [text.encode().split() for text in texts]
+    needed = {word for text in words for word in text}
     if len(known) > KNOWN_WORDS:
+        kept = {word: known[word] for word in needed & known.keys()}
         known.clear()
-    new = list({word for text in words for word in text} - known.keys())
+        known.update(kept)
+    new = list(needed - known.keys())
     for word, found in zip(new, encoder.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)):
         known[word] = _data(found.ids)
     return [b"".join(map(known.__getitem__, text)) for text in words]
@@ -112,7 +121,7 @@ def _cut(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, slack: flo
             texts = encoded([text or "" for text in batch["text"].to_pylist()], vocabulary.value, by_word)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), texts):
                 ids, start = ids + _data([end_id]), 0
-                tokens = len(ids) // _ID.itemsize
+                tokens = len(ids) // _ID_BYTES
                 for length, fits in pieces(tokens, capacity, slack):
                     numbers[fits] = nth = numbers.get(fits, -1) + 1
                     rows.append((doc_id, start, length, tokens, _part(ids, start, length), fits, worker, nth))
@@ -127,7 +136,7 @@ def _cut(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, slack: flo
 
 
 def _part(ids: bytes, start: int, length: int) -> bytes:
-    return ids[start * _ID.itemsize:(start + length) * _ID.itemsize]
+    return ids[start * _ID_BYTES:(start + length) * _ID_BYTES]
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, slack: float = SLACK,
@@ -157,8 +166,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY,
     workers = cut.groupBy("fits", "worker").agg(F.count("*").alias("own"))
     before = workers.select("fits", "worker", F.expr("sum(own) over (partition by fits order by worker) - own").alias("before"))
     # One row for each class, of which there are fewer than tokens in a sequence.
-    classes = {r["fits"]: r["own"] for r in workers.groupBy("fits").agg(F.sum("own").alias("own")).collect()}
-    full = {fits: own // fits for fits, own in classes.items()}
+    classes = workers.groupBy("fits").agg(F.sum("own").alias("own"), F.count("*").alias("workers")).collect()
+    if sum(r["workers"] for r in classes) <= SENT_COUNTS:
+        before = F.broadcast(before)
+    full = {r["fits"]: r["own"] // r["fits"] for r in classes}
     first = dict(zip(full, accumulate(full.values(), initial=0)))
     plan = spark.createDataFrame([(k, first[k], full[k] * k) for k in full], "fits int, first long, packed long")
     placed = (cut.withColumn("checksum", F.crc32("ids")).join(before, ["fits", "worker"]).join(F.broadcast(plan), "fits")
