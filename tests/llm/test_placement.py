@@ -64,7 +64,7 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
 def test_slots_of_each_shard_follow_the_mixture(spark):
     rows = [(i, f"text {i}", "big" if i % 10 else "small") for i in range(8000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    got = corpus_pipeline.assign_shards(spark, df, "")
+    got = corpus_pipeline.assign_shards(spark, corpus_pipeline.mix_sources(spark, df, ""), "")
     assert got.columns == [*df.columns, "shard", "slot"]
     found = sorted(got.collect(), key=lambda r: (r.shard, r.slot))
     assert [(r.shard, r.slot) for r in found] == [(s, n) for s in range(16) for n in range(500)]

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.llm.steps import LOT_ROWS, ranked
+from wearwatch.llm.steps import in_files, ranked
 
 #: Points of each shard on the ring.
 POINTS = 64
@@ -35,19 +35,26 @@ def settle(counts: list[int], owners: list[int], shards: int) -> list[tuple[int,
     """
     rows = sum(counts)
     room = [rows // shards + (s < rows % shards) for s in range(shards)]
-    size, carried, out = list(room), [], []
-    for lap in range(3):
-        for arc, shard in enumerate(owners):
-            queue = [(arc, 0, counts[arc])] * (lap == 0) + carried * (lap > 0)
-            left = []
-            for home, first, past in queue:
-                taken = min(room[shard], past - first)
-                if taken:
-                    out.append((home, first, first + taken, shard, size[shard] - room[shard]))
-                    room[shard] -= taken
-                if first + taken < past:
-                    left.append((home, first + taken, past))
-            carried = carried + left if lap == 0 else left
+    size, out = list(room), []
+
+    def offer(shard: int, queue: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+        """Fill a shard from the queue; what is left of the queue."""
+        left = []
+        for home, first, past in queue:
+            taken = min(room[shard], past - first)
+            if taken:
+                out.append((home, first, first + taken, shard, size[shard] - room[shard]))
+                room[shard] -= taken
+            if first + taken < past:
+                left.append((home, first + taken, past))
+        return left
+
+    overflow = [offer(shard, [(arc, 0, counts[arc])]) for arc, shard in enumerate(owners)]
+    carried: list[tuple[int, int, int]] = []
+    # What overflows starts at its own arc; the second lap takes on what passes the ring's end.
+    for starting in (overflow, [[]] * len(owners)):
+        for shard, own in zip(owners, starting):
+            carried = offer(shard, carried + own)
     return out
 
 
@@ -84,19 +91,26 @@ def place_on_ring(rows: DataFrame, key: Column, order: Column, shards: int) -> D
             .select("row.*", "shard", (F.col("start") + F.col("rank") - F.col("first")).alias("slot")))
 
 
-def slots_in_order(rows: DataFrame, place: str, count: int) -> DataFrame:
-    """The same rows with `slot` numbered anew from 0 in each shard, in the order of `place`.
+def shards_in_order(docs: DataFrame, shards: int) -> DataFrame:
+    """Documents with their shard, and with slots that follow the order in which they are stored.
 
-    `place` names a column of distinct numbers from 0 with few gaps, `count` is the number of
-    rows. Stretches of places are numbered apart, and each starts where the one before it ends.
+    Args:
+        docs: rows with text, among any columns. Columns named shard or slot are replaced. If they do
+            not come straight from files, they are written to the shared checkpoint folder first.
+        shards: number of shards. Their row counts differ by one at most.
+
+    Texts are shuffled once; all placing is done with each row's file and number there.
     """
-    size = max(1, min(count // 64, LOT_ROWS))
-    cut = rows.drop("slot").withColumn("stretch", F.floor(F.col(place) / size))
-    starts = (cut.groupBy(F.col("shard").alias("of"), F.col("stretch").alias("nth")).agg(F.count("*").alias("size"))
-              .withColumn("start", F.expr("sum(size) over (partition by of order by nth) - size")).drop("size"))
-    return (cut.withColumn("slot", F.expr(f"row_number() over (partition by shard, stretch order by `{place}`)"))
-            .join(F.broadcast(starts), (F.col("shard") == F.col("of")) & (F.col("stretch") == F.col("nth")))
-            .withColumn("slot", F.col("slot") + F.col("start") - 1).drop("stretch", "of", "nth", "start"))
+    stored = in_files(docs)
+    narrow = stored.select("file", "at", F.xxhash64("row.text").alias("key"))
+    placed = place_on_ring(narrow, F.col("key"), F.xxhash64("file", "at"), shards).select("file", "at", "shard")
+    part = ["shard", "file"]
+    starts = placed.groupBy(*part).agg(F.count("*").alias("size")).select(
+        *part, F.expr("sum(size) over (partition by shard order by file) - size").alias("start"))
+    slots = (placed.withColumn("nth", F.expr("row_number() over (partition by shard, file order by at) - 1"))
+             .join(starts, part).select("file", "at", "shard", (F.col("start") + F.col("nth")).alias("slot")))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
+    return stored.join(slots, ["file", "at"]).select(*kept, "shard", "slot")
 
 
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 16) -> DataFrame:

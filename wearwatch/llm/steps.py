@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.session import require_checkpoint_dir
+from wearwatch.session import require_checkpoint_dir, scratch_path
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -21,6 +22,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_files(docs: DataFrame) -> DataFrame:
+    """Each row as `row`, with the `file` that holds it and its number `at` in there.
+
+    Ordered by both, files that Spark wrote have the order of the table that it wrote.
+    """
+    try:
+        return docs.select(F.struct("*").alias("row"), F.col("_metadata.file_path").alias("file"),
+                           F.col("_metadata.row_index").alias("at"))
+    except AnalysisException:
+        path = scratch_path(docs.sparkSession, "rows")
+        docs.write.parquet(path)
+        return in_files(docs.sparkSession.read.parquet(path))
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, for work that needs much memory for each row."""
     for batch in batches:
