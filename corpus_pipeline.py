@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir) and returns the documents that it keeps, all columns
 included. Stages run one after the other; each reads what the one before it wrote as Parquet.
+
+Documents need doc_id, text and source, each of which may be null, and may have any further columns.
+A null or empty text is clean, repeats no other and holds no benchmark item. Of rows that repeat both
+doc_id and text one stays. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -25,7 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(fold("doc_id", 5) != 0)
     model = ToxicityModel.fit(labelled_sample(docs, labels, "toxic"))
-    return model.score(docs).where("score < 0.5").select(*docs.columns)
+    rows = model.score(docs.select(F.struct("*").alias("row"), "text"))
+    return rows.where("score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,20 +45,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put documents in an order in which every stretch holds the sources in their target weights."""
-    return (mixing.mix(docs, F.xxhash64("doc_id", "text")).repartitionByRange("mix_place").sortWithinPartitions("mix_place")
-            .select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), "source")
+    return (mixing.mix(rows, F.xxhash64("row.doc_id", "row.text")).repartitionByRange("mix_place")
+            .sortWithinPartitions("mix_place").select("row.*"))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the training shard of each document and its slot there.
 
-    Slots follow the mixture of sources, so every stretch of a shard holds them in about their
-    target weights.
+    Slots follow the order in which the mixed documents are stored, so every stretch of a shard
+    holds the sources in about their target weights.
     """
-    order = F.xxhash64("doc_id", "text")
-    placed = sharding.place_on_ring(mixing.mix(docs, order), F.xxhash64("text"), order, SHARDS)
-    return sharding.slots_in_order(placed, "mix_place", docs.count()).select(
-        *(c for c in docs.columns if c not in ("shard", "slot")), "shard", "slot")
+    return sharding.shards_in_order(docs, SHARDS)
 
 
 STAGES = [
