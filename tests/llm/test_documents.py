@@ -180,6 +180,38 @@ def test_clauses_weigh_targets_negation_and_threats():
     assert total("you fool") > total("fool") > total("not fool") > 0
     assert total("kill the lights") == 0 < total("they said you kill") < total("you kill")
     assert total("not. fool") == total("fool")
+    assert total("you aren't a fool") < total("you are a fool")
+    # Made-up threats, with the target before or after them; the last ones threaten nobody.
+    for threat in ("I will kill you", "kill you", "we will destroy them", "ich werde dich töten", "je vais te tuer", "te mataré"):
+        assert total(threat) == toxicity.THREAT_WEIGHT * toxicity.AIMED[2][1]
+        assert total(f"he said: {threat}") == total(threat) > total(f"he said {threat}") > 0
+    assert total("they kill time") == total("kill the lights") == total("you. kill") == 0
+
+
+def test_composed_grammar_equals_its_transducers_one_by_one():
+    rng, kinds = random.Random(8), {"fool": "insult", "kill": "threat", "you": "target", "he": "person", "not": "negation",
+                                    "said": "report", "so": "other", ".": "end"}
+    lexicon, table = toxicity.Lexicon({"fool": 4.0}), toxicity.compose(
+        toxicity.TARGETED, toxicity.NEGATED, toxicity.REPORTED)
+    for _ in range(300):
+        words = rng.choices(list(kinds), k=12)
+        expected = []
+        for clause in " ".join(words).split("."):
+            kind = [kinds[w] for w in clause.split()]
+            sums = {"insult": 0.0, "threat": 0.0}
+            for n, word in enumerate(kind):
+                if word in sums:
+                    factor = 1.0
+                    for machine in (toxicity.NEGATED, toxicity.REPORTED):
+                        state = 0
+                        for before in kind[:n]:
+                            state = machine[state].get(getattr(toxicity, before.upper(), 0), (state, 1.0))[0]
+                        factor *= machine[state].get(getattr(toxicity, word.upper()), (state, 1.0))[1]
+                    sums[word] += factor * (4.0 if word == "insult" else toxicity.THREAT_WEIGHT)
+            aim = toxicity.AIMED[2 if "target" in kind else 1 if "person" in kind else 0]
+            expected.append(sums["insult"] * aim[0] + sums["threat"] * aim[1])
+        found, _ = toxicity.clause_scores(" ".join(words), lexicon, table)
+        assert np.allclose(found, [e for e in expected if e])
 
 
 def test_quality_ranks_by_preference(spark):

@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
-Words fall into classes: insult, threat, target (a person spoken to or about), negation and
-reporting verb. Small transducers read a clause's classes; each passes weights on, scaled by
-what it has seen. Composed into one machine, they score each clause: an insult aimed at a
-target weighs more, a negated or reported one less, and a threat counts only with a target.
-The insults and their weights are learned from labelled documents, with word stems standing
-in for rare inflections; the other classes are listed below.
+Words fall into classes: insult, threat, target (somebody something is done to or said to), person
+(somebody acting), negation and reporting verb. Small transducers read a clause's classes; two scale
+the weights they pass on by negation and reported speech, the third notes whom the clause is
+aimed at and scales its sums at the end. Composed into one machine, they score each clause: an
+insult weighs most if it is aimed at somebody, and a threat counts only with a target, before or
+after it. The insults and their weights are learned from labelled documents, with word stems
+standing in for rare inflections; the other classes are listed below.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pandas as pd
@@ -25,12 +26,14 @@ from pyspark.sql import functions as F
 from wearwatch.llm.learning import fit_logistic, fold, labelled_sample, logistic
 from wearwatch.llm.steps import saved
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, END = range(1, 7)
+INSULT, THREAT, TARGET, PERSON, NEGATION, REPORT, END = range(1, 8)
 #: Words of the fixed classes in English, German, French and Spanish.
 WORDS = {
-    THREAT: "kill hurt destroy punish töten verletzen vernichten tuer frapper détruire matar golpear destruir",
-    TARGET: "you your he she they him her them du dich ihr euch vous toi ils elles tú usted ustedes ellos",
-    NEGATION: "not never neither nor nicht kein keine niemals jamais ni nunca jamás",
+    THREAT: "kill killing hurt destroy punish strangle töten töte umbringen verletzen verletze vernichten vernichte "
+            "tuer tuerai frapper frapperai détruire détruirai matar mataré golpear golpearé destruir destruiré",
+    TARGET: "you your him her them dich dir dein deine euch ihn ihm ihnen vous toi te lui leur usted ustedes ti vosotros",
+    PERSON: "he she they du ihr er ils elles tu tú ellos ellas",
+    NEGATION: "not no never neither nor cannot nicht kein keine niemals pas jamais ni nunca jamás",
     REPORT: "said says wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 THREAT_WEIGHT = 3.0
@@ -38,18 +41,23 @@ THREAT_WEIGHT = 3.0
 STEMS = (4, 8)
 #: Documents that must hold a word, and least log-odds, for it to be an insult.
 LEAST_DOCS, LEAST_ODDS = 2, 1.5
-_TOKENS = re.compile(r"\w+|[.!?;:\n]")
+_TOKENS = re.compile(r"\w+n['’]t\b|\w+|[.!?;:\n]")
 _MEMO = 100_000
 
 #: A transducer: for each state, what each class leads to and the factor on the weight of an
 #: insult or threat read there. Other classes keep the state.
-TARGETED = [{TARGET: (1, 1.0), INSULT: (0, 1.0), THREAT: (0, 0.0)}, {INSULT: (1, 1.2), THREAT: (1, 1.0)}]
+TARGETED = [{TARGET: (2, 1.0), PERSON: (1, 1.0)}, {TARGET: (2, 1.0)}, {}]
+#: Factors on a clause's insults and on its threats, by the state that TARGETED ends in.
+AIMED = [(0.8, 0.0), (1.2, 0.0), (1.2, 1.0)]
 NEGATED = [{NEGATION: (1, 1.0)}, {INSULT: (1, 0.7), THREAT: (1, 0.3), NEGATION: (0, 1.0)}]
 REPORTED = [{REPORT: (1, 1.0)}, {INSULT: (1, 0.7), THREAT: (1, 0.5)}]
 
 
-def compose(*machines: list[dict]) -> list[list[tuple[int, float]]]:
-    """One table, indexed by state and class, that runs all transducers side by side."""
+def compose(*machines: list[dict]) -> list[list[tuple]]:
+    """One table, indexed by state and class, that runs all transducers side by side.
+
+    At a clause's end it gives the factors of the first machine, which tells whom the clause is aimed at.
+    """
     states = list(product(*(range(len(m)) for m in machines)))
     number = {s: i for i, s in enumerate(states)}
     table = []
@@ -57,7 +65,7 @@ def compose(*machines: list[dict]) -> list[list[tuple[int, float]]]:
         row = []
         for cls in range(END + 1):
             moves = [m[s].get(cls, (s, 1.0)) for m, s in zip(machines, state)]
-            row.append((0, 1.0) if cls == END else
+            row.append(AIMED[state[0]] if cls == END else
                        (number[tuple(to for to, _ in moves)], math.prod(f for _, f in moves)))
         table.append(row)
     return table
@@ -79,6 +87,8 @@ class Lexicon(dict):
             self.update(dict.fromkeys(words.split(), (cls, THREAT_WEIGHT)))
 
     def __missing__(self, word: str):
+        if word.endswith(("n't", "n’t")):
+            return NEGATION, 0.0
         weight = self.odds.get(word)
         if weight is None:
             weight = 0.7 * max((self.odds.get(u, 0.0) for u in units(word)), default=0.0)
@@ -91,15 +101,21 @@ class Lexicon(dict):
 def clause_scores(text: str, lexicon: Lexicon, table: list) -> tuple[list[float], int]:
     """Weights of the clauses that match, and the number of tokens."""
     tokens = _TOKENS.findall(text.lower())
-    scores, state, total = [], 0, 0.0
-    for cls, weight in filter(None, map(lexicon.__getitem__, tokens)):
+    scores, state, insults, threats = [], 0, 0.0, 0.0
+    for cls, weight in chain(filter(None, map(lexicon.__getitem__, tokens)), [(END, 0.0)]):
+        if cls == END:
+            if insults or threats:
+                insulting, threatening = table[state][END]
+                scores.append(insults * insulting + threats * threatening)
+                insults = threats = 0.0
+            state = 0
+            continue
         state, factor = table[state][cls]
-        if cls <= THREAT:
-            total += weight * factor
-        elif cls == END and total:
-            scores.append(total)
-            total = 0.0
-    return scores + [total] * bool(total), len(tokens)
+        if cls == INSULT:
+            insults += weight * factor
+        elif cls == THREAT:
+            threats += weight * factor
+    return [score for score in scores if score], len(tokens)
 
 
 def features(text: str | None, lexicon: Lexicon, table: list) -> list[float]:
