@@ -1,6 +1,7 @@
 """Importing CSV deliveries and publishing cleaned dataset versions."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -91,6 +92,38 @@ def test_nothing_is_published_when_a_rule_fails(spark, scratch):
     assert [r.dataset_version for r in empty] == [None] * 5
 
 
+def test_only_what_was_checked_is_published(spark, scratch):
+    readings, labels = delivery(spark, [0.1] * 200, 2)
+    source = f"{scratch}/source"
+    readings.write.parquet(source)
+    late = spark.createDataFrame([(999, T0, "d", "vibration", -1.0)], readings.schema)
+    seen = []
+
+    def check(written):
+        # A faulty reading arrives while the written rows are checked.
+        late.write.mode("append").parquet(source)
+        seen.append(written["readings"].count())
+        return True
+
+    version = datasets.publish_version(
+        spark, scratch, "d", {"readings": spark.read.parquet(source), "anomaly_labels": labels}, check)
+    assert seen == [200] and datasets.read_version(spark, scratch, "d", version, "readings").count() == 200
+
+
+def test_publishers_at_the_same_time_get_different_versions(spark, scratch):
+    readings, labels = delivery(spark, [0.1] * 20, 2)
+
+    def publish(n):
+        return n, datasets.publish_version(spark, scratch, "d", {"readings": readings.limit(n), "anomaly_labels": labels})
+
+    with ThreadPoolExecutor(6) as pool:
+        published = dict(pool.map(publish, range(1, 7)))
+    assert sorted(published.values()) == [1, 2, 3, 4, 5, 6]
+    assert {r.version: r.readings_rows for r in datasets.published_versions(spark, scratch, "d").collect()} == {
+        version: n for n, version in published.items()}
+    assert all(datasets.read_version(spark, scratch, "d", v, "readings").count() == n for n, v in published.items())
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_cleaning_matches_its_statement(spark, request, which):
     data_dir = request.getfixturevalue(which)

@@ -52,6 +52,21 @@ def test_refresh_equals_full_recomputation(spark, odd_dir, scratch, share):
     assert compare_frames(fs.read_causal_store(spark, store).toPandas(), want) == []
 
 
+def test_empty_input_gives_empty_stores(spark, small_dir, scratch):
+    readings = Tables(spark, small_dir).readings(keep_ingested_at=True)
+    untimed = readings.limit(3).withColumn("timestamp", F.lit(None).cast("timestamp"))
+    for n, rows in enumerate((readings.limit(0), untimed)):
+        fs.materialize_closed_features(rows, f"{scratch}/closed{n}")
+        assert fs.read_closed_store(spark, f"{scratch}/closed{n}").count() == 0
+        store = f"{scratch}/store{n}"
+        assert fs.read_causal_store(spark, store).count() == 0
+        for _ in range(2):
+            fs.refresh_causal_store(spark, store, rows)
+            assert fs.read_causal_store(spark, store).count() == 0
+        fs.refresh_causal_store(spark, store, readings)
+        assert compare_frames(fs.read_causal_store(spark, store).toPandas(), causal_features(readings).toPandas()) == []
+
+
 def test_interrupted_refresh_is_invisible_and_can_be_repeated(spark, small_dir, scratch, monkeypatch):
     readings = Tables(spark, small_dir).readings(keep_ingested_at=True)
     cut = readings.agg(F.percentile_approx("ingested_at", 0.7)).first()[0]

@@ -121,6 +121,9 @@ def test_stored_history_gives_the_same_features(spark, small_dir, scratch):
     '{"device_id": "D"} {"device_id": "E"}',
     '{"device_id": "D"}, {"device_id": "E"}',
     "{'device_id': 'D', 'timestamp': '2031-01-20 08:00:00', 'value': 1}",
+    '{"device_id": "D", "timestamp": "2031-01-20 08:00:00", "value": 1}],[{"a": 1}',
+    '{"device_id": "D", "timestamp": "2031-01-20 08:00:00", "value": 1}, "y": {"a": 1}',
+    '[{"device_id": "D", "timestamp": "2031-01-20 08:00:00", "value": 1}]',
 ])
 def test_text_that_is_not_one_json_object_is_malformed(spark, payload):
     # The payloads are made up for this test.

@@ -38,10 +38,13 @@ NEGATIVE = "value must be non-negative"
 
 def payload_map(payload: Column) -> Column:
     """The payload as map<string,string>; NULL when it is not a JSON object."""
-    # The reader stops after the first object and accepts single quotes by default, so the
-    # text as a whole must also be exactly one element of an array.
-    whole = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
-    return F.when(whole, F.from_json(payload, "map<string,string>", {"allowSingleQuotes": "false"}))
+    # The reader stops after the first object and accepts single quotes by default, so the text as
+    # a whole must also be exactly one element of an array and exactly one member of an object: text
+    # that closes one kind of bracket early cannot fit the other.
+    element = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"x":'), payload, F.lit("}")))
+    return F.when(element & (F.size(member) == 1),
+                  F.from_json(payload, "map<string,string>", {"allowSingleQuotes": "false"}))
 
 
 def has_key(m: Column, key: str) -> Column:

@@ -85,16 +85,25 @@ def publish_validated_dataset(spark: SparkSession, data_dir: str, target_root: s
                               name: str = datasets.DATASET_NAME) -> DataFrame:
     """Validate both tables and, only if all six rules pass, publish them as a new version.
 
-    Returns rule_no, observed, passed and dataset_version (NULL on every row when any rule
-    failed, in which case nothing is written).
+    The rules are measured on the rows as written, which become visible only if they pass. Returns
+    rule_no, observed, passed and dataset_version (NULL on every row when any rule failed, in which
+    case nothing stays written).
     """
     readings, labels = _typed_inputs(spark, data_dir)
-    outcomes = c.evaluate_contracts(readings, labels, row_band, rate_band)
+    outcomes: list[c.RuleOutcome] = []
     version = None
-    if len(outcomes) == len(c.RULE_NAMES) and all(o.passed for o in outcomes):
+
+    def passes(tables: dict[str, DataFrame]) -> bool:
+        outcomes[:] = c.evaluate_contracts(tables["readings"], tables["anomaly_labels"], row_band, rate_band)
+        return c.all_passed(outcomes)
+
+    tables = {"readings": readings, "anomaly_labels": labels}
+    if c.missing_columns(readings, c.READING_COLUMNS) or c.missing_columns(labels, c.LABEL_COLUMNS):
+        # A breach without looking at any row, so there is nothing to write.
+        passes(tables)
+    else:
         root = target_root or scratch_path(spark, "datasets")
-        version = datasets.publish_version(spark, root, name,
-                                           {"readings": readings, "anomaly_labels": labels})
+        version = datasets.publish_version(spark, root, name, tables, passes)
     rows = [(o.rule_no, o.observed, o.passed, version) for o in outcomes]
     return spark.createDataFrame(
         rows, "rule_no int, observed double, passed boolean, dataset_version int")

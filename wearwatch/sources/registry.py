@@ -7,8 +7,8 @@ Layout under a root folder::
     <root>/run_metrics/                one row per recorded parameter or metric
 
 A model is written before its version row, so a listed version can always be loaded.
-Version numbers are integers, one more than the highest registered for the name; a
-single writer per model name is assumed.
+Version numbers are integers, one more than the highest registered for the name. A number is claimed
+before the model is saved, so jobs that register at the same time get different versions.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.sources.datasets import path_exists
+from wearwatch.sources.files import append_rows, claim_number, create_new, read_appended
 
 VERSIONS_SCHEMA = ("model_name string, version string, registered_at timestamp, "
                    "run_id string, description string")
@@ -46,28 +46,29 @@ class ModelRegistry:
 
     def listing(self) -> DataFrame:
         """All registered versions, as the model_versions table."""
-        if not path_exists(self.spark, self._versions_path()):
-            return self.spark.createDataFrame([], VERSIONS_SCHEMA)
-        return self.spark.read.parquet(self._versions_path())
+        return read_appended(self.spark, self._versions_path(), VERSIONS_SCHEMA)
 
-    def next_version(self, name: str) -> int:
-        top = (self.listing().where(F.col("model_name") == name)
-               .agg(F.max(F.col("version").cast("int")).alias("v")).first().v)
-        return (top or 0) + 1
+    def _claim(self, name: str, version: int | None) -> int:
+        """The given version if it is free, or the next one."""
+        claims = f"{self.root}/models/{name}/_claims"
+        if version is None:
+            top = (self.listing().where(F.col("model_name") == name)
+                   .agg(F.max(F.col("version").cast("int")).alias("v")).first().v)
+            return claim_number(self.spark, claims, [top or 0])
+        if self.is_registered(name, version) or not create_new(self.spark, f"{claims}/{version}"):
+            raise ValueError(f"model {name} already has version {version}")
+        return version
 
     def register(self, model: PipelineModel, name: str, run_id: str | None = None,
                  description: str | None = None, version: int | None = None) -> int:
         """Save ``model`` as the next version of ``name`` (or as ``version`` when given and
         not yet taken); returns the version."""
-        if version is None:
-            version = self.next_version(name)
-        elif self.is_registered(name, version):
-            raise ValueError(f"model {name} already has version {version}")
+        version = self._claim(name, version)
         model.write().save(self.model_path(name, version))
         row = self.spark.createDataFrame(
             [(name, str(version), dt.datetime.now(dt.timezone.utc), run_id or new_run_id(),
               description)], VERSIONS_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self._versions_path())
+        append_rows(row, self._versions_path())
         return version
 
     def is_registered(self, name: str, version: int) -> bool:
@@ -97,10 +98,7 @@ class RunMetrics:
         """Append one row per parameter (kind 'param') and metric (kind 'metric')."""
         rows = [(run_id, "param", k, float(v)) for k, v in params.items()]
         rows += [(run_id, "metric", k, float(v)) for k, v in metrics.items()]
-        self.spark.createDataFrame(rows, METRICS_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.path)
+        append_rows(self.spark.createDataFrame(rows, METRICS_SCHEMA), self.path)
 
     def table(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], METRICS_SCHEMA)
-        return self.spark.read.parquet(self.path)
+        return read_appended(self.spark, self.path, METRICS_SCHEMA)

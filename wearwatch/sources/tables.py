@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wearwatch.sources.datasets import path_exists
+from wearwatch.sources.files import path_exists
 
 
 class MissingColumns(ValueError):
