@@ -38,6 +38,10 @@ def _plain(x):
         return None
     if isinstance(x, (float, np.floating)):
         return None if math.isnan(float(x)) else float(x)
+    if isinstance(x, (dict, tuple)):
+        return tuple(_plain(v) for v in (x.values() if isinstance(x, dict) else x))
+    if isinstance(x, dt.datetime) and x.tzinfo:
+        return x.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(x, np.integer):
         return int(x)
     return x
@@ -74,6 +78,9 @@ def _tuples_close(x, y, rtol: float, atol: float) -> bool:
         if u is None or v is None:
             if not (u is None and v is None):
                 return False
+        elif isinstance(u, tuple) and isinstance(v, tuple):
+            if not _tuples_close(u, v, rtol, atol):
+                return False
         elif isinstance(u, float) or isinstance(v, float):
             if not math.isclose(float(u), float(v), rel_tol=rtol, abs_tol=atol):
                 return False

@@ -92,6 +92,24 @@ def test_nothing_is_published_when_a_rule_fails(spark, scratch):
     assert [r.dataset_version for r in empty] == [None] * 5
 
 
+def test_versions_are_compared_row_by_row(spark, scratch):
+    readings, labels = delivery(spark, [0.1, 0.1, None, 0.3], 1)
+    newer = readings.where("reading_id != 3").unionByName(readings.where("reading_id < 1")).unionByName(
+        spark.createDataFrame([(9, None, "d", "vibration", 0.5)], readings.schema))
+    for rows in (readings, newer):
+        datasets.publish_version(spark, scratch, "d", {"readings": rows, "anomaly_labels": labels})
+    one, two = (datasets.DatasetVersion(scratch, "d", n) for n in (1, 2))
+    day = T0.date()
+
+    def compared(old, new):
+        return {tuple(r) for r in deliveries.compare_dataset_versions(spark, old, new).collect()}
+    assert compared(one, two) == {("readings", day, 1, 1, 3), ("readings", None, 1, 0, 0), ("anomaly_labels", day, 0, 0, 4)}
+    assert compared(two, one) == {("readings", day, 1, 1, 3), ("readings", None, 0, 1, 0), ("anomaly_labels", day, 0, 0, 4)}
+    assert compared(one, one) == {("readings", day, 0, 0, 4), ("anomaly_labels", day, 0, 0, 4)}
+    with pytest.raises(ValueError):
+        compared(one, datasets.DatasetVersion(scratch, "d", 3))
+
+
 def test_only_what_was_checked_is_published(spark, scratch):
     readings, labels = delivery(spark, [0.1] * 200, 2)
     source = f"{scratch}/source"

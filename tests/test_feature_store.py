@@ -67,6 +67,41 @@ def test_empty_input_gives_empty_stores(spark, small_dir, scratch):
         assert compare_frames(fs.read_causal_store(spark, store).toPandas(), causal_features(readings).toPandas()) == []
 
 
+def test_compaction_keeps_each_reading_once(spark, odd_dir, scratch):
+    readings = Tables(spark, odd_dir).readings(keep_ingested_at=True)
+    edges = readings.agg(F.percentile_approx("ingested_at", [0.3, 0.6])).first()[0]
+    part = F.when(F.col("ingested_at") <= edges[0], 0).when(F.col("ingested_at") <= edges[1], 1).otherwise(2)
+    store = f"{scratch}/store"
+    assert fs.compact_causal_store(spark, store) == []
+    for n in (0, 1):
+        fs.refresh_causal_store(spark, store, readings.where(part == n))
+    early = causal_features(readings.where(part < 2)).toPandas()
+    stored = lambda: fs.stored_rows(spark, store).agg(F.sum("rows")).first()[0]
+    assert stored() > len(early)
+    with fs.reading_causal_store(spark, store) as rows:
+        # Planned before the compaction, computed after it.
+        left = fs.compact_causal_store(spark, store)
+        assert left and compare_frames(rows.toPandas(), early) == []
+    assert fs.compact_causal_store(spark, store) == []
+    assert stored() == len(early)
+    assert compare_frames(fs.read_causal_store(spark, store).toPandas(), early) == []
+    files = sorted(Path(store).rglob("*"))
+    assert fs.compact_causal_store(spark, store) == [] and sorted(Path(store).rglob("*")) == files
+    fs.refresh_causal_store(spark, store, readings.where(part == 2))
+    assert compare_frames(fs.read_causal_store(spark, store).toPandas(), causal_features(readings).toPandas()) == []
+
+
+def test_compaction_leaves_folders_of_other_processes(spark, small_dir, scratch, monkeypatch):
+    readings = Tables(spark, small_dir).readings(keep_ingested_at=True)
+    store, late = f"{scratch}/store", F.col("reading_id") % 10 == 0
+    fs.refresh_causal_store(spark, store, readings.where(~late))
+    fs.refresh_causal_store(spark, store, readings.where(late))
+    monkeypatch.setattr(fs, "_WRITTEN", set())
+    left = fs.compact_causal_store(spark, store)
+    assert left and all(Path(folder).is_dir() for folder in left)
+    assert compare_frames(fs.read_causal_store(spark, store).toPandas(), causal_features(readings).toPandas()) == []
+
+
 def test_interrupted_refresh_is_invisible_and_can_be_repeated(spark, small_dir, scratch, monkeypatch):
     readings = Tables(spark, small_dir).readings(keep_ingested_at=True)
     cut = readings.agg(F.percentile_approx("ingested_at", 0.7)).first()[0]

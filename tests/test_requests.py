@@ -89,7 +89,8 @@ def test_requests_never_see_each_other(spark):
 
 @pytest.mark.parametrize("name", ["decode_requests", "validate_requests", "request_error_counts",
                                   "request_features", "risk_verdict", "score_requests_standin",
-                                  "append_requests"])
+                                  "append_requests", "compare_verdicts_before_upgrade",
+                                  "export_serving_history"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_requests_match_oracle(spark, request, name, which):
     data_dir = request.getfixturevalue(which)

@@ -3,8 +3,12 @@
 Recall at k: of n rows, k = max(1, floor(n * k_frac)) rows with the highest scores are
 flagged, ties broken by device_id, timestamp, reading_id and label ascending, exactly k
 rows even when scores tie at the cut. recall = flagged anomalies / all anomalies, 0.0
-when there is none. Ranking uses :func:`exact_positions`, so neither a large holdout nor a
-hot group is ranked inside a single task.
+when there is none.
+
+To find the k highest rows, each group's scores are first summed up in a small sketch, which gives
+two scores that the k-th row lies between, and rows are counted by these. Only those in between
+are ranked, by :func:`exact_positions`, so neither a large holdout nor a hot group is sorted as a
+whole or ranked inside a single task. If many rows tie at the cut, they are ranked too.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.ordering import exact_positions
+from wearwatch.session import scratch_path
 
 TIE_BREAK = ("device_id", "timestamp", "reading_id", "label")
 STAGES = ("early", "mid", "late")
@@ -40,19 +45,63 @@ def safe_recall(caught: Column, total: Column) -> Column:
     return F.when(total > 0, caught.cast("double") / total.cast("double")).otherwise(F.lit(0.0))
 
 
+#: Steps that the sketch of a group's scores tells apart; more give fewer rows to rank.
+SKETCH_STEPS = 10_000
+
+
+def around_cut(scored: DataFrame, score_col: str, k_frac: float, groups: list[str]) -> DataFrame:
+    """Rows with the k of their group and what is known of their rank, from two narrow scans.
+
+    Adds _n and _k, _above (rows of the group that surely come before the others) and _side: 1 for
+    these rows, 0 for those that have to be ranked, -1 for those surely after the k-th. ``scored``
+    is read several times, so it should be stored.
+    """
+    score = F.coalesce(F.col(score_col).cast("double"), F.lit(float("-inf")))
+    share = [min(1.0, max(0.0, 1 - k_frac + step / SKETCH_STEPS)) for step in (-3, 3)]
+    sketch = scored.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"),
+                                         F.percentile_approx(score, share, SKETCH_STEPS).alias("_cut"))
+    sketch = sketch.withColumn("_k", k_for(F.col("_n"), k_frac))
+
+    def joined(small: DataFrame) -> DataFrame:
+        if not groups:
+            row = small.first()
+            return scored.withColumns({c: F.lit(row and row[c]).cast(small.schema[c].dataType) for c in small.columns})
+        renamed = small.withColumnsRenamed({g: f"_of_{g}" for g in groups})
+        return scored.join(renamed, [scored[g].eqNullSafe(renamed[f"_of_{g}"]) for g in groups]).drop(
+            *(f"_of_{g}" for g in groups))
+
+    before, upto = F.count_if(score > F.col("_cut")[1]), F.count_if(score >= F.col("_cut")[0])
+    counted = joined(sketch).groupBy(*groups, "_n", "_k", "_cut").agg(before.alias("_above"), upto.alias("_upto"))
+    # Should the sketch miss the k-th row, the whole group is ranked.
+    found = (F.col("_above") < F.col("_k")) & (F.col("_k") <= F.col("_upto"))
+    cuts = counted.select(*groups, "_n", "_k", F.when(found, F.col("_above")).otherwise(F.lit(0)).alias("_above"),
+                          F.when(found, F.col("_cut")[0]).alias("_low"), F.when(found, F.col("_cut")[1]).alias("_high"))
+    return joined(cuts).withColumn("_side", F.when(score > F.col("_high"), 1).when(score < F.col("_low"), -1)
+                                   .otherwise(0)).drop("_low", "_high")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The same rows, written once to the shared checkpoint folder."""
+    path = scratch_path(rows.sparkSession, "scored")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def recall_at_k(scored: DataFrame, score_col: str = "score", label_col: str = "label",
                 k_frac: float = 0.10, group_cols=None, tie_cols=TIE_BREAK,
                 recall_col: str = "recall") -> DataFrame:
     """rows, k, anomalies, caught and recall, per group (one row overall without groups)."""
     groups = list(group_cols or [])
     needed = list(dict.fromkeys(groups + [score_col, label_col] + list(tie_cols)))
-    ranked = rank_by_score(scored.select(*needed), score_col, groups, tie_cols)
-    flagged = F.col("rank") <= k_for(F.col("_n"), k_frac)
-    out = ranked.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.max(k_for(F.col("_n"), k_frac)), F.lit(1)).cast("long").alias("k"),
+    sided = around_cut(_stored(scored.select(*needed)), score_col, k_frac, groups)
+    edge = exact_positions(sided.where("_side = 0").select(*needed, "_k", "_above"),
+                           score_order(score_col, tie_cols), groups, "_rank")
+    parts = sided.where("_side != 0").select(*groups, label_col, "_k", (F.col("_side") == 1).alias("_flagged")).unionByName(
+        edge.select(*groups, label_col, "_k", (F.col("_rank") <= F.col("_k") - F.col("_above")).alias("_flagged")))
+    out = parts.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.max("_k"), F.lit(1)).cast("long").alias("k"),
         F.coalesce(F.sum(label_col), F.lit(0)).cast("long").alias("anomalies"),
-        F.coalesce(F.sum(F.when(flagged, F.col(label_col))), F.lit(0)).cast("long").alias("caught"))
+        F.coalesce(F.sum(F.when(F.col("_flagged"), F.col(label_col))), F.lit(0)).cast("long").alias("caught"))
     return out.select(*groups, "rows", "k", "anomalies", "caught",
                       safe_recall(F.col("caught"), F.col("anomalies")).alias(recall_col))
 
@@ -83,8 +132,9 @@ def recall_by_channel(scored: DataFrame, channel_col: str = "channel", score_col
 def top_fraction(scored: DataFrame, score_col: str = "score", k_frac: float = 0.10,
                  tie_cols=TIE_BREAK) -> DataFrame:
     """The k highest-scoring rows with their rank; exactly k rows."""
-    ranked = rank_by_score(scored, score_col, None, tie_cols)
-    return ranked.where(F.col("rank") <= k_for(F.col("_n"), k_frac)).drop("_n")
+    sided = around_cut(_stored(scored), score_col, k_frac, []).where("_side >= 0").drop("_n", "_above", "_side")
+    ranked = exact_positions(sided, score_order(score_col, tie_cols), None, "rank")
+    return ranked.where(F.col("rank") <= F.col("_k")).drop("_k")
 
 
 def stage_of(position: Column, n: Column) -> Column:

@@ -13,8 +13,8 @@ answer at scale. The approach here:
    even if a task is retried elsewhere and the sort is not computed twice.
 3. Count rows per partition (a table with one row per partition, so it is small by
    construction and safe to broadcast) and turn the counts into running offsets.
-4. Global position = partition offset + offset inside the partition + 1. A group's first
-   global position (one row per group) turns this into a position inside the group.
+4. Global position = partition offset + offset inside the partition + 1. If there are groups, the
+   first global position of each (one row per group) turns this into a position inside the group.
 """
 
 from __future__ import annotations
@@ -39,10 +39,6 @@ def exact_positions(df: DataFrame, order: list[Column], group_cols: list[str] |
     """
     spark = df.sparkSession
     groups = list(group_cols or [])
-    whole = not groups
-    if whole:
-        df = df.withColumn("_all", F.lit(0))
-        groups = ["_all"]
     sort_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     tagged = (df.orderBy(*sort_keys)
               .withColumn("_part", F.spark_partition_id())
@@ -55,11 +51,15 @@ def exact_positions(df: DataFrame, order: list[Column], group_cols: list[str] |
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition: a window without partitioning is fine on a table this small.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0))
-                            .alias("_offset"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
+                            F.sum("_cnt").over(Window.partitionBy()).alias("_size"))
     ranked = (tagged.join(F.broadcast(offsets), "_part")
               .withColumn("_global", F.col("_offset") + F.col("_row") + 1)
               .drop("_part", "_row", "_offset"))
+    if not groups:
+        ranked = ranked.withColumnRenamed("_global", position_col)
+        return ranked.withColumnRenamed("_size", group_size_col) if group_size_col else ranked.drop("_size")
+    ranked = ranked.drop("_size")
     starts = ranked.groupBy(*groups).agg(F.min("_global").alias("_first"),
                                          F.count(F.lit(1)).alias("_size"))
     cond = [ranked[g].eqNullSafe(starts[g]) for g in groups]
@@ -71,5 +71,4 @@ def exact_positions(df: DataFrame, order: list[Column], group_cols: list[str] |
         joined = joined.withColumnRenamed("_size", group_size_col)
     else:
         joined = joined.drop("_size")
-    joined = joined.drop("_global", "_first")
-    return joined.drop("_all") if whole else joined
+    return joined.drop("_global", "_first")

@@ -226,18 +226,16 @@ def score_version(spark: SparkSession, data_dir: str, registry_root: str, versio
 def _scored_versions(registry: ModelRegistry, holdout: DataFrame, wanted) -> DataFrame:
     """Holdout rows scored by every (model_name, version) in ``wanted``, tagged with both.
 
-    Each model scores on its own, but the scored sets are combined so that ranking and
-    recall run once for all versions, grouped by model and version.
+    One scan of the holdout serves all versions: each adds a score to a row, which is then
+    repeated for each of them.
     """
-    parts = []
-    for name, version in wanted:
-        model = registry.load(name, version)
-        parts.append(mdl.score(model, holdout, "score").select(
-            F.lit(name).alias("model_name"), F.lit(int(version)).alias("version"), "*"))
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part)
-    return combined
+    scored, columns = holdout, [F.col(c) for c in holdout.columns]
+    for n, (name, version) in enumerate(wanted):
+        scored = mdl.score(registry.load(name, version), scored, f"_score{n}")
+    versions = F.explode(F.array(*(
+        F.struct(F.lit(name).alias("model_name"), F.lit(int(version)).alias("version"), F.col(f"_score{n}").alias("score"))
+        for n, (name, version) in enumerate(wanted))))
+    return scored.select(*columns, versions.alias("_by")).select("_by.model_name", "_by.version", *columns, "_by.score")
 
 
 def gate_latest_model(spark: SparkSession, data_dir: str, registry_root: str,

@@ -26,6 +26,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, which may be compressed; None if it is empty."""
+    fs, hpath = file_system(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(hpath)
+    data = fs.open(hpath)
+    try:
+        plain = codec.createInputStream(data) if codec else data
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8")).readLine()
+    finally:
+        data.close()
+
+
 def create_new(spark: SparkSession, path: str) -> bool:
     """Create an empty file unless it exists; of several callers at once only one gets True."""
     fs, hpath = file_system(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wearwatch.sources.files import path_exists
+from wearwatch.sources.files import first_line, path_exists
 
 
 class MissingColumns(ValueError):
@@ -77,15 +77,15 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """The rows of one or more CSV files as text, bound by each file's own header line.
 
     Files may order their columns differently. Columns that not every file has are left out,
-    so that a required one is missed when the table is bound. Finding the headers takes a
-    scan of the files as plain lines.
+    so that a required one is missed when the table is bound. Of each file only the first line is
+    read before the rows are needed.
     """
-    lines = (spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
-             .withColumn("nth", F.monotonically_increasing_id()).where("file_block_start = 0"))
     files: dict[tuple, list[str]] = {}
-    for row in lines.groupBy("file_path").agg(F.min_by("value", "nth").alias("header")).collect():
-        header = tuple(next(csv.reader([row["header"].lstrip("\ufeff")])))
-        files.setdefault(header, []).append(unquote(row["file_path"]))
+    for file in map(unquote, spark.read.text(path).inputFiles()):
+        first = first_line(spark, file)
+        if first is not None:
+            header = tuple(next(csv.reader([first.lstrip("\ufeff")])))
+            files.setdefault(header, []).append(file)
     if not files:
         return spark.createDataFrame([], StructType([]))
     shared = [c for c in min(files) if all(c in header for header in files)]
