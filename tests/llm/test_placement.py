@@ -84,6 +84,31 @@ def test_longest_rule_decides(spark):
     assert url_rules.judge(df.limit(0), url_rules.SITE_RULES).count() == 0
 
 
+def test_words_of_a_host_decide_where_no_rule_fits(spark):
+    urls = {"http://blog.adult-x.example.net/en/": (None, "block"), "http://ADULT.org": (None, "block"),
+            "http://adults.org/adult/": (None, "allow"), "http://a.org/x?adult": (None, "allow"),
+            "http://adult.com/": ("com/", "allow"), "http://adult-x.net/fr/": ("net/fr/", "block")}
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = url_rules.judge(df, url_rules.SITE_RULES + url_rules.UNWANTED_HOSTS).collect()
+    assert {r.url: (r.rule, r.verdict) for r in found} == urls
+
+
+def test_rules_equal_trying_each_on_each_url(spark):
+    rng = random.Random(4)
+    hosts, paths = ["a.com", "b-c.com", "c.com", "x.b-c.com", "com"], ["/", "/en/", "/e", "/en-us/x/", "/en/x.y/"]
+    rules = [url_rules.Rule(rng.choice(hosts), path, rng.choice(["allow", "block"])) for path in paths for _ in range(2)]
+    rules = list({r.host + r.path: r for r in rules}.values())
+    urls = [f"http://{h}{p}{tail}" for h in hosts for p in paths for tail in ("", "x", "/en/")]
+
+    def longest(url):
+        host, _, path = url[7:].partition("/")
+        fits = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and f"/{path}".startswith(r.path)]
+        best = max(fits, key=lambda r: (len(r.host + r.path), r.host + r.path), default=None)
+        return (best.host + best.path, best.verdict) if best else (None, "allow")
+    found = url_rules.judge(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert {r.url: (r.rule, r.verdict) for r in found} == {u: longest(u) for u in urls}
+
+
 def test_top_k_equals_scoring_all_pairs(spark):
     rng = np.random.default_rng(2)
     vectors = [(int(i), [float(x) for x in rng.normal(size=12)]) for i in range(300)]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TOKEN = "[^./]+"
+_TOKEN = "[^./-]+"
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,25 @@ class Rule:
     def tokens(self) -> list[str]:
         """Tokens that every URL it fits has: its host's labels and its path's closed segments."""
         closed = self.path[:self.path.rfind("/") + 1]
-        return re.findall(_TOKEN, self.host) + re.findall("[^./]+(?=[./])", closed)
+        return re.findall(_TOKEN, self.host) + re.findall("[^./-]+(?=[./-])", closed)
+
+
+@dataclass(frozen=True)
+class HostWord:
+    """A verdict for hosts that hold a word between dots and hyphens, where no rule fits."""
+
+    word: str
+    verdict: str
+
+    @property
+    def pattern(self) -> str:
+        """Regular expression over host and path that only the host can fit."""
+        return rf"\A(?:[^/]*[.-])?{re.escape(self.word)}(?:[./-]|$)"
+
+    @property
+    def tokens(self) -> list[str]:
+        """The word, which has no dot, slash or hyphen."""
+        return [self.word]
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -45,11 +63,11 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(F.translate(host, upper, lower), F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def judge(pages: DataFrame, rules: list[Rule], default: str = "allow") -> DataFrame:
+def judge(pages: DataFrame, rules: list[Rule | HostWord], default: str = "allow") -> DataFrame:
     """All rows and columns of `pages` with host, path, rule and verdict of `url`.
 
-    The longest rule that fits decides; where none does, rule is null and the verdict is
-    `default`. A null or malformed URL has no host, so no rule fits it. Existing columns of
+    The longest rule that fits decides; where none does, rule is null and the verdict is that of a
+    host word, `block` before `allow`, or `default`. A null or malformed URL has no host, so no rule fits it. Existing columns of
     those names are replaced. Every rule needs a host. The rules, a list in memory, are sent to
     all tasks.
     """
@@ -62,7 +80,8 @@ def judge(pages: DataFrame, rules: list[Rule], default: str = "allow") -> DataFr
     literals = spark.createDataFrame([(t,) for t in sorted({t for r in rules for t in r.tokens})], "_token string")
     held = {r["_token"]: r["count"] for r in tokens.join(F.broadcast(literals), "_token").groupBy("_token").count().collect()}
     filed = spark.createDataFrame(
-        [(min(r.tokens, key=lambda t: (held.get(t, 0), t)), r.pattern, r.host + r.path, r.verdict) for r in rules],
+        [(min(r.tokens, key=lambda t: (held.get(t, 0), t)), r.pattern, r.host + r.path if isinstance(r, Rule) else None,
+          r.verdict) for r in rules],
         "_token string, _pattern string, rule string, verdict string")
     found = (tokens.join(F.broadcast(filed), "_token").where(F.rlike("_address", F.col("_pattern")))
              .groupBy("url").agg(F.max(F.struct(F.length("rule"), "rule", "verdict")).alias("_found")))
@@ -79,9 +98,11 @@ SITE_RULES = [
     Rule("net", "/es/", "block"),
     Rule("net", "/fr/", "block"),
 ]
+#: Hosts that are left out unless a rule allows them.
+UNWANTED_HOSTS = [HostWord(word, "block") for word in ("adult", "casino", "gambling", "poker", "porn", "sex", "xxx")]
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdict on the URL of every page."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
-    return judge(pages, SITE_RULES).drop("url")
+    return judge(pages, SITE_RULES + UNWANTED_HOSTS).drop("url")
