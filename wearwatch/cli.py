@@ -47,9 +47,11 @@ def _parser() -> argparse.ArgumentParser:
     add("train", ("--registry", {"required": True}), ("--trees", {"type": int, "default": 200}),
         ("--datasets", {}), ("--version", {"type": int}))
     add("gate", ("--registry", {"required": True}))
+    add("release", ("--registry", {"required": True}), ("--trees", {"type": int, "default": 200}),
+        ("--datasets", {}))
     add("report", ("--registry", {"required": True}), ("--out", {"required": True}))
     add("score", ("--registry", {"required": True}), ("--model", {"required": True}),
-        ("--version", {"type": int, "required": True}), ("--out", {"required": True}))
+        ("--version", {"type": int, "help": "default: the version that is served"}), ("--out", {"required": True}))
     add("history", ("--out", {"required": True}))
     add("serve", ("--history", {"required": True}), ("--registry", {"required": True}),
         ("--model", {"required": True}), ("--version", {"type": int, "required": True}),
@@ -92,13 +94,27 @@ def main(argv: list[str] | None = None) -> int:
         gate = gate_latest_model(spark, args.data, args.registry)
         gate.show(truncate=False)
         return 0 if all(r.blessed for r in gate.collect()) else 1
+    if args.command == "release":
+        from wearwatch.operators.model import BoostParams
+        from wearwatch.plans.releases import release_model, releases
+        from wearwatch.sources.tables import Tables
+        tables = Tables(spark, args.data)
+        number = release_model(spark, tables.readings(), tables.labels(), tables.devices(), args.registry,
+                               BoostParams(n_estimators=args.trees), args.datasets)
+        made = releases(spark, args.registry).where(f"release = {number}")
+        made.show(truncate=False)
+        return 0 if made.first().status == "pass" else 1
     if args.command == "report":
         from wearwatch.plans.training import evaluation_report
         evaluation_report(spark, args.data, args.registry, args.out).show(truncate=False)
         return 0
     if args.command == "score":
+        from wearwatch.plans.releases import served_version
         from wearwatch.plans.scoring import score_request_batch
-        score_request_batch(spark, args.data, args.registry, args.model, args.version) \
+        version = args.version or served_version(spark, args.registry, args.model)
+        if version is None:
+            raise SystemExit(f"no version of {args.model} is served; name one with --version")
+        score_request_batch(spark, args.data, args.registry, args.model, version) \
             .write.mode("errorifexists").parquet(args.out)
         return 0
     if args.command == "history":
