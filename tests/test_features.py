@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +116,22 @@ def test_files_added_from_outside_the_session_are_seen(spark, small_dir, scratch
     got = causal_features(spark.read.parquet(path)).toPandas()
     assert compare_frames(got, causal_features(readings).toPandas()) == []
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+@pytest.mark.parametrize("build, closed", [(causal_features, False), (closed_features, True)])
+def test_a_dense_hour_may_be_cut_into_any_number_of_blocks(spark, build, closed):
+    # One device with 40,000 readings within two hours, some of them missing, and a silent stretch.
+    t = np.arange(40_000) * 180_000 + np.where(np.arange(40_000) > 30_000, 1_500_000_000, 0)
+    value = np.where(np.arange(40_000) % 7 == 0, np.nan, 1e6 + np.sin(np.arange(40_000)))
+    rows = spark.createDataFrame(pd.DataFrame({"reading_id": range(40_000), "t": t, "value": value})).select(
+        "reading_id", F.lit("A").alias("device_id"), F.timestamp_micros("t").alias("timestamp"), "value")
+    results = [build(rows, blocks=n).orderBy("reading_id").toPandas() for n in (1, 4, 60)]
+    seconds = t // 1_000_000
+    for i in range(0, 40_000, 997):
+        seen = (seconds >= seconds[i] - 3600) & (seconds <= seconds[i]) if closed else (t > t[i] - 3_600_000_000) & (t <= t[i])
+        known = value[seen & ~np.isnan(value)]
+        for got in results:
+            mean, spread = got["rolling_mean_1h"][i], got["rolling_std_1h"][i]
+            assert mean == pytest.approx(known.mean(), rel=1e-12) if len(known) else np.isnan(mean)
+            if len(known) > 1:
+                assert spread == pytest.approx(known.std(ddof=1), rel=1e-6)

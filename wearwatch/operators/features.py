@@ -18,18 +18,21 @@ closed (the declared feature set that is stored offline)
 Missing values (NULL or NaN) are skipped by every aggregate; all sensor types of a device
 are pooled and device ids are compared as exact text.
 
-Scale: frames come from :mod:`wearwatch.operators.frames`. One shuffle by device and hour serves
-all windows, and the work grows with the number of readings, however dense they are. The running
-baseline of an hour starts from the totals of the hours before, which a small aggregate holds.
+Scale: frames come from :mod:`wearwatch.operators.frames`. One shuffle by device and block serves
+all windows, and the work grows with the number of readings. A very dense hour of one device is
+spread over its blocks. The running baseline of a block starts from the totals of those before,
+which a small aggregate holds.
 """
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearwatch.operators.frames import (BLOCK, Moments, into_blocks, moments_over,
-                                        totals_before_blocks, with_older_part)
+from wearwatch.operators.frames import (BLOCK, Moments, before_blocks, into_blocks, moments_over,
+                                        with_older_part)
 from wearwatch.sources.tables import nan_to_null
 
 FEATURE_COLUMNS = ["rms_value", "rolling_mean_1h", "rolling_std_1h", "deviation_from_baseline"]
@@ -37,6 +40,9 @@ KEY_COLUMNS = ["reading_id", "device_id", "timestamp"]
 
 SECOND_US = 1_000_000
 ONE_HOUR_S = 3600
+#: Blocks that a frame is cut into, if its length allows. More of them spread a dense hour over more
+#: tasks, and cost some time where readings are minutes apart.
+BLOCKS_PER_FRAME = 4
 
 
 def _timed_rows(readings: DataFrame, time: Column) -> DataFrame:
@@ -46,24 +52,29 @@ def _timed_rows(readings: DataFrame, time: Column) -> DataFrame:
                     time.alias("_t")))
 
 
-def _framed(rows: DataFrame, frame: int, upto: Window, closed: bool, restart: int | None = None
-            ) -> DataFrame:
-    """Rows with both parts of their frames and the running total and count of their device."""
-    parts = with_older_part(into_blocks(rows, frame), frame, closed)
+def _framed(rows: DataFrame, frame: int, upto: Window, closed: bool, blocks: int,
+            restart: int | None = None) -> DataFrame:
+    """Rows with all parts of their frames and the running total and count of their device."""
+    block = frame // gcd(frame, blocks)
+    parts = with_older_part(into_blocks(rows, frame, block), frame, closed)
     running = parts.select("*", *moments_over(F.col("value"), upto, "newer"),
                            F.sum("value").over(upto).alias("_sum"))
-    return (running.join(totals_before_blocks(rows, frame, restart), BLOCK)
+    return (running.join(before_blocks(rows, frame, block, restart), BLOCK)
             .withColumn("running_sum", F.col("_sum_before") + F.coalesce("_sum", F.lit(0.0)))
             .withColumn("running_count", F.col("_count_before") + F.col("newer_n")))
 
 
+def _whole_frame() -> Moments:
+    return Moments.unpacked(F.col("_between")).merge(Moments.named("older")).merge(Moments.named("newer"))
+
+
 def baseline_distance(value: Column, total: Column, count: Column) -> Column:
     """Distance of a value from the mean of ``count`` values that add up to ``total``."""
     return value - total / F.nullif(count, F.lit(0))
 
 
 def causal_frames(readings: DataFrame, duration_s: int = ONE_HOUR_S,
-                  restart_s: int | None = None) -> DataFrame:
+                  restart_s: int | None = None, blocks: int = BLOCKS_PER_FRAME) -> DataFrame:
     """Causal features with the running sum and count in place of the baseline distance.
 
     Columns: reading_id, device_id, timestamp, rms_value, rolling_mean_1h, rolling_std_1h,
@@ -73,31 +84,33 @@ def causal_frames(readings: DataFrame, duration_s: int = ONE_HOUR_S,
     upto = Window.partitionBy(*BLOCK).orderBy("_t", "reading_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     data = _framed(_timed_rows(readings, F.unix_micros("timestamp")), duration_s * SECOND_US, upto,
-                   closed=False, restart=restart_s * SECOND_US if restart_s else None)
-    frame = Moments.named("older").merge(Moments.named("newer"))
+                   closed=False, blocks=blocks, restart=restart_s * SECOND_US if restart_s else None)
+    frame = _whole_frame()
     return data.select(
         *KEY_COLUMNS, F.col("value").alias("rms_value"), frame.average().alias("rolling_mean_1h"),
         F.coalesce(F.nanvl(frame.deviation(), F.lit(0.0)), F.lit(0.0)).alias("rolling_std_1h"),
         "running_sum", "running_count")
 
 
-def causal_features(readings: DataFrame, duration_s: int = ONE_HOUR_S) -> DataFrame:
+def causal_features(readings: DataFrame, duration_s: int = ONE_HOUR_S,
+                    blocks: int = BLOCKS_PER_FRAME) -> DataFrame:
     """The training and scoring feature set: one row per reading with a timestamp.
 
     Columns: reading_id, device_id, timestamp, rms_value, rolling_mean_1h, rolling_std_1h,
     deviation_from_baseline. See the module notes for the frame definition.
     """
     distance = baseline_distance(F.col("rms_value"), F.col("running_sum"), F.col("running_count"))
-    return causal_frames(readings, duration_s).select(
+    return causal_frames(readings, duration_s, blocks=blocks).select(
         *KEY_COLUMNS, *FEATURE_COLUMNS[:3], distance.alias("deviation_from_baseline"))
 
 
-def closed_features(readings: DataFrame, duration_s: int = ONE_HOUR_S) -> DataFrame:
+def closed_features(readings: DataFrame, duration_s: int = ONE_HOUR_S,
+                    blocks: int = BLOCKS_PER_FRAME) -> DataFrame:
     """The declared feature set on closed whole-second frames; same columns as causal."""
     upto = Window.partitionBy(*BLOCK).orderBy("_t") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    data = _framed(_timed_rows(readings, F.unix_seconds("timestamp")), duration_s, upto, closed=True)
-    frame = Moments.named("older").merge(Moments.named("newer"))
+    data = _framed(_timed_rows(readings, F.unix_seconds("timestamp")), duration_s, upto, closed=True, blocks=blocks)
+    frame = _whole_frame()
     return data.select(
         *KEY_COLUMNS, F.col("value").alias("rms_value"), frame.average().alias("rolling_mean_1h"),
         frame.deviation().alias("rolling_std_1h"),

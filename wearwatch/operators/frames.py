@@ -1,14 +1,15 @@
 """Sliding time frames in linear time.
 
-A frame of length H that ends at time t reaches over at most two blocks of length H: the
-block that holds t, up to t, and the block before it, from t - H on. Both parts are running
-aggregates: the newer part over the block in time order, the older part over the block before
-in reverse order. So each row goes into its own block and, as an older row, into the next one,
-and no row looks at the whole frame of another.
+Time is cut into blocks that divide the frame length H. A frame that ends at time t has three
+parts: the block that holds t, up to t; the block that holds t - H, from there on; and the whole
+blocks between them. The first two are running aggregates, over one block in time order and over
+the other in reverse order. The third is merged from one aggregate for each block. So each row
+goes into its own block and, as an older row, into the one H later, and no row looks at the whole
+frame of another.
 
-Rows need ``device_id``, ``_t`` (whole time units) and ``value`` (NULL when missing). Windows
-partition by device and block: a device that holds a third of all rows still puts only its
-busiest H into one task, which sorts and spills like any other.
+Rows need ``device_id``, ``_t`` (whole time units) and ``value`` (NULL when missing). Windows over
+rows partition by device and block: a device that holds a third of all rows still puts only its
+busiest block into one task, however dense its readings are.
 
 Parts are merged by count, mean and sum of squared deviations, never by subtracting running
 sums, so large values far from a frame cost it no precision.
@@ -23,16 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 BLOCK = ["device_id", "_block"]
+PACKED_LIST = "array<struct<n: bigint, mean: double, squares: double>>"
 
 
-def block_start(time: Column, frame: int) -> Column:
-    """Start of the block of length ``frame`` that holds ``time``."""
-    return time - F.pmod(time, F.lit(frame).cast("long"))
+def block_start(time: Column, block: int) -> Column:
+    """Start of the block of length ``block`` that holds ``time``."""
+    return time - F.pmod(time, F.lit(block).cast("long"))
 
 
-def into_blocks(rows: DataFrame, frame: int) -> DataFrame:
-    """Each row in its own block and, marked ``_older``, in the next one."""
-    own = block_start(F.col("_t"), frame)
+def into_blocks(rows: DataFrame, frame: int, block: int) -> DataFrame:
+    """Each row in its own block and, marked ``_older``, in the one that begins a frame later."""
+    own = block_start(F.col("_t"), block)
     return (rows.withColumn("_older", F.explode(F.array(F.lit(False), F.lit(True))))
             .withColumn("_block", F.when(F.col("_older"), own + frame).otherwise(own)))
 
@@ -52,6 +54,14 @@ class Moments:
         return cls(n, F.coalesce(F.col(f"{name}_mean"), F.lit(0.0)),
                    F.coalesce(F.col(f"{name}_var"), F.lit(0.0)) * n)
 
+    @classmethod
+    def unpacked(cls, packed: Column) -> "Moments":
+        """From a struct that :meth:`packed` made."""
+        return cls(packed["n"], packed["mean"], packed["squares"])
+
+    def packed(self) -> Column:
+        return F.struct(self.n.alias("n"), self.mean.alias("mean"), self.squares.alias("squares"))
+
     def merge(self, other: "Moments") -> "Moments":
         """Of the union of two disjoint sets."""
         n = self.n + other.n
@@ -76,7 +86,7 @@ def moments_over(value: Column, window: WindowSpec, name: str) -> list[Column]:
 
 
 def with_older_part(blocks: DataFrame, frame: int, closed: bool = False) -> DataFrame:
-    """Add the moments ``older_*`` of each row's frame within the block before; drop older rows.
+    """Add the moments ``older_*`` of each row's frame within its oldest block; drop older rows.
 
     A value exactly one frame old counts only if the frame is ``closed``.
     """
@@ -88,16 +98,25 @@ def with_older_part(blocks: DataFrame, frame: int, closed: bool = False) -> Data
     return blocks.select("*", *moments_over(value, newest_first, "older")).where(~F.col("_older"))
 
 
-def totals_before_blocks(rows: DataFrame, frame: int, restart: int | None = None) -> DataFrame:
-    """Per device and block: sum and count of the device's values in all earlier blocks.
+def before_blocks(rows: DataFrame, frame: int, block: int, restart: int | None = None) -> DataFrame:
+    """Per device and block: what its rows need to know of earlier blocks.
 
-    With ``restart``, a multiple of ``frame``, totals begin anew at each multiple of it.
+    Sum and count of the device's values in all of them, and in ``_between`` the moments of the
+    whole blocks that lie within the frame of every row of the block. With ``restart``, a
+    multiple of ``block``, sum and count begin anew at each multiple of it.
     """
-    per_block = (rows.groupBy("device_id", block_start(F.col("_t"), frame).alias("_block"))
-                 .agg(F.sum("value").alias("_sum"), F.count("value").alias("_count")))
+    value = F.col("value")
+    own = Moments(F.count(value), F.coalesce(F.avg(value), F.lit(0.0)),
+                  F.coalesce(F.var_pop(value) * F.count(value), F.lit(0.0)))
+    per_block = (rows.groupBy("device_id", block_start(F.col("_t"), block).alias("_block"))
+                 .agg(F.sum(value).alias("_sum"), F.count(value).alias("_count"), own.packed().alias("_own")))
     span = [block_start(F.col("_block"), restart)] if restart else []
     before = Window.partitionBy("device_id", *span).orderBy("_block") \
         .rowsBetween(Window.unboundedPreceding, -1)
+    between = Window.partitionBy("device_id").orderBy("_block").rangeBetween(block - frame, -block)
+    blocks = F.collect_list("_own").over(between) if frame > block else F.array().cast(PACKED_LIST)
+    merged = F.aggregate(blocks, Moments(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0)).packed(),
+                         lambda a, b: Moments.unpacked(a).merge(Moments.unpacked(b)).packed())
     return per_block.select(
         *BLOCK, F.coalesce(F.sum("_sum").over(before), F.lit(0.0)).alias("_sum_before"),
-        F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_count_before"))
+        F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_count_before"), merged.alias("_between"))
