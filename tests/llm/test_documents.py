@@ -152,6 +152,23 @@ def test_added_spans_need_no_context_word(spark):
     assert not personal.AGAINST.search("please share this") and personal.AGAINST.search("sha256: ")
 
 
+def test_known_values_count_only_where_they_belong():
+    known = personal.GAZETTEER
+    assert known["card"].search("4845168114407329") and not known["card"].search("7536784127813050")
+    assert known["phone"].search("(843) 555-0100") and known["phone"].search("(826) 555-0100")
+    assert known["ip"].search("172.16.0.1") and not known["ip"].search("172.32.0.1") and not known["ip"].search("8.10.1.1")
+    assert known["email"].search("jo@site.org") and not known["email"].search("jo@site.zorg")
+
+
+def test_secrets_of_any_length_are_proposed_unless_they_overlap_a_valid_span():
+    # Tokens and the address are made up for this test.
+    token = "a1" * 500
+    assert [(k, b - a) for a, k, b, _ in personal.candidates(f'token = "{token}"')] == [(4, 1000)]
+    short = "4111111111111111 " * 6
+    address = "a1" * 50 + "@example.org"
+    assert {k for _, k, _, _ in personal.candidates(f"{short}={address}")} == {0, 2}
+
+
 def labelled(spark, bad, good, count=400):
     rows = [(i, bad(i) if i % 4 == 0 else good(i), int(i % 4 == 0)) for i in range(count)]
     return spark.createDataFrame(rows, "doc_id long, text string, label int")

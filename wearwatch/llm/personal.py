@@ -13,6 +13,7 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +35,16 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _EXTRA = (
     ("email", re.compile(r"\b[A-Za-z0-9._-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?[\[(]dot[\])] ?[A-Za-z]{2,12}){1,3}")),
     ("phone", re.compile(r"(?<![\w+(.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w.-])")),
-    ("secret", re.compile(r"(?<=[\"'=: ])[A-Za-z0-9_]{32,128}(?![A-Za-z0-9_])")),
+    ("secret", re.compile(r"(?<=[\"'=: ])[A-Za-z0-9_]{32,}+")),
 )
-#: Known values: endings of addresses, leading digits of card issuers, calling codes.
+#: Known values: endings of addresses (two letters stand for a country), networks of single machines
+#: and offices, leading digits of card issuers, calling and area codes, and prefixes of issued keys.
 GAZETTEER = {
-    "email": re.compile(r"(?:com|org|net|edu|gov|de|fr|es|uk|io)$"),
-    "ip": re.compile(r"(?:10|127|172|192)\."),
-    "card": re.compile(r"[3-6]"),
-    "phone": re.compile(r"\+?\(?(?:1|3[0-9]|4[0-9]|5[0-9])"),
-    "secret": re.compile(r"(?:sk|pk|AKIA|ghp)"),
+    "email": re.compile(r"(?<![A-Za-z])(?:[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz)$", re.I),
+    "ip": re.compile(r"^(?:10|127|169\.254|172\.(?:1[6-9]|2[0-9]|3[01])|192\.168)\."),
+    "card": re.compile(r"^(?:2[2-7]|3[04-9]|4|5[0-8]|6)"),
+    "phone": re.compile(r"^(?:\+[1-9]|\(?[2-9][0-8][0-9](?![0-9]))"),
+    "secret": re.compile(r"^(?:[sprw]k_|AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat|xox)"),
 }
 #: Words before a span that speak for its kind, and words that speak against any.
 CONTEXT = {
@@ -102,17 +104,18 @@ def candidates(text: str) -> list[tuple[int, int, int, int]]:
 
     `votes` packs one digit in base 3 for each labeler: 0 abstains, 1 against, 2 for. The
     labelers are format, gazetteer, context for and context against; a fifth digit is 1 for
-    a base span that passed its check and 0 otherwise.
+    a base span that passed its check and 0 otherwise. Spans that overlap such a one are left out.
     """
     found = [(a, k, b, 2 if ok else 1, ok) for a, k, b, ok in spans(text)]
     taken = [(a, b) for a, _, b, _, ok in found if ok]
+    starts, ends = [a for a, _ in taken], [*accumulate((b for _, b in taken), max, initial=0)]
     for kind, pattern in _EXTRA:
         for m in pattern.finditer(text):
             if kind != "secret" or re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
                 found.append((m.start(), KINDS.index(kind), m.end(), 2 if kind == "email" else 0, False))
     out, seen = [], set()
     for a, k, b, form, ok in found:
-        if (a, k) in seen or not ok and _covered(taken, a, b):
+        if (a, k) in seen or not ok and ends[bisect_left(starts, b)] > a:
             continue
         seen.add((a, k))
         kind, before = KINDS[k], text[max(0, a - _WINDOW):a]
@@ -123,12 +126,6 @@ def candidates(text: str) -> list[tuple[int, int, int, int]]:
     return sorted(out)
 
 
-def _covered(taken: list[tuple[int, int]], start: int, end: int) -> bool:
-    """Whether a span overlaps one of the spans taken, which are sorted by start."""
-    at = bisect_left(taken, (end,))
-    return any(b > start for _, b in taken[max(0, at - 4):at])
-
-
 def _votes(packed: np.ndarray) -> np.ndarray:
     return np.stack([packed // 3 ** i % 3 for i in range(4)], axis=1)
 
