@@ -2,7 +2,10 @@
 
 import os
 
+import pytest
+
 from wearwatch import cli
+from wearwatch.plans.releases import served_version
 
 
 def test_contracts_exit_non_zero_on_breach(spark, small_dir):
@@ -13,3 +16,10 @@ def test_publish_writes_nothing_on_breach(spark, small_dir, scratch):
     assert cli.main(["publish", "--data", small_dir, "--target", f"{scratch}/out",
                      "--rows", "1", "1000000"]) == 1
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_release_exits_by_the_gate_and_scoring_needs_a_served_version(spark, small_dir, scratch):
+    code = cli.main(["release", "--data", small_dir, "--registry", scratch, "--trees", "2"])
+    assert (code == 0) == (served_version(spark, scratch) == 1)
+    with pytest.raises(SystemExit, match="no version of other is served"):
+        cli.main(["score", "--data", small_dir, "--registry", scratch, "--model", "other", "--out", f"{scratch}/out"])
