@@ -32,6 +32,15 @@ def test_probabilities_are_probabilities(fitted):
     assert stats.n == test.count()
 
 
+def test_alike_rows_are_merged_before_fitting(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") < 5, 1.0).otherwise(0.0).alias("_label"),
+                                    *(F.lit(1.0).alias(c) for c in mdl.BINNED))
+    merged = {r["_label"]: (r["count"], r["weight"]) for r in mdl.merged_rows(rows, 50.0, 20).groupBy("_label").agg(
+        F.count("*").alias("count"), F.sum("_weight").alias("weight")).collect()}
+    assert merged[1.0] == (5, 250.0)
+    assert merged[0.0] == (20, pytest.approx(2995.0))
+
+
 def test_no_holdout_device_trains(spark, small_dir, fitted):
     _, train, test = fitted
     overlap = train.select("device_id").distinct().join(test.select("device_id").distinct(),
