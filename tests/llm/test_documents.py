@@ -247,6 +247,19 @@ def test_labelled_sample_takes_each_id_once(spark):
     assert sorted((r.doc_id, r.label) for r in labelled_sample(docs, labels, "toxic").collect()) == [(1, 1.0), (3, 0.0)]
 
 
+def test_classifiers_learn_from_every_labelled_document(spark):
+    ids = spark.range(25_000).withColumnRenamed("id", "doc_id")
+    found = labelled_sample(ids.withColumn("text", F.lit("a")), ids.withColumn("toxic", F.lit(1)), "toxic")
+    assert found.count() == 25_000
+
+
+def test_every_document_is_in_a_preference_pair(spark):
+    rows = spark.range(50).select((F.col("id") < 3).cast("int").alias("key"), "id", F.array(F.pow(2.0, "id")).alias("features"))
+    found = {r.features[0] for r in quality.preferences(rows, {0: 47, 1: 3}, 2).collect()}
+    good, bad = [2.0 ** n for n in range(3)], [2.0 ** n for n in range(3, 50)]
+    assert all(any(g - b in found for g in good) for b in bad) and all(any(g - b in found for b in bad) for g in good)
+
+
 def test_automaton_walks_exactly_the_substrings():
     rng = random.Random(7)
     text = [rng.randint(0, 2) for _ in range(60)]

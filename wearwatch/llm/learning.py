@@ -1,48 +1,77 @@
-"""Labelled samples and a small logistic solver for the corpus classifiers."""
+"""Labelled documents and logistic regression for the corpus classifiers."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled rows that a classifier is fitted on at most; they are taken in hash order.
-SAMPLE_ROWS = 20_000
-
 
 def fold(doc_id: str, folds: int) -> Column:
     """The fold of a document, from 0; null for a missing id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """(doc_id, text, label) of at most `rows` labelled ids that the given documents hold.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, text, label) of every labelled document, to learn from.
 
     An id labelled more than once counts with its largest label; missing labels are left out.
     """
     ids = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-           .groupBy("doc_id").agg(F.max(label).alias("label"))
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+           .groupBy("doc_id").agg(F.max(label).alias("label")))
+    return (docs.select("doc_id", "text").join(ids, "doc_id")
             .select("doc_id", "text", F.col("label").cast("double").alias("label")))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None,
-                 ridge: float = 0.01, steps: int = 30) -> np.ndarray:
-    """Newton's method for logistic regression without an intercept."""
-    beta = np.zeros(x.shape[1])
-    weight = np.ones(len(y)) if weight is None else weight
+def _loss_sums(x: np.ndarray, y: np.ndarray, weight: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slope and curvature of the logistic loss, summed over rows."""
+    p = logistic(x @ beta)
+    return x.T @ (weight * (p - y)), (x * (weight * p * (1 - p) + 1e-9)[:, None]).T @ x
+
+
+def _newton(sums: Callable, width: int, ridge: float, steps: int) -> np.ndarray:
+    beta = np.zeros(width)
     for _ in range(steps):
-        p = logistic(x @ beta)
-        slope = x.T @ (weight * (p - y)) + ridge * beta
-        curve = (x * (weight * p * (1 - p) + 1e-9)[:, None]).T @ x + ridge * np.eye(len(beta))
-        step = np.linalg.solve(curve, slope)
+        slope, curve = sums(beta)
+        step = np.linalg.solve(curve + ridge * np.eye(width), slope + ridge * beta)
         beta -= step
         if np.abs(step).max() < 1e-8:
             break
     return beta
 
 
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None,
+                 ridge: float = 0.01, steps: int = 30) -> np.ndarray:
+    """Newton's method for logistic regression without an intercept."""
+    weight = np.ones(len(y)) if weight is None else weight
+    return _newton(lambda beta: _loss_sums(x, y, weight, beta), x.shape[1], ridge, steps)
+
+
+def fit_logistic_rows(rows: DataFrame, width: int, ridge: float = 0.01, steps: int = 30) -> np.ndarray:
+    """The same for the columns `label` and `features`, an array of `width` numbers.
+
+    Each step reads all rows where they are; tasks return only their sums.
+    """
+    def sums(beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((width + 1, width))
+            for batch in batches:
+                x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+                y = batch.column("label").to_numpy(zero_copy_only=False)
+                slope, curve = _loss_sums(x, y, np.ones(len(y)), beta)
+                total += np.vstack([slope, curve])
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], ["sums"])
+
+        parts = rows.select("label", "features").mapInArrow(part, "sums array<double>").collect()
+        total = np.sum([r["sums"] for r in parts], axis=0).reshape(width + 1, width)
+        return total[0], total[1:]
+
+    return _newton(sums, width, ridge, steps)
+
+
 def logistic(z: np.ndarray) -> np.ndarray:
     """1 / (1 + exp(-z)) without overflow."""
     return 0.5 * (1 + np.tanh(np.asarray(z) / 2))

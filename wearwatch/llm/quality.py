@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.llm.learning import fit_logistic, fold, labelled_sample, logistic
+from wearwatch.llm.learning import fit_logistic_rows, fold, labelled_sample, logistic
+from wearwatch.llm.steps import ranked, saved
 
-#: Preference pairs drawn from the labelled sample.
-PAIRS = 60_000
+#: Preference pairs that each document of the more frequent label is in.
+PAIRS = 8
 _WORDS = re.compile(r"\w+")
 _SYMBOLS = re.compile(r"[#$%&*<>{}=~^\\]")
 
@@ -44,8 +45,25 @@ def features(text: str | None) -> list[float]:
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [features(t) for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.list_(pa.float64()))],
-                                         ["label", "features"])
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), pa.array(rows, pa.list_(pa.float64()))],
+                                         ["key", "id", "features"])
+
+
+def preferences(rows: DataFrame, counts: dict[int, int], pairs: int) -> DataFrame:
+    """Feature differences of documents with label 1 to ones with label 0, as `features` with `label` 1.
+
+    Both labels are numbered in hash order. Each document of the more frequent one meets `pairs`
+    of the other, one after the other, so every document is in a pair.
+    """
+    many, few = sorted(counts, key=counts.get, reverse=True)
+    numbered = saved(ranked(rows.withColumn("order", F.xxhash64("id", "features")), counts))
+    step = counts[few] // pairs + 1
+    left = numbered.where(F.col("key") == many).select(
+        F.col("features").alias("a"),
+        F.explode(F.array(*(F.pmod(F.col("rank") + n * step, F.lit(counts[few])) for n in range(pairs)))).alias("rank"))
+    right = numbered.where(F.col("key") == few).select(F.col("features").alias("b"), "rank")
+    good, bad = ("a", "b") if many else ("b", "a")
+    return left.join(right, "rank").select(F.lit(1.0).alias("label"), F.zip_with(good, bad, lambda x, y: x - y).alias("features"))
 
 
 class QualityModel:
@@ -56,29 +74,27 @@ class QualityModel:
 
     @classmethod
     def fit(cls, sample: DataFrame, pairs: int = PAIRS) -> QualityModel:
-        """Fit on (doc_id, text, label), a bounded sample; label 1 is preferred to label 0.
+        """Fit on all rows of (doc_id, text, label); label 1 is preferred to label 0.
 
-        The logistic loss on feature differences of `pairs` drawn pairs gives the score. The
-        cut lies at the quantile of the sample's scores that matches its share of label 0.
+        The logistic loss on the feature differences of preference pairs gives the score. The
+        cut lies at the quantile of the rows' scores that matches their share of label 0.
         Without both labels every document gets the same score, 0 or 1 as the only label asks.
         """
-        rows = (sample.select("text", F.col("label").cast("double"))
-                .mapInArrow(_features, "label double, features array<double>").toPandas())
-        x = np.array(rows["features"].tolist()).reshape(len(rows), len(features("")))
-        order = np.lexsort(x.T)
-        x, good = x[order], rows["label"].to_numpy()[order] > 0
-        if good.all() or not good.any():
-            return cls(np.ones(x.shape[1]), np.zeros(x.shape[1]), -20.0 if len(good) and good.all() else 20.0)
-        scale = x.std(axis=0) + 1e-6
-        x = x / scale
-        draw = np.random.default_rng(7)
-        better = draw.choice(np.flatnonzero(good), pairs)
-        worse = draw.choice(np.flatnonzero(~good), pairs)
-        sign = np.where(np.arange(pairs) % 2, 1.0, -1.0)
-        beta = fit_logistic((x[better] - x[worse]) * sign[:, None], sign > 0, ridge=1.0)
-        scores = np.sort(x @ beta)
-        poor = int((~good).sum())
-        return cls(scale, beta, float(scores[poor - 1:poor + 1].mean()))
+        width = len(features(""))
+        rows = saved(sample.select((F.col("label") > 0).cast("int").alias("key"), F.xxhash64("doc_id").alias("id"), "text")
+                     .mapInArrow(_features, "key int, id long, features array<double>"))
+        counts = {r["key"]: r["count"] for r in rows.groupBy("key").count().collect()}
+        if len(counts) < 2:
+            return cls(np.ones(width), np.zeros(width), -20.0 if 1 in counts else 20.0)
+        spread = rows.select(F.posexplode("features")).groupBy("pos").agg(F.stddev_pop("col").alias("std")).collect()
+        scale = np.array([r["std"] for r in sorted(spread)]) + 1e-6
+        scaled = rows.withColumn("features", F.zip_with("features", F.lit(scale.tolist()), lambda x, s: x / s))
+        beta = fit_logistic_rows(saved(preferences(scaled, counts, pairs)), width, ridge=1.0)
+        score = F.aggregate(F.zip_with("features", F.lit(beta.tolist()), lambda x, b: x * b), F.lit(0.0), lambda a, b: a + b)
+        size = sum(counts.values())
+        around = [max(0.0, counts[0] - 0.5) / size, (counts[0] + 0.5) / size]
+        cut = scaled.select(score.alias("score")).agg(F.percentile_approx("score", around, 100_000)).first()[0]
+        return cls(scale, beta, float(np.mean(cut)))
 
     def score(self, docs: DataFrame, at_cut: float) -> DataFrame:
         """All columns of `docs` with `score` in 0 to 1, which is `at_cut` at the model's cut.

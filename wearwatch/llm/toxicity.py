@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.llm.learning import fit_logistic, fold, labelled_sample, logistic
-from wearwatch.llm.steps import saved
+from wearwatch.llm.learning import fit_logistic_rows, fold, labelled_sample, logistic
+from wearwatch.llm.steps import in_slices, saved
 
 INSULT, THREAT, TARGET, PERSON, NEGATION, REPORT, END = range(1, 8)
 #: Words of the fixed classes in English, German, French and Spanish.
@@ -43,6 +43,8 @@ STEMS = (4, 8)
 LEAST_DOCS, LEAST_ODDS = 2, 1.5
 _TOKENS = re.compile(r"\w+n['’]t\b|\w+|[.!?;:\n]")
 _MEMO = 100_000
+#: Words that a task counts before it passes the counts on.
+_COUNTED = 500_000
 
 #: A transducer: for each state, what each class leads to and the factor on the weight of an
 #: insult or threat read there. Other classes keep the state.
@@ -126,27 +128,31 @@ def features(text: str | None, lexicon: Lexicon, table: list) -> list[float]:
             total / math.sqrt(tokens + 20), max(scores, default=0.0) / 10]
 
 
+def _counted(toxic: Counter, clean: Counter) -> Iterator[pa.RecordBatch]:
+    for counts, columns in ((toxic, ("toxic", "clean")), (clean, ("clean", "toxic"))):
+        words = list(counts)
+        for first in range(0, len(words), 10_000):
+            part = words[first:first + 10_000]
+            found = {"word": part, columns[0]: [counts[w] for w in part], columns[1]: [0] * len(part)}
+            yield pa.RecordBatch.from_pydict({c: found[c] for c in ("word", "toxic", "clean")})
+        counts.clear()
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     toxic, clean = Counter(), Counter()
-    for batch in batches:
+    for batch in in_slices(batches):
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
             words = {w for w in _TOKENS.findall((text or "").lower()) if w[0].isalpha()}
             (toxic if label else clean).update(words.union(*map(units, words)))
-    words = list(toxic)
-    for first in range(0, len(words), 10_000):
-        part = words[first:first + 10_000]
-        yield pa.RecordBatch.from_pydict(
-            {"word": part, "toxic": [toxic[w] for w in part], "clean": [0] * len(part)})
-    words = list(clean)
-    for first in range(0, len(words), 10_000):
-        part = words[first:first + 10_000]
-        yield pa.RecordBatch.from_pydict({"word": part, "toxic": [0] * len(part), "clean": [clean[w] for w in part]})
+        if len(toxic) + len(clean) > _COUNTED:
+            yield from _counted(toxic, clean)
+    yield from _counted(toxic, clean)
 
 
 def learn_odds(sample: DataFrame, most: int = 50_000) -> dict[str, float]:
     """Log-odds of toxic against clean documents for words and stems that speak for toxicity.
 
-    Keeps the `most` strongest at most; a sample of `SAMPLE_ROWS` documents has fewer.
+    Keeps the `most` strongest at most, which bounds the size of the model.
     """
     sizes = {bool(r["toxic"]): r["count"] for r in sample.groupBy((F.col("label") > 0).alias("toxic")).count().collect()}
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
@@ -176,7 +182,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, sample: DataFrame) -> ToxicityModel:
-        """Fit on (doc_id, text, label), a bounded sample.
+        """Fit on all rows of (doc_id, text, label).
 
         The coefficients are fitted on each half of the sample with words learned from the
         other half, so that words seen once do not look too reliable. A sample without toxic
@@ -184,16 +190,13 @@ class ToxicityModel:
         """
         sample = saved(sample.withColumn("label", F.col("label").cast("double")).withColumn(
             "half", F.pmod(F.xxhash64("doc_id"), F.lit(2))))
-        x, y = [], []
-        for half in (0, 1):
-            odds = learn_odds(sample.where(F.col("half") != half))
-            rows = (sample.where(F.col("half") == half).select("text", "label")
-                    .mapInArrow(_featured(odds), "label double, features array<double>").collect())
-            x += [r["features"] for r in rows]
-            y += [r["label"] for r in rows]
-        if not y:
+        halves = [sample.where(F.col("half") == half).select("text", "label")
+                  .mapInArrow(_featured(learn_odds(sample.where(F.col("half") != half))),
+                              "label double, features array<double>") for half in (0, 1)]
+        rows = saved(halves[0].union(halves[1]).select((F.col("label") > 0).cast("double").alias("label"), "features"))
+        if rows.isEmpty():
             return cls({}, np.array([-20.0, 0, 0, 0, 0, 0]))
-        return cls(learn_odds(sample), fit_logistic(np.array(x), np.array(y) > 0))
+        return cls(learn_odds(sample), fit_logistic_rows(rows, 6))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """All columns of `docs` with `score`, the probability that `text` is toxic.
