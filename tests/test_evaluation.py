@@ -66,3 +66,9 @@ def test_evaluation_report_standin_has_four_rows_per_model(spark, small_dir):
         overall = [r for r in rows if r.stage == "overall"][0]
         assert overall.floor_passed == (overall.recall_at_10pct >= 0.9)
         assert sum(r.rows for r in rows if r.stage != "overall") == overall.rows
+
+
+@pytest.mark.parametrize("name", ["label_match_audit"])
+def test_readings_and_labels_are_grouped_without_a_join(spark, small_dir, capsys, name):
+    getattr(features, name)(spark, small_dir).explain()
+    assert "Join" not in capsys.readouterr().out
