@@ -68,7 +68,7 @@ def test_evaluation_report_standin_has_four_rows_per_model(spark, small_dir):
         assert sum(r.rows for r in rows if r.stage != "overall") == overall.rows
 
 
-@pytest.mark.parametrize("name", ["label_match_audit"])
+@pytest.mark.parametrize("name", ["label_match_audit", "dataset_profile"])
 def test_readings_and_labels_are_grouped_without_a_join(spark, small_dir, capsys, name):
     getattr(features, name)(spark, small_dir).explain()
     assert "Join" not in capsys.readouterr().out
