@@ -41,6 +41,16 @@ def test_alike_rows_are_merged_before_fitting(spark):
     assert merged[0.0] == (20, pytest.approx(2995.0))
 
 
+def test_merged_rows_do_not_grow_with_the_readings(spark):
+    rows = spark.range(3000).select(F.lit(0.0).alias("_label"), (F.col("id") % 100).cast("double").alias(mdl.BINNED[0]),
+                                    *(F.lit(1.0).alias(c) for c in mdl.BINNED[1:]))
+    for most, copies in ((100, 1), (350, 3), (5000, 20)):
+        merged = mdl.merged_rows(rows, 50.0, 20, most).groupBy(mdl.BINNED[0]).agg(
+            F.count("*").alias("count"), F.sum("_weight").alias("weight")).collect()
+        assert len(merged) == 100
+        assert {(r["count"], round(r["weight"], 6)) for r in merged} == {(copies, 30.0)}
+
+
 def test_no_holdout_device_trains(spark, small_dir, fitted):
     _, train, test = fitted
     overlap = train.select("device_id").distinct().join(test.select("device_id").distinct(),
