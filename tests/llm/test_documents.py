@@ -247,6 +247,23 @@ def test_labelled_sample_takes_each_id_once(spark):
     assert sorted((r.doc_id, r.label) for r in labelled_sample(docs, labels, "toxic").collect()) == [(1, 1.0), (3, 0.0)]
 
 
+def test_few_labels_do_not_shuffle_documents(spark):
+    # Texts and labels are made up for this test.
+    ids = spark.range(1000).withColumnRenamed("id", "doc_id")
+    repeated = ids.crossJoin(spark.range(30)).crossJoin(spark.range(30)).select("doc_id", F.lit(1).alias("toxic"))
+    found = labelled_sample(ids.withColumn("text", F.lit("a")), repeated, "toxic")
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_insults_are_weighed_by_the_documents_that_use_them(spark):
+    # Insults and texts are made up for this test; one insult is in a single toxic document.
+    df = spark.createDataFrame([(f"zorg blam {i}", 1.0) for i in range(9)] + [("quux", 1.0)]
+                               + [("blam", 0.0)] * 8 + [("calm", 0.0)] * 12, "text string, label double")
+    odds = toxicity.learn_odds(df)
+    assert odds["zorg"] == pytest.approx(np.log(9.2 / 11) - np.log(0.5 / 21))
+    assert not {"blam", "quux", "calm"} & odds.keys()
+
+
 def test_classifiers_learn_from_every_labelled_document(spark):
     ids = spark.range(25_000).withColumnRenamed("id", "doc_id")
     found = labelled_sample(ids.withColumn("text", F.lit("a")), ids.withColumn("toxic", F.lit(1)), "toxic")

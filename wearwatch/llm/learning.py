@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.llm.steps import stored
+
 
 def fold(doc_id: str, folds: int) -> Column:
     """The fold of a document, from 0; null for a missing id."""
@@ -16,14 +18,14 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """(doc_id, text, label) of every labelled document, to learn from.
+    """All columns of every labelled document with its `label`, to learn from.
 
-    An id labelled more than once counts with its largest label; missing labels are left out.
+    An id labelled more than once counts with its largest label; missing labels are left out. Where labels are
+    many, `docs` is shuffled, so it should hold only what is learned from.
     """
     ids = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-           .groupBy("doc_id").agg(F.max(label).alias("label")))
-    return (docs.select("doc_id", "text").join(ids, "doc_id")
-            .select("doc_id", "text", F.col("label").cast("double").alias("label")))
+           .groupBy("doc_id").agg(F.max(label).cast("double").alias("label")))
+    return docs.join(stored(ids), "doc_id")
 
 
 def _loss_sums(x: np.ndarray, y: np.ndarray, weight: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

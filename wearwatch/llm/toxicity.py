@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, product
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.llm.learning import fit_logistic_rows, fold, labelled_sample, logistic
-from wearwatch.llm.steps import in_slices, saved
+from wearwatch.llm.steps import in_slices, saved, stored
 
 INSULT, THREAT, TARGET, PERSON, NEGATION, REPORT, END = range(1, 8)
 #: Words of the fixed classes in English, German, French and Spanish.
@@ -73,10 +74,10 @@ def compose(*machines: list[dict]) -> list[list[tuple]]:
     return table
 
 
-def units(word: str) -> Iterator[str]:
+@lru_cache(_MEMO)
+def units(word: str) -> tuple[str, ...]:
     """A word's stems, longest first, written with a star."""
-    for size in range(min(STEMS[1], len(word) - 1), STEMS[0] - 1, -1):
-        yield word[:size] + "*"
+    return tuple(word[:size] + "*" for size in range(min(STEMS[1], len(word) - 1), STEMS[0] - 1, -1))
 
 
 class Lexicon(dict):
@@ -128,38 +129,44 @@ def features(text: str | None, lexicon: Lexicon, table: list) -> list[float]:
             total / math.sqrt(tokens + 20), max(scores, default=0.0) / 10]
 
 
-def _counted(toxic: Counter, clean: Counter) -> Iterator[pa.RecordBatch]:
-    for counts, columns in ((toxic, ("toxic", "clean")), (clean, ("clean", "toxic"))):
-        words = list(counts)
-        for first in range(0, len(words), 10_000):
-            part = words[first:first + 10_000]
-            found = {"word": part, columns[0]: [counts[w] for w in part], columns[1]: [0] * len(part)}
-            yield pa.RecordBatch.from_pydict({c: found[c] for c in ("word", "toxic", "clean")})
-        counts.clear()
+def _counted(counts: Counter) -> Iterator[pa.RecordBatch]:
+    words = list(counts)
+    for first in range(0, len(words), 10_000):
+        part = words[first:first + 10_000]
+        yield pa.RecordBatch.from_pydict({"word": part, "docs": [counts[w] for w in part]})
+    counts.clear()
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    toxic, clean = Counter(), Counter()
+    counts = Counter()
     for batch in in_slices(batches):
-        for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
+        for text in batch.column("text").to_pylist():
             words = {w for w in _TOKENS.findall((text or "").lower()) if w[0].isalpha()}
-            (toxic if label else clean).update(words.union(*map(units, words)))
-        if len(toxic) + len(clean) > _COUNTED:
-            yield from _counted(toxic, clean)
-    yield from _counted(toxic, clean)
+            counts.update(words.union(*map(units, words)))
+        if len(counts) > _COUNTED:
+            yield from _counted(counts)
+    yield from _counted(counts)
 
 
 def learn_odds(sample: DataFrame, most: int = 50_000) -> dict[str, float]:
     """Log-odds of toxic against clean documents for words and stems that speak for toxicity.
 
-    Keeps the `most` strongest at most, which bounds the size of the model.
+    Keeps the `most` strongest at most, which bounds the size of the model. In clean documents only
+    words that toxic ones use are counted.
     """
-    sizes = {bool(r["toxic"]): r["count"] for r in sample.groupBy((F.col("label") > 0).alias("toxic")).count().collect()}
+    is_toxic = F.coalesce(F.col("label") > 0, F.lit(False))
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy(is_toxic.alias("toxic")).count().collect()}
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
-    odds = (F.log((F.col("toxic") + 0.2) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1)))
-    rows = (sample.mapInArrow(_count, "word string, toxic long, clean long")
-            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where(F.col("toxic") >= LEAST_DOCS).select("word", odds.alias("odds")).where(F.col("odds") >= LEAST_ODDS)
+    odds = (F.log((F.col("toxic") + 0.2) / (toxic + 1)) - F.log((F.coalesce("clean", F.lit(0)) + 0.5) / (clean + 1)))
+
+    def counted(docs: DataFrame) -> DataFrame:
+        return docs.select("text").mapInArrow(_count, "word string, docs long")
+
+    used = stored(counted(sample.where(is_toxic)).groupBy("word").agg(F.sum("docs").alias("toxic"))
+                  .where(F.col("toxic") >= LEAST_DOCS))
+    others = (counted(sample.where(~is_toxic)).join(used.select("word"), "word", "left_semi")
+              .groupBy("word").agg(F.sum("docs").alias("clean")))
+    rows = (used.join(others, "word", "left").select("word", odds.alias("odds")).where(F.col("odds") >= LEAST_ODDS)
             .orderBy(F.desc("odds"), "word").limit(most))
     return {r["word"]: r["odds"] for r in rows.collect()}
 
@@ -219,6 +226,6 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from labelled ones outside the held-out fold."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = ToxicityModel.fit(labelled_sample(docs, labels.where(fold("doc_id", 5) != 0), "toxic"))
+    model = ToxicityModel.fit(labelled_sample(docs.select("doc_id", "text"), labels.where(fold("doc_id", 5) != 0), "toxic"))
     return model.score(docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "text")).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
