@@ -247,6 +247,13 @@ def test_labelled_sample_takes_each_id_once(spark):
     assert sorted((r.doc_id, r.label) for r in labelled_sample(docs, labels, "toxic").collect()) == [(1, 1.0), (3, 0.0)]
 
 
+def test_quality_learns_the_same_from_features(spark):
+    rng = random.Random(7)
+    df = labelled(spark, lambda i: sentence(rng), lambda i: " | ".join(sentence(rng, 20).split())).where("doc_id < 100")
+    texts, shapes = quality.QualityModel.fit(df), quality.QualityModel.fit(quality.featured(df))
+    assert np.allclose(texts.beta, shapes.beta) and texts.cut == pytest.approx(shapes.cut)
+
+
 def test_few_labels_do_not_shuffle_documents(spark):
     # Texts and labels are made up for this test.
     ids = spark.range(1000).withColumnRenamed("id", "doc_id")

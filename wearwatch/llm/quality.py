@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wearwatch.llm.learning import fit_logistic_rows, fold, labelled_sample, logistic
 from wearwatch.llm.steps import ranked, saved
@@ -42,11 +43,18 @@ def features(text: str | None) -> list[float]:
     ]
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [features(t) for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), pa.array(rows, pa.list_(pa.float64()))],
-                                         ["key", "id", "features"])
+def featured(docs: DataFrame) -> DataFrame:
+    """All columns of `docs`, with `features` in place of `text`."""
+    others = [c for c in docs.columns if c != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [features(t) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(rows, pa.list_(pa.float64()))],
+                                             [*others, "features"])
+
+    return docs.mapInArrow(run, StructType([*(docs.schema[c] for c in others),
+                                            *StructType.fromDDL("features array<double>").fields]))
 
 
 def preferences(rows: DataFrame, counts: dict[int, int], pairs: int) -> DataFrame:
@@ -76,13 +84,16 @@ class QualityModel:
     def fit(cls, sample: DataFrame, pairs: int = PAIRS) -> QualityModel:
         """Fit on all rows of (doc_id, text, label); label 1 is preferred to label 0.
 
+        Instead of `text` there may be its `features`, which take far less room.
+
         The logistic loss on the feature differences of preference pairs gives the score. The
         cut lies at the quantile of the rows' scores that matches their share of label 0.
         Without both labels every document gets the same score, 0 or 1 as the only label asks.
         """
         width = len(features(""))
-        rows = saved(sample.select((F.col("label") > 0).cast("int").alias("key"), F.xxhash64("doc_id").alias("id"), "text")
-                     .mapInArrow(_features, "key int, id long, features array<double>"))
+        if "features" not in sample.columns:
+            sample = featured(sample)
+        rows = saved(sample.select((F.col("label") > 0).cast("int").alias("key"), F.xxhash64("doc_id").alias("id"), "features"))
         counts = {r["key"]: r["count"] for r in rows.groupBy("key").count().collect()}
         if len(counts) < 2:
             return cls(np.ones(width), np.zeros(width), -20.0 if 1 in counts else 20.0)
@@ -115,6 +126,7 @@ def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, learned from labelled ones outside the held-out fold."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = QualityModel.fit(labelled_sample(docs, labels.where(fold("doc_id", 5) != 0), "quality"))
+    seen = featured(docs.where(fold("doc_id", 5) != 0).select("doc_id", "text"))
+    model = QualityModel.fit(labelled_sample(seen, labels.where(fold("doc_id", 5) != 0), "quality"))
     return model.score(docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "text"), 0.3).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
