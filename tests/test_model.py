@@ -1,5 +1,7 @@
 """Model training, scoring, registry round trips and run metrics (small models)."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,32 @@ def test_merged_rows_do_not_grow_with_the_readings(spark):
         assert {(r["count"], round(r["weight"], 6)) for r in merged} == {(copies, 30.0)}
 
 
+def test_trees_do_not_take_jobs_of_their_own(spark, fitted):
+    _, train, _ = fitted
+    spark.sparkContext.setJobGroup("fit", "fit 40 trees")
+    try:
+        mdl.fit_classifier(train, mdl.BoostParams(n_estimators=40))
+        assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit")) < 40
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_one_task_and_many_fit_the_same_model(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    columns = rng.normal(size=(4, 3000)).round(1)
+    label = (columns[0] + columns[1] * columns[2] + rng.normal(size=3000) / 2 > 1.5).astype(int)
+    rows = spark.createDataFrame(pd.DataFrame({**dict(zip(mdl.FEATURE_COLUMNS, columns)), "label": label}))
+    params = mdl.BoostParams(n_estimators=8, learning_rate=0.3)
+    one = mdl.fit_classifier(rows, params)
+    monkeypatch.setattr(mdl, "ONE_TASK", 0)
+    many = mdl.fit_classifier(rows, params)
+    both = mdl.score(many, mdl.score(one, rows, "one"), "many").toPandas()
+    assert both["one"].std() > 0.1
+    assert np.allclose(both["one"], both["many"], atol=1e-6)
+    assert np.allclose([share for _, share in mdl.feature_importance(one)],
+                       [share for _, share in mdl.feature_importance(many)], atol=1e-6)
+
+
 def test_no_holdout_device_trains(spark, small_dir, fitted):
     _, train, test = fitted
     overlap = train.select("device_id").distinct().join(test.select("device_id").distinct(),
