@@ -271,6 +271,21 @@ def test_insults_are_weighed_by_the_documents_that_use_them(spark):
     assert not {"blam", "quux", "calm"} & odds.keys()
 
 
+def test_toxicity_counts_each_text_once_to_learn_all_odds(spark):
+    # Texts are made up for this test. Each read of one adds to `reads`.
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+    df = spark.createDataFrame([(i, "zorg" if i % 4 == 0 else "calm", float(i % 4 == 0)) for i in range(80)],
+                               "doc_id long, text string, label double").mapInArrow(seen, "doc_id long, text string, label double")
+    model = toxicity.ToxicityModel.fit(df)
+    assert model.odds["zorg"] == pytest.approx(np.log(20.2 / 21) - np.log(0.5 / 61))
+    assert reads.value == 2 * 80  # once to count words, once for the features
+
+
 def test_classifiers_learn_from_every_labelled_document(spark):
     ids = spark.range(25_000).withColumnRenamed("id", "doc_id")
     found = labelled_sample(ids.withColumn("text", F.lit("a")), ids.withColumn("toxic", F.lit(1)), "toxic")

@@ -44,6 +44,10 @@ STEMS = (4, 8)
 LEAST_DOCS, LEAST_ODDS = 2, 1.5
 _TOKENS = re.compile(r"\w+n['’]t\b|\w+|[.!?;:\n]")
 _MEMO = 100_000
+#: Labelled documents are counted by label and by half of the sample.
+GROUPS = ("clean0", "clean1", "toxic0", "toxic1")
+#: The empty word, which is counted in every document.
+EVERY = ("",)
 #: Words that a task counts before it passes the counts on.
 _COUNTED = 500_000
 
@@ -86,6 +90,8 @@ class Lexicon(dict):
     def __init__(self, odds: dict[str, float]):
         super().__init__({mark: (END, 0.0) for mark in ".!?;:\n"})
         self.odds = odds
+        # Most rare words share not even the shortest stem with an insult, so longer ones need no look.
+        self.heads = {unit[:STEMS[0]] for unit in odds if unit.endswith("*")}
         for cls, words in WORDS.items():
             self.update(dict.fromkeys(words.split(), (cls, THREAT_WEIGHT)))
 
@@ -93,7 +99,9 @@ class Lexicon(dict):
         if word.endswith(("n't", "n’t")):
             return NEGATION, 0.0
         weight = self.odds.get(word)
-        if weight is None:
+        if weight is None and word[:STEMS[0]] not in self.heads:
+            weight = 0.0
+        elif weight is None:
             weight = 0.7 * max((self.odds.get(u, 0.0) for u in units(word)), default=0.0)
         found = (INSULT, weight) if weight >= LEAST_ODDS else None
         if len(self) < _MEMO:
@@ -129,53 +137,67 @@ def features(text: str | None, lexicon: Lexicon, table: list) -> list[float]:
             total / math.sqrt(tokens + 20), max(scores, default=0.0) / 10]
 
 
-def _counted(counts: Counter) -> Iterator[pa.RecordBatch]:
-    words = list(counts)
+def _counted(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
+    words = list(set().union(*counts))
     for first in range(0, len(words), 10_000):
         part = words[first:first + 10_000]
-        yield pa.RecordBatch.from_pydict({"word": part, "docs": [counts[w] for w in part]})
-    counts.clear()
+        yield pa.RecordBatch.from_pydict({"word": part} | {name: [of[w] for w in part] for name, of in zip(GROUPS, counts)})
+    for of in counts:
+        of.clear()
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = Counter()
+    counts = [Counter() for _ in GROUPS]
     for batch in in_slices(batches):
-        for text in batch.column("text").to_pylist():
+        for text, group in zip(batch.column("text").to_pylist(), batch.column("group").to_pylist()):
             words = {w for w in _TOKENS.findall((text or "").lower()) if w[0].isalpha()}
-            counts.update(words.union(*map(units, words)))
-        if len(counts) > _COUNTED:
+            counts[group].update(words.union(EVERY, *map(units, words)))
+        if sum(map(len, counts)) > _COUNTED:
             yield from _counted(counts)
     yield from _counted(counts)
 
 
-def learn_odds(sample: DataFrame, most: int = 50_000) -> dict[str, float]:
+def count_words(sample: DataFrame) -> DataFrame:
+    """In how many documents of each of the GROUPS each word and stem is, from one pass over the texts.
+
+    Only words of at least LEAST_DOCS toxic documents are kept. The row of the empty word counts all documents.
+    """
+    is_toxic = F.coalesce(F.col("label") > 0, F.lit(False)).cast("int")
+    schema = "word string, " + ", ".join(f"{name} long" for name in GROUPS)
+    return stored(sample.select("text", (2 * is_toxic + F.col("half")).alias("group")).mapInArrow(_count, schema).groupBy("word")
+                  .agg(*(F.sum(name).alias(name) for name in GROUPS))
+                  .where((F.col("toxic0") + F.col("toxic1") >= LEAST_DOCS) | (F.col("word") == "")))
+
+
+def strongest(counts: DataFrame, halves: tuple[int, ...] = (0, 1), most: int = 50_000) -> dict[str, float]:
     """Log-odds of toxic against clean documents for words and stems that speak for toxicity.
 
-    Keeps the `most` strongest at most, which bounds the size of the model. In clean documents only
-    words that toxic ones use are counted.
+    Learns from the given halves of the counted documents. Keeps the `most` strongest at most, which bounds the
+    size of the model.
     """
-    is_toxic = F.coalesce(F.col("label") > 0, F.lit(False))
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy(is_toxic.alias("toxic")).count().collect()}
-    toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
-    odds = (F.log((F.col("toxic") + 0.2) / (toxic + 1)) - F.log((F.coalesce("clean", F.lit(0)) + 0.5) / (clean + 1)))
+    toxic, clean = (sum((F.col(f"{label}{half}") for half in halves), F.lit(0)) for label in ("toxic", "clean"))
+    rows = counts.select("word", toxic.alias("toxic"), clean.alias("clean"))
+    every = rows.where("word = ''").first()
+    if every is None:
+        return {}
+    odds = F.log((F.col("toxic") + 0.2) / (every.toxic + 1)) - F.log((F.col("clean") + 0.5) / (every.clean + 1))
+    found = (rows.where((F.col("word") != "") & (F.col("toxic") >= LEAST_DOCS)).select("word", odds.alias("odds"))
+             .where(F.col("odds") >= LEAST_ODDS).orderBy(F.desc("odds"), "word").limit(most))
+    return {r["word"]: r["odds"] for r in found.collect()}
 
-    def counted(docs: DataFrame) -> DataFrame:
-        return docs.select("text").mapInArrow(_count, "word string, docs long")
 
-    used = stored(counted(sample.where(is_toxic)).groupBy("word").agg(F.sum("docs").alias("toxic"))
-                  .where(F.col("toxic") >= LEAST_DOCS))
-    others = (counted(sample.where(~is_toxic)).join(used.select("word"), "word", "left_semi")
-              .groupBy("word").agg(F.sum("docs").alias("clean")))
-    rows = (used.join(others, "word", "left").select("word", odds.alias("odds")).where(F.col("odds") >= LEAST_ODDS)
-            .orderBy(F.desc("odds"), "word").limit(most))
-    return {r["word"]: r["odds"] for r in rows.collect()}
+def learn_odds(sample: DataFrame, most: int = 50_000) -> dict[str, float]:
+    """Log-odds of words and stems (see :func:`strongest`) from all documents of a labelled sample."""
+    return strongest(count_words(sample.withColumn("half", F.lit(0))), most=most)
 
 
-def _featured(odds: dict[str, float]) -> Callable:
+def _featured(odds: list[dict[str, float]]) -> Callable:
+    """Features of each text with the words learned for its half."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, table = Lexicon(odds), compose(TARGETED, NEGATED, REPORTED)
+        lexicons, table = [Lexicon(of) for of in odds], compose(TARGETED, NEGATED, REPORTED)
         for batch in batches:
-            rows = [features(t, lexicon, table) for t in batch.column("text").to_pylist()]
+            rows = [features(text, lexicons[half], table)
+                    for text, half in zip(batch.column("text").to_pylist(), batch.column("half").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.list_(pa.float64()))],
                                              ["label", "features"])
     return run
@@ -195,15 +217,14 @@ class ToxicityModel:
         other half, so that words seen once do not look too reliable. A sample without toxic
         or without clean documents gives scores near its only label, or 0 if it is empty.
         """
-        sample = saved(sample.withColumn("label", F.col("label").cast("double")).withColumn(
-            "half", F.pmod(F.xxhash64("doc_id"), F.lit(2))))
-        halves = [sample.where(F.col("half") == half).select("text", "label")
-                  .mapInArrow(_featured(learn_odds(sample.where(F.col("half") != half))),
-                              "label double, features array<double>") for half in (0, 1)]
-        rows = saved(halves[0].union(halves[1]).select((F.col("label") > 0).cast("double").alias("label"), "features"))
+        sample = sample.withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int"))
+        counts = count_words(sample)
+        rows = saved(sample.select("text", (F.col("label") > 0).cast("double").alias("label"), "half")
+                     .mapInArrow(_featured([strongest(counts, (1,)), strongest(counts, (0,))]),
+                                 "label double, features array<double>"))
         if rows.isEmpty():
             return cls({}, np.array([-20.0, 0, 0, 0, 0, 0]))
-        return cls(learn_odds(sample), fit_logistic_rows(rows, 6))
+        return cls(strongest(counts), fit_logistic_rows(rows, 6))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """All columns of `docs` with `score`, the probability that `text` is toxic.
