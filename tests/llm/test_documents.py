@@ -262,6 +262,14 @@ def test_few_labels_do_not_shuffle_documents(spark):
     assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_labels_of_millions_of_documents_do_not_shuffle_them(spark):
+    # Texts and labels are made up for this test.
+    ids = spark.range(-1_000_000, 3_000_000).withColumnRenamed("id", "doc_id")
+    found = labelled_sample(ids.withColumn("text", F.lit("a")), ids.withColumn("toxic", F.pmod("doc_id", F.lit(3))), "toxic")
+    assert found.where("label = pmod(doc_id, 3)").count() == found.count() == 4_000_000
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_insults_are_weighed_by_the_documents_that_use_them(spark):
     # Insults and texts are made up for this test; one insult is in a single toxic document.
     df = spark.createDataFrame([(f"zorg blam {i}", 1.0) for i in range(9)] + [("quux", 1.0)]

@@ -20,12 +20,22 @@ def fold(doc_id: str, folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """All columns of every labelled document with its `label`, to learn from.
 
-    An id labelled more than once counts with its largest label; missing labels are left out. Where labels are
-    many, `docs` is shuffled, so it should hold only what is learned from.
+    An id, a whole number, that is labelled more than once counts with its largest label; missing labels are left out.
+    Each 64 neighbouring ids with the same label are the bits of one number. So the labels of many millions of documents
+    are small enough to be sent to all tasks, and `docs` is seldom shuffled.
     """
+    def block(ids: Column) -> Column:
+        return F.shiftright(ids.cast("long"), 6)
+
+    def bit(ids: Column) -> Column:
+        return ids.cast("long").bitwiseAND(F.lit(63)).cast("int")
+
     ids = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
            .groupBy("doc_id").agg(F.max(label).cast("double").alias("label")))
-    return docs.join(stored(ids), "doc_id")
+    blocks = stored(ids.groupBy(block(F.col("doc_id")).alias("_block"), "label")
+                    .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("doc_id")))).alias("_ids")))
+    same = F.call_function("getbit", F.col("_ids"), bit(F.col("doc_id"))) == 1
+    return docs.join(blocks, (block(F.col("doc_id")) == F.col("_block")) & same).drop("_block", "_ids")
 
 
 def _loss_sums(x: np.ndarray, y: np.ndarray, weight: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
