@@ -1,6 +1,7 @@
 """Mixing, sharding, URL rules and vector search on small tables made up for these tests."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wearwatch.llm import mixing, sharding, url_rules, vector_search
-from wearwatch.llm.steps import connected
+from wearwatch.llm.steps import connected, saved
 
 
 def test_schedule_stays_within_a_block_of_every_target():
@@ -139,3 +140,16 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = {r.id: r.root for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 160)}
+
+
+def test_saved_rows_leave_no_shuffle_files(spark):
+    def shuffled():
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in found.mkString("\n").split("\n") if "shuffle_" in name}
+    before = shuffled()
+    rows = saved(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 7
